@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from revlens.functions.text import strip
@@ -43,12 +43,28 @@ def label_to_sentiment(label: Column | str, pos: Column | str) -> Column:
 
 
 def top_label(scores: Column | str) -> tuple[Column, Column]:
-    """``(sentiment, confidence)`` of a classifier score list."""
+    """``(sentiment, confidence)`` of a classifier score list.
+
+    Both columns repeat the top-entry search; on a DataFrame prefer
+    ``with_top_label``, which searches once per row.
+    """
     best = top_entry(scores)
     sentiment = F.when(best.isNotNull(), label_to_sentiment(best["label"], best["pos"]))
     return sentiment, best["score"]
 
 
+def with_top_label(df: DataFrame, scores: str = "scores", keep: list[str] | None = None) -> DataFrame:
+    """``keep`` columns plus ``sentiment`` and ``confidence`` of ``scores``."""
+    cols = keep if keep is not None else [c for c in df.columns if c != scores]
+    staged = df.select(*cols, top_entry(scores).alias("__best"))
+    best = F.col("__best")
+    return staged.select(
+        *cols,
+        F.when(best.isNotNull(), label_to_sentiment(best["label"], best["pos"])).alias("sentiment"),
+        best["score"].alias("confidence"),
+    )
+
+
 def rating_to_sentiment(rating: Column | str) -> Column:
     """Ratings 1-2 negative, 3 neutral, 4-5 positive, anything else null."""
     r = _c(rating)

@@ -24,17 +24,20 @@ def category_literals(categories: DataFrame, limit: int = MAX_CATEGORIES) -> lis
     return sorted((int(r["ordinal"]), r["category"], list(r["vector"] or [])) for r in rows)
 
 
+def _sql_string(s: str) -> str:
+    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
 def _category_array(cats: list[tuple[int, str, list[float]]]) -> Column:
-    return F.array(
-        *[
-            F.struct(
-                F.lit(o).cast("int").alias("ordinal"),
-                F.lit(c).cast("string").alias("category"),
-                F.array(*[F.lit(float(x)).cast("float") for x in v]).alias("vector"),
-            )
-            for o, c, v in cats
-        ]
-    )
+    """The categories as one literal array of structs, parsed in one call."""
+    items = []
+    for o, c, v in cats:
+        vec = ", ".join(f"CAST({float(x)!r}D AS FLOAT)" for x in v)
+        items.append(
+            f"named_struct('ordinal', CAST({o} AS INT), 'category', {_sql_string(c)}, "
+            f"'vector', CAST(array({vec}) AS ARRAY<FLOAT>))"
+        )
+    return F.expr(f"array({', '.join(items)})")
 
 
 def similarities(vector: Column | str, cats: list[tuple[int, str, list[float]]]) -> Column:
@@ -64,12 +67,12 @@ def nearest_category(
     """Most similar category per vector; ties to the lowest ordinal; a null
     vector gives null ordinal, category and similarity."""
     cats = category_literals(categories)
-    best = F.array_max(similarities(vector_col, cats))
-    best = F.when(F.col(vector_col).isNotNull(), best)
+    best = F.when(F.col(vector_col).isNotNull(), F.array_max(similarities(vector_col, cats)))
     cols = keep or ["src_pos"]
-    return vectors.select(
+    staged = vectors.select(*cols, best.alias("__best"))
+    return staged.select(
         *cols,
-        best["ordinal"].alias("ordinal"),
-        best["category"].alias("category"),
-        best["similarity"].alias("similarity"),
+        F.col("__best.ordinal").alias("ordinal"),
+        F.col("__best.category").alias("category"),
+        F.col("__best.similarity").alias("similarity"),
     )

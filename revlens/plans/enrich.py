@@ -12,17 +12,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import reference_sql as rsql
-from revlens.functions.labels import top_label
+from revlens.functions.labels import with_top_label
 from revlens.operators.predictions import attach_predictions, majority_category, refine_categories
 from revlens.operators.similarity import cosine_pairs, nearest_category
 from revlens.plans.prepare import clean_reviews
 from revlens.tables import load_table
 
 
+ENRICH_TABLES = ["raw_reviews", "sentiment_scores", "review_vectors", "category_vectors"]
+
+
 def sentiment_labels(scores: DataFrame) -> DataFrame:
     """``src_pos, sentiment, confidence`` from the classifier score lists."""
-    sentiment, confidence = top_label("scores")
-    return scores.select("src_pos", sentiment.alias("sentiment"), confidence.alias("confidence"))
+    return with_top_label(scores, "scores", ["src_pos"])
 
 
 def saved_sentiments(spark: SparkSession, data_dir: str) -> DataFrame:

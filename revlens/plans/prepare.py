@@ -20,7 +20,7 @@ from revlens.operators.dedup import dedup_reviews
 from revlens.operators.filters import coerce_flags, drop_incomplete, drop_unnamed
 from revlens.operators.numbering import shuffle_and_number
 from revlens.sources.ingest import ingest_review_records
-from revlens.tables import load_table
+from revlens.tables import load_table, tables_fingerprint
 
 CLEAN_COLUMNS = [
     "new_id",
@@ -62,14 +62,15 @@ def prepare_reviews(records: DataFrame, seed: int = 42) -> DataFrame:
 def landing_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review landing table for ``data_dir``, written on first use."""
     raw = load_table(spark, data_dir, "raw_reviews")
-    path = storage.stage_path(spark, "landing_reviews", storage.input_fingerprint([raw]))
+    path = storage.stage_path(spark, "landing_reviews", tables_fingerprint(spark, data_dir, ["raw_reviews"]))
     return storage.read_or_build(spark, path, lambda: ingest_review_records(raw))
 
 
 def clean_reviews(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
     """The clean review table for ``data_dir``, written once and read back."""
     landing = landing_reviews(spark, data_dir)
-    path = storage.stage_path(spark, "clean_reviews", storage.input_fingerprint([landing], seed))
+    fp = tables_fingerprint(spark, data_dir, ["raw_reviews"], seed)
+    path = storage.stage_path(spark, "clean_reviews", fp)
     return storage.read_or_build(spark, path, lambda: prepare_reviews(landing, seed))
 
 

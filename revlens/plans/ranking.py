@@ -30,7 +30,8 @@ from revlens.operators.ranking import (
     sentiment_ratios,
     worst_products,
 )
-from revlens.plans.enrich import refined_reviews
+from revlens.plans.enrich import ENRICH_TABLES, refined_reviews
+from revlens.tables import tables_fingerprint
 
 DIGEST_COLUMNS = [
     "side",
@@ -55,7 +56,7 @@ def board(spark: SparkSession, data_dir: str) -> DataFrame:
 def selected(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Best and worst products with their quotas, written once as a stage."""
     refined = refined_reviews(spark, data_dir)
-    path = storage.stage_path(spark, "selected_products", storage.input_fingerprint([refined], k))
+    path = storage.stage_path(spark, "selected_products", tables_fingerprint(spark, data_dir, ENRICH_TABLES, k))
     return storage.read_or_build(
         spark, path, lambda: review_quotas(selected_products(scoreboard(product_rollup(refined)), k))
     )
@@ -69,7 +70,7 @@ def digests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Best and worst digest rows, written once as a stage."""
     sel = selected(spark, data_dir)
     refined = refined_reviews(spark, data_dir)
-    path = storage.stage_path(spark, "product_digests", storage.input_fingerprint([sel, refined]))
+    path = storage.stage_path(spark, "product_digests", tables_fingerprint(spark, data_dir, ENRICH_TABLES))
 
     def build() -> DataFrame:
         text = review_digest(sel, representative_reviews(sel, refined))

@@ -124,3 +124,11 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     if name in SCHEMAS:
         reader = reader.schema(SCHEMAS[name])
     return reader.parquet(table_path(data_dir, name))
+
+
+def tables_fingerprint(spark: SparkSession, data_dir: str, names: list[str], *params: object) -> str:
+    """Fingerprint of the files behind the named tables plus parameters."""
+    from revlens.storage import fingerprint
+
+    files = [sorted(load_table(spark, data_dir, n).inputFiles()) for n in names]
+    return fingerprint(names, files, params)
