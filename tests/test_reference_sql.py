@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from revlens.plans import enrich, prepare, ranking
+from revlens.plans import enrich, prepare, ranking, texts
 from tests.compare import assert_same
 
 CASES = [
@@ -38,6 +38,23 @@ CASES = [
     (ranking.representative_reviews_job, ranking.REPRESENTATIVE_REVIEWS_SQL),
     (ranking.review_digest_job, ranking.REVIEW_DIGEST_SQL),
     (ranking.product_digests_job, ranking.PRODUCT_DIGESTS_SQL),
+    (texts.sentiment_input_job, texts.SENTIMENT_INPUT_SQL),
+    (texts.merge_title_text_job, texts.MERGE_TITLE_TEXT_SQL),
+    (texts.clean_text_job, texts.CLEAN_TEXT_SQL),
+    (texts.drop_empty_text_job, texts.DROP_EMPTY_TEXT_SQL),
+    (texts.dedup_by_text_job, texts.DEDUP_BY_TEXT_SQL),
+    (texts.product_text_job, texts.PRODUCT_TEXT_SQL),
+    (texts.clean_product_name_job, texts.CLEAN_PRODUCT_NAME_SQL),
+    (texts.rating_to_sentiment_job, texts.RATING_TO_SENTIMENT_SQL),
+    (texts.null_profile_job, texts.NULL_PROFILE_SQL),
+    (texts.value_counts_job, texts.VALUE_COUNTS_SQL),
+    (texts.sample_rows_job, texts.SAMPLE_ROWS_SQL),
+    (texts.cluster_keywords_job, texts.CLUSTER_KEYWORDS_SQL),
+    (texts.cluster_examples_job, texts.CLUSTER_EXAMPLES_SQL),
+    (texts.category_codes_job, texts.CATEGORY_CODES_SQL),
+    (texts.usage_ledger_job, texts.USAGE_LEDGER_SQL),
+    (texts.parse_category_list_job, texts.PARSE_CATEGORY_LIST_SQL),
+    (texts.clean_summary_job, texts.CLEAN_SUMMARY_SQL),
 ]
 
 
