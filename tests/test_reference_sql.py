@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from revlens.plans import enrich, prepare, ranking, texts
+from revlens.plans import enrich, evaluation, prepare, ranking, texts
 from tests.compare import assert_same
 
 CASES = [
@@ -55,6 +55,15 @@ CASES = [
     (texts.usage_ledger_job, texts.USAGE_LEDGER_SQL),
     (texts.parse_category_list_job, texts.PARSE_CATEGORY_LIST_SQL),
     (texts.clean_summary_job, texts.CLEAN_SUMMARY_SQL),
+    (evaluation.sentiment_accuracy_job, evaluation.SENTIMENT_ACCURACY_SQL),
+    (evaluation.sentiment_macro_metrics_job, evaluation.SENTIMENT_MACRO_METRICS_SQL),
+    (evaluation.sentiment_weighted_metrics_job, evaluation.SENTIMENT_WEIGHTED_METRICS_SQL),
+    (evaluation.classification_report_job, evaluation.CLASSIFICATION_REPORT_SQL),
+    (evaluation.confusion_counts_job, evaluation.CONFUSION_COUNTS_SQL),
+    (evaluation.evaluate_sentiment_job, evaluation.EVALUATE_SENTIMENT_SQL),
+    (evaluation.calinski_harabasz_job, evaluation.CALINSKI_HARABASZ_SQL),
+    (evaluation.davies_bouldin_job, evaluation.DAVIES_BOULDIN_SQL),
+    (evaluation.silhouette_job, evaluation.SILHOUETTE_SQL),
 ]
 
 
