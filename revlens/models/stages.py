@@ -1,0 +1,42 @@
+"""Resumable model stages: paid or slow calls run at most once per row.
+
+The stage input is first written split into ``parts`` by a hash of its key.
+Each part is then run through the model and written as its own finished
+folder; a rerun after a stop skips the parts already written, so finished
+model calls are never repeated, and a lost task only reruns inside its part.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from revlens import storage
+
+
+def run_in_parts(
+    spark: SparkSession,
+    path: str,
+    inputs: DataFrame,
+    key: str,
+    model_step: Callable[[DataFrame], DataFrame],
+    parts: int = 4,
+) -> DataFrame:
+    """Apply ``model_step`` part by part and return all results, read back."""
+    staged_in = storage.read_or_build(
+        spark,
+        f"{path}/input",
+        lambda: inputs.withColumn("__part", F.pmod(F.xxhash64(F.col(key)), F.lit(parts)).cast("int")),
+        partition_by=["__part"],
+    )
+    done: list[str] = []
+    schema = None
+    for p in range(parts):
+        part_in = staged_in.filter(F.col("__part") == p).drop("__part")
+        step = model_step(part_in)
+        schema = step.schema
+        storage.read_or_build(spark, f"{path}/output/part-{p:05d}", lambda step=step: step)
+        done.append(storage.finished_attempt(spark, f"{path}/output/part-{p:05d}"))
+    return spark.read.schema(schema).parquet(*done)
