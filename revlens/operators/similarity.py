@@ -1,15 +1,21 @@
 """Similarity of review vectors to the category vectors.
 
 The category list is the model's short answer (a handful of names), so it is
-read once on the driver, behind a hard size check, and written into the plan
-as literal arrays.  Every review row is then scored against all categories
-with array expressions in its own task: no join, no shuffle of reviews.
+read once on the driver, behind a hard size check, and shipped with the task
+code.  Every batch of review rows is then scored against all categories with
+one matrix product over an Arrow batch (Spark's array lambdas are evaluated
+row by row and element by element, about a hundred times slower): no join, no
+shuffle of reviews.  ``similarities`` keeps the native array-expression form
+for use inside other expressions.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from revlens.functions.vectors import cosine_similarity
 
@@ -54,11 +60,69 @@ def similarities(vector: Column | str, cats: list[tuple[int, str, list[float]]])
     )
 
 
+def _cosine_matrix(vecs: pd.Series, cat_matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``(valid, sims)``: which rows have a vector, and their cosine to every
+    category (0 where either vector is all zeros), in double precision."""
+    valid = vecs.notna().to_numpy()
+    sims = np.zeros((len(vecs), cat_matrix.shape[0]))
+    if valid.any():
+        mat = np.stack([np.asarray(v, dtype=np.float64) for v in vecs[valid]])
+        dots = mat @ cat_matrix.T
+        norms = np.sqrt((mat * mat).sum(axis=1))[:, None] * np.sqrt((cat_matrix * cat_matrix).sum(axis=1))[None, :]
+        sims[valid] = np.divide(dots, norms, out=np.zeros_like(dots), where=norms > 0)
+    return valid, sims
+
+
+def similarity_scorer(cats: list[tuple[int, str, list[float]]]):
+    """Arrow-batched scorer: vector -> array of cosines, one per category in
+    ordinal order (null for a null vector)."""
+    cat_matrix = np.array([v for _, _, v in cats], dtype=np.float64)
+
+    @F.pandas_udf(T.ArrayType(T.DoubleType()))
+    def score(vecs: pd.Series) -> pd.Series:
+        valid, sims = _cosine_matrix(vecs, cat_matrix)
+        return pd.Series([list(row) if ok else None for ok, row in zip(valid, sims)])
+
+    return score
+
+
+def nearest_scorer(cats: list[tuple[int, str, list[float]]]):
+    """Arrow-batched scorer: vector -> struct(ordinal, category, similarity)
+    of the most similar category, ties to the lowest ordinal."""
+    ordinals = [o for o, _, _ in cats]
+    names = [c for _, c, _ in cats]
+    cat_matrix = np.array([v for _, _, v in cats], dtype=np.float64)
+    schema = T.StructType(
+        [
+            T.StructField("ordinal", T.IntegerType()),
+            T.StructField("category", T.StringType()),
+            T.StructField("similarity", T.DoubleType()),
+        ]
+    )
+
+    @F.pandas_udf(schema)
+    def score(vecs: pd.Series) -> pd.DataFrame:
+        valid, sims = _cosine_matrix(vecs, cat_matrix)
+        best = sims.argmax(axis=1) if len(cats) else np.zeros(len(vecs), dtype=int)
+        ok = valid & (len(cats) > 0)
+        return pd.DataFrame(
+            {
+                "ordinal": pd.array([ordinals[b] if k else None for b, k in zip(best, ok)], dtype="Int32"),
+                "category": [names[b] if k else None for b, k in zip(best, ok)],
+                "similarity": [float(sims[i, b]) if k else None for i, (b, k) in enumerate(zip(best, ok))],
+            }
+        )
+
+    return score
+
+
 def cosine_pairs(vectors: DataFrame, categories: DataFrame, vector_col: str = "vector") -> DataFrame:
     """One row per (vector row, category): ``src_pos, ordinal, similarity``."""
     cats = category_literals(categories)
-    scored = vectors.select("src_pos", F.explode(similarities(vector_col, cats)).alias("s"))
-    return scored.select("src_pos", F.col("s.ordinal").alias("ordinal"), F.col("s.similarity").alias("similarity"))
+    ordinals = F.array(*[F.lit(o).cast("int") for o, _, _ in cats])
+    scored = vectors.select("src_pos", similarity_scorer(cats)(F.col(vector_col)).alias("__s"))
+    pairs = scored.select("src_pos", F.posexplode_outer(F.coalesce("__s", F.array_repeat(F.lit(None).cast("double"), len(cats)))).alias("__i", "similarity"))
+    return pairs.select("src_pos", F.element_at(ordinals, F.col("__i") + 1).alias("ordinal"), "similarity")
 
 
 def nearest_category(
@@ -67,7 +131,7 @@ def nearest_category(
     """Most similar category per vector; ties to the lowest ordinal; a null
     vector gives null ordinal, category and similarity."""
     cats = category_literals(categories)
-    best = F.when(F.col(vector_col).isNotNull(), F.array_max(similarities(vector_col, cats)))
+    best = nearest_scorer(cats)(F.col(vector_col))
     cols = keep or ["src_pos"]
     staged = vectors.select(*cols, best.alias("__best"))
     return staged.select(

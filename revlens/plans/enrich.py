@@ -16,7 +16,8 @@ from revlens.functions.labels import with_top_label
 from revlens.operators.predictions import attach_predictions, majority_category, refine_categories
 from revlens.operators.similarity import cosine_pairs, nearest_category
 from revlens.plans.prepare import clean_reviews
-from revlens.tables import load_table
+from revlens import storage
+from revlens.tables import load_table, tables_fingerprint
 
 
 ENRICH_TABLES = ["raw_reviews", "sentiment_scores", "review_vectors", "category_vectors"]
@@ -28,13 +29,19 @@ def sentiment_labels(scores: DataFrame) -> DataFrame:
 
 
 def saved_sentiments(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment_labels(load_table(spark, data_dir, "sentiment_scores"))
+    """Side table ``src_pos, sentiment, confidence``, written once."""
+    scores = load_table(spark, data_dir, "sentiment_scores")
+    path = storage.stage_path(spark, "sentiment_labels", tables_fingerprint(spark, data_dir, ["sentiment_scores"]))
+    return storage.read_or_build(spark, path, lambda: sentiment_labels(scores))
 
 
 def saved_nearest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Side table ``src_pos, ordinal, category, similarity``, written once."""
     vectors = load_table(spark, data_dir, "review_vectors")
     cats = load_table(spark, data_dir, "category_vectors")
-    return nearest_category(vectors, cats)
+    fp = tables_fingerprint(spark, data_dir, ["review_vectors", "category_vectors"])
+    path = storage.stage_path(spark, "nearest_categories", fp)
+    return storage.read_or_build(spark, path, lambda: nearest_category(vectors, cats))
 
 
 def attached_reviews(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -46,10 +46,16 @@ def sentiment_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def embedded_points(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Review vectors (non-null) labelled with their nearest category."""
+    """Review vectors (non-null) labelled with their nearest category,
+    written once so every score reads the same points."""
     vectors = load_table(spark, data_dir, "review_vectors").filter(F.col("vector").isNotNull())
     nearest = saved_nearest_categories(spark, data_dir).select("src_pos", "category")
-    return labelled_points(vectors.join(nearest, "src_pos"), "src_pos", "vector", "category")
+    fp = tables_fingerprint(spark, data_dir, ["review_vectors", "category_vectors"])
+    return storage.read_or_build(
+        spark,
+        storage.stage_path(spark, "labelled_review_points", fp),
+        lambda: labelled_points(vectors.join(nearest, "src_pos"), "src_pos", "vector", "category"),
+    )
 
 
 def review_vector_points(spark: SparkSession, data_dir: str) -> DataFrame:

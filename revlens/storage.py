@@ -19,6 +19,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 STAGE_ROOT = "revlens"
+# Session setting naming a separate set of stages under the checkpoint folder
+# (for example one per benchmark run); runtime-settable, default "shared".
+NAMESPACE_CONF = "revlens.stages.namespace"
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -42,7 +45,8 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 
 def stage_path(spark: SparkSession, *parts: str) -> str:
-    return "/".join([checkpoint_root(spark), STAGE_ROOT, *parts])
+    namespace = spark.conf.get(NAMESPACE_CONF, "shared")
+    return "/".join([checkpoint_root(spark), STAGE_ROOT, namespace, *parts])
 
 
 def fingerprint(*items: object) -> str:

@@ -38,9 +38,10 @@ def spark():
         .config("spark.ui.enabled", "false")
         .config("spark.sql.session.timeZone", "UTC")
     )
+    if not os.environ.get("SPARK_CHECKPOINT_DIR_SET"):
+        builder = builder.config("spark.checkpoint.dir", tempfile.mkdtemp(prefix="revlens-ckpt-"))
     session = builder.getOrCreate()
-    if not session.conf.get("spark.checkpoint.dir", None):
-        session.conf.set("spark.checkpoint.dir", tempfile.mkdtemp(prefix="revlens-ckpt-"))
+    session.conf.set("revlens.stages.namespace", "tests-" + os.path.basename(tempfile.mkdtemp(prefix="run-")))
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()
