@@ -50,8 +50,12 @@ CLEAN_COLUMNS = [
 
 def prepare_reviews(records: DataFrame, seed: int = 42) -> DataFrame:
     """Landing records to the clean review table, in the fixed step order."""
-    firsts = dedup_reviews(records).drop("copies")
-    complete = drop_incomplete(firsts)
+    return number_and_type(drop_incomplete(dedup_reviews(records).drop("copies")), seed)
+
+
+def number_and_type(complete: DataFrame, seed: int = 42) -> DataFrame:
+    """Complete deduplicated records to clean reviews: number, drop unnamed,
+    int flags, labelled text."""
     numbered = shuffle_and_number(complete, seed=seed)
     named = drop_unnamed(numbered)
     typed = coerce_flags(named)
@@ -67,15 +71,22 @@ def landing_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def clean_reviews(spark: SparkSession, data_dir: str, seed: int = 42) -> DataFrame:
-    """The clean review table for ``data_dir``, written once and read back."""
-    landing = landing_reviews(spark, data_dir)
+    """The clean review table for ``data_dir``, written once and read back.
+
+    It is built from the written deduplicated records, because numbering reads
+    its input twice (bucket sizes and rows): reading a stage avoids running
+    the dedup shuffle twice.
+    """
     fp = tables_fingerprint(spark, data_dir, ["raw_reviews"], seed)
     path = storage.stage_path(spark, "clean_reviews", fp)
-    return storage.read_or_build(spark, path, lambda: prepare_reviews(landing, seed))
+    return storage.read_or_build(spark, path, lambda: number_and_type(complete_reviews(spark, data_dir), seed))
 
 
 def deduplicated_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return dedup_reviews(landing_reviews(spark, data_dir))
+    """First record per review key with its copy count, written once."""
+    landing = landing_reviews(spark, data_dir)
+    path = storage.stage_path(spark, "deduplicated_reviews", tables_fingerprint(spark, data_dir, ["raw_reviews"]))
+    return storage.read_or_build(spark, path, lambda: dedup_reviews(landing))
 
 
 def complete_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
