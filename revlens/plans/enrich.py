@@ -55,8 +55,12 @@ def attached_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def refined_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Attached reviews with every product's reviews under its majority category."""
-    return refine_categories(attached_reviews(spark, data_dir))
+    """Attached reviews with every product's reviews under its majority
+    category, written once: the rollup, the scoreboard, the selection and the
+    digests all read it."""
+    attached = attached_reviews(spark, data_dir)
+    path = storage.stage_path(spark, "refined_reviews", tables_fingerprint(spark, data_dir, ENRICH_TABLES))
+    return storage.read_or_build(spark, path, lambda: refine_categories(attached))
 
 
 # Jobs ------------------------------------------------------------------
