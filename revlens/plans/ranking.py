@@ -21,6 +21,7 @@ from revlens.operators.ranking import (
     best_products,
     category_totals,
     modal_attributes,
+    present_scoreboard,
     product_rollup,
     product_scores,
     rank_in_category,
@@ -135,7 +136,7 @@ def rank_in_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def scoreboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return board(spark, data_dir)
+    return present_scoreboard(board(spark, data_dir))
 
 
 def category_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
