@@ -1,9 +1,10 @@
 """Product rollup, scores and dense ranks inside each category.
 
 Everything after the rollup works on product rows (one per category and
-product), not on reviews, so the category windows never see review-level
-skew.  Category totals come from a grouped sum over the categories, whose
-number is bounded by the category list, and are broadcast back.
+product), not on reviews.  Category totals come from a grouped sum over the
+categories, whose number is bounded by the category list, and are broadcast
+back.  Dense ranks use a bucketed global numbering of distinct scores, so no
+task holds a whole category.
 """
 
 from __future__ import annotations
@@ -13,6 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import category_id
 from revlens.operators.filters import min_support
+from revlens.operators.numbering import number_in_order
 
 CAT = "predicted_product_category"
 GROUP = [CAT, "id"]
@@ -112,16 +114,47 @@ def product_scores(
     return comps.withColumns({"total_score_1": _weighted(weights_1), "total_score_2": _weighted(weights_2)})
 
 
+def dense_ranks(
+    df: DataFrame,
+    group: str,
+    score: str,
+    best_col: str = "best_rank_in_category",
+    worst_col: str = "worst_rank_in_category",
+    score_buckets: int = 64,
+) -> DataFrame:
+    """Dense ranks of ``score`` inside ``group``, highest first and lowest first.
+
+    A window per group would sort all of a group's rows in one task.  Instead
+    the distinct (group, score) pairs are numbered globally in (group
+    ascending, score descending) order with the bucketed numbering, buckets
+    being the group's code and the score's approximate quantile; the dense
+    rank is the pair's number minus the group's first number plus one, and
+    the rank from the bottom is the group's distinct-score count minus that
+    rank plus one.  Equal doubles share a rank; nothing else breaks ties.
+    """
+    pairs = df.select(group, score).filter(F.col(score).isNotNull()).distinct()
+    groups = pairs.select(group).distinct()
+    # One row per group (the category list bounds it).
+    codes = groups.select(group, (F.dense_rank().over(Window.orderBy(group)) - 1).alias("__g"))
+    cuts = sorted(set(pairs.approxQuantile(score, [i / score_buckets for i in range(1, score_buckets)], 0.001)))
+    above = F.size(F.filter(F.array(*[F.lit(float(c)) for c in cuts]), lambda c: F.col(score) > c)) if cuts else F.lit(0)
+    coded = pairs.join(F.broadcast(codes), group)
+    bucket = F.col("__g") * F.lit(score_buckets) + (F.lit(score_buckets - 1) - above)
+    numbered = number_in_order(coded, [F.col("__g").asc(), F.col(score).desc()], bucket, "__n")
+    firsts = numbered.groupBy(group).agg(F.min("__n").alias("__first"), F.count(F.lit(1)).alias("__d"))
+    ranked = numbered.join(F.broadcast(firsts), group).select(
+        group,
+        score,
+        (F.col("__n") - F.col("__first") + 1).cast("int").alias(best_col),
+        (F.col("__d") - (F.col("__n") - F.col("__first"))).cast("int").alias(worst_col),
+    )
+    return df.join(ranked, [group, score], "left")
+
+
 def rank_in_category(scored: DataFrame, score_col: str = "total_score_1") -> DataFrame:
     """Dense ranks by score inside the category, from the best and the worst
     end; equal doubles share a rank and nothing else breaks ties."""
-    by_cat = Window.partitionBy(CAT)
-    return scored.withColumns(
-        {
-            "best_rank_in_category": F.dense_rank().over(by_cat.orderBy(F.col(score_col).desc())).cast("int"),
-            "worst_rank_in_category": F.dense_rank().over(by_cat.orderBy(F.col(score_col).asc())).cast("int"),
-        }
-    )
+    return dense_ranks(scored, CAT, score_col)
 
 
 SCOREBOARD_COLUMNS = [
