@@ -62,6 +62,13 @@ def _fs_and_path(spark: SparkSession, path: str):
     return fs, hpath
 
 
+def file_status(spark: SparkSession, path: str) -> tuple[str, int, int]:
+    """``(path, length, modification time)`` of one file."""
+    fs, hpath = _fs_and_path(spark, path)
+    st = fs.getFileStatus(hpath)
+    return (path, int(st.getLen()), int(st.getModificationTime()))
+
+
 def path_exists(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_and_path(spark, path)
     return bool(fs.exists(hpath))

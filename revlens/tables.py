@@ -127,8 +127,10 @@ def load_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def tables_fingerprint(spark: SparkSession, data_dir: str, names: list[str], *params: object) -> str:
-    """Fingerprint of the files behind the named tables plus parameters."""
-    from revlens.storage import fingerprint
+    """Fingerprint of the files behind the named tables (path, length and
+    modification time, metadata only) plus parameters, so a rewritten input
+    never reuses a stage built from its old content."""
+    from revlens.storage import file_status, fingerprint
 
-    files = [sorted(load_table(spark, data_dir, n).inputFiles()) for n in names]
+    files = [[file_status(spark, f) for f in sorted(load_table(spark, data_dir, n).inputFiles())] for n in names]
     return fingerprint(names, files, params)
