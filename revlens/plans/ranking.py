@@ -26,7 +26,6 @@ from revlens.operators.ranking import (
     product_scores,
     rank_in_category,
     review_quotas,
-    scoreboard,
     selected_products,
     sentiment_ratios,
     worst_products,
@@ -50,17 +49,38 @@ def rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_rollup(refined_reviews(spark, data_dir))
 
 
+def scored_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    """Supported products with totals, ratios and scores, written once.
+
+    Product rows, not reviews: ranking reads this table several times
+    (score quantiles, bucket sizes, rows), so it is read from storage rather
+    than recomputed from the reviews each time.
+    """
+
+    def build() -> DataFrame:
+        return product_scores(sentiment_ratios(category_totals(min_support(rollup(spark, data_dir), n))))
+
+    path = storage.stage_path(spark, "scored_products", tables_fingerprint(spark, data_dir, ENRICH_TABLES, n))
+    return storage.read_or_build(spark, path, build)
+
+
 def board(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scoreboard(rollup(spark, data_dir))
+    """The scoreboard, written once."""
+    scored = scored_products(spark, data_dir)
+
+    def build() -> DataFrame:
+        ranked = rank_in_category(scored).withColumn("category_id", category_id(CAT, "id"))
+        return ranked.select(*SCOREBOARD_COLUMNS)
+
+    path = storage.stage_path(spark, "scoreboard", tables_fingerprint(spark, data_dir, ENRICH_TABLES))
+    return storage.read_or_build(spark, path, build)
 
 
 def selected(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
     """Best and worst products with their quotas, written once as a stage."""
-    refined = refined_reviews(spark, data_dir)
+    sb = board(spark, data_dir)
     path = storage.stage_path(spark, "selected_products", tables_fingerprint(spark, data_dir, ENRICH_TABLES, k))
-    return storage.read_or_build(
-        spark, path, lambda: review_quotas(selected_products(scoreboard(product_rollup(refined)), k))
-    )
+    return storage.read_or_build(spark, path, lambda: review_quotas(selected_products(sb, k)))
 
 
 def picks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -108,29 +128,26 @@ def min_support_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_totals_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return category_totals(min_support(rollup(spark, data_dir))).select(
+    return scored_products(spark, data_dir).select(
         CAT, "id", "count_new_id_by_category", "count_do_recommend_by_category"
     )
 
 
 def sentiment_ratios_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return sentiment_ratios(min_support(rollup(spark, data_dir))).select(
+    return scored_products(spark, data_dir).select(
         CAT, "id", "positive_sentiment_ratio", "negative_sentiment_ratio", "neutral_sentiment_ratio"
     )
 
 
 def product_scores_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ranked = min_support(rollup(spark, data_dir))
-    return product_scores(sentiment_ratios(category_totals(ranked))).select(
+    return scored_products(spark, data_dir).select(
         CAT, "id", "sentiment_score", "rating_score", "frequency_score", "recommendation_score",
         "total_score_1", "total_score_2",
     )
 
 
 def rank_in_category_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    ranked = min_support(rollup(spark, data_dir))
-    scored = product_scores(sentiment_ratios(category_totals(ranked)))
-    return rank_in_category(scored).select(
+    return board(spark, data_dir).select(
         CAT, "id", "total_score_1", "best_rank_in_category", "worst_rank_in_category"
     )
 
