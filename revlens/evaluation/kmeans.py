@@ -33,7 +33,7 @@ def kmeans_elbow(
     vec: str = "vec",
     ks: range = range(2, 16),
     seed: int = 42,
-    max_iter: int = 30,
+    max_iter: int = 20,
     tol: float = 1e-4,
 ) -> DataFrame:
     """Within-cluster sum of squares for each k; the features are persisted

@@ -45,6 +45,11 @@ def sample_rows(df: DataFrame, n: int = 5, seed: int = 42, key: str = "src_pos")
     return df.orderBy(h, F.col(key)).limit(n)
 
 
+def first_rows(df: DataFrame, n: int = 5, order: str = "src_pos") -> DataFrame:
+    """The first ``n`` rows in ``order`` (a top-n, merged from per-task tops)."""
+    return df.orderBy(F.col(order)).limit(n)
+
+
 def category_codes(df: DataFrame, col: str = "category", code_col: str = "code") -> DataFrame:
     """Zero-based codes of the distinct non-null values in code-point order;
     null gets -1.  The code table has one row per distinct value and is
