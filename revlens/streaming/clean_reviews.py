@@ -17,6 +17,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -49,49 +50,50 @@ CLEAN_STREAM_COLUMNS = [
 ]
 
 
+_NAMES = [f.name for f in RECORD_FIELDS]
+_FILE, _POS = _NAMES.index("src_file"), _NAMES.index("src_pos")
+
+
 def _plain(v):
     """A pandas cell as a plain Python value (NaN and NaT as None)."""
-    if v is None:
+    if v is None or v is pd.NaT:
         return None
     if isinstance(v, pd.Timestamp):
-        return None if pd.isna(v) else v.to_pydatetime()
-    if hasattr(v, "item"):
+        return v.to_pydatetime()
+    if isinstance(v, float):
+        return None if v != v else v
+    if isinstance(v, np.generic):
         v = v.item()
-    if isinstance(v, float) and v != v:
-        return None
-    if v is pd.NaT:
-        return None
+        return None if isinstance(v, float) and v != v else v
     return v
 
 
-def _order(row) -> tuple[int, int]:
-    return (int(row["src_file"]), int(row["src_pos"]))
-
-
 def keep_first_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
     """Per review key: emit add/retract rows when the first record changes."""
-    names = [f.name for f in RECORD_FIELDS]
     best = None
     for pdf in batches:
         if pdf.empty:
             continue
-        ordered = pdf.sort_values(["src_file", "src_pos"], kind="mergesort")
-        cand = ordered.iloc[0]
-        if best is None or _order(cand) < _order(best):
-            best = cand
+        files = pdf["src_file"].to_numpy()
+        poss = pdf["src_pos"].to_numpy()
+        i = int(np.lexsort((poss, files))[0]) if len(pdf) > 1 else 0
+        order = (int(files[i]), int(poss[i]))
+        if best is None or order < best[0]:
+            best = (order, pdf, i)
     if best is None:
         return
-    rows = []
+    order, pdf, i = best
+    values = tuple(_plain(pdf[n].iat[i]) for n in _NAMES)
     if state.exists:
-        held = dict(zip(names, state.get))
-        if _order(best) >= _order(held):
+        held = tuple(state.get)
+        if order >= (int(held[_FILE]), int(held[_POS])):
             return
-        rows.append({"op": "retract", **held})
-    new = {n: _plain(best[n]) for n in names}
-    rows.append({"op": "add", **new})
-    state.update(tuple(new[n] for n in names))
-    out = pd.DataFrame(rows, columns=["op", *names])
-    yield out
+        yield pd.DataFrame.from_records([("retract", *held)], columns=["op", *_NAMES])
+    state.update(values)
+    # Output columns are matched to the schema by name.
+    added = pdf.take([i])
+    added.insert(0, "op", "add")
+    yield added
 
 
 def change_stream(records: DataFrame) -> DataFrame:
