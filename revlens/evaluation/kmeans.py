@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark import StorageLevel
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.functions import array_to_vector
@@ -35,16 +37,22 @@ def kmeans_elbow(
     seed: int = 42,
     max_iter: int = 20,
     tol: float = 1e-4,
+    parallel_fits: int = 4,
 ) -> DataFrame:
     """Within-cluster sum of squares for each k; the features are persisted
     (memory and disk, recomputed from lineage if an executor is lost) for
     the sweep and released after it."""
     feats = _features(df, vec).select("features").persist(StorageLevel.MEMORY_AND_DISK)
+
+    def cost(k: int) -> tuple[int, float]:
+        model = kmeans_estimator(k, seed, max_iter=max_iter, tol=tol).fit(feats)
+        return int(k), float(model.summary.trainingCost)
+
     try:
-        rows = []
-        for k in ks:
-            model = kmeans_estimator(k, seed, max_iter=max_iter, tol=tol).fit(feats)
-            rows.append((int(k), float(model.summary.trainingCost)))
+        # The fits are independent Spark jobs; a few run at once so small
+        # rounds of one fit do not leave the cluster idle.
+        with ThreadPoolExecutor(max_workers=parallel_fits) as pool:
+            rows = sorted(pool.map(cost, ks))
     finally:
         feats.unpersist()
     return spark.createDataFrame(rows, "k int, wcss double")
