@@ -1,0 +1 @@
+"""Classification metrics, cluster quality, projection and clustering."""

@@ -1,0 +1 @@
+"""Model backends and the batch inference operators that run them."""

@@ -1,0 +1 @@
+"""Relational operators on review and product DataFrames."""

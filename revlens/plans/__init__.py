@@ -1,0 +1 @@
+"""Jobs over a folder of input tables, one function per query."""

@@ -1,0 +1 @@
+"""Reading, ingesting and writing review data: Parquet, CSV and JSON."""
