@@ -102,3 +102,13 @@ def test_json_layouts_keep_nulls_and_text(spark):
     for layout in ("lines", "array"):
         back = scan_json(spark, f"{base}/{layout}", df.schema, layout).orderBy("k").collect()
         assert [tuple(r) for r in back] == rows
+
+
+def test_dense_positions_follow_the_order_across_buckets(spark):
+    from revlens.operators.numbering import dense_positions
+
+    ids = [i * 3 + (i % 2) for i in range(500)]
+    df = spark.createDataFrame([(i,) for i in ids], "new_id long").repartition(6)
+    out = dense_positions(df, "new_id", "pos", bucket_width=10).orderBy("new_id").collect()
+    assert [r["pos"] for r in out] == list(range(1, 501))
+    assert [r["new_id"] for r in out] == sorted(ids)
