@@ -32,10 +32,9 @@ from revlens.llm.tables import written
 from revlens.llm.texts import mix, runs, words
 
 RUN_WORDS = 5
-CROWDED = 64
-SPLITS = 3
-COMPARED = 128  # neighbours that a text is compared with in a bucket, in random order
-LINKS = 4
+CROWDED = COMPARED = 256  # up to this size, all texts of a bucket are compared
+SPLITS = 2
+LINKS = 16
 SKETCH = 128
 _DOC_BITS = 20
 
@@ -99,22 +98,24 @@ def sketches(tokens: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
 
 
 def close_pairs(node: np.ndarray, sketch: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of the sorted ``node`` in one bucket whose sketches agree, at most
-    ``LINKS`` earlier partners for each row."""
-    links = np.zeros(len(node), dtype=np.int64)
+    """Rows of the sorted ``node`` in one bucket whose sketches agree: for each
+    row the ``LINKS`` closest of the ``COMPARED`` before it."""
     most = SKETCH * (1 - least) / 2
-    out: list[tuple[np.ndarray, np.ndarray]] = [(np.zeros(0, np.int64), np.zeros(0, np.int64))]
+    found = [np.zeros((3, 0), dtype=np.int64)]
     row = np.arange(len(node))
     for back in range(1, COMPARED + 1):
         row = row[row >= back]
-        row = row[(node[row] == node[row - back]) & (links[row] < LINKS)]
+        row = row[node[row] == node[row - back]]
         if not len(row):
             break
-        apart = np.bitwise_count(sketch[row] ^ sketch[row - back]).sum(axis=1)
-        near = row[apart <= most]
-        links[near] += 1
-        out.append((near - back, near))
-    return np.concatenate([a for a, _ in out]), np.concatenate([b for _, b in out])
+        apart = np.bitwise_count((sketch[row] ^ sketch[row - back]).view(np.uint64)).sum(axis=1, dtype=np.int64)
+        near = apart <= most
+        found.append(np.stack([row[near], apart[near], row[near] - back]))
+    later, apart, earlier = np.concatenate(found, axis=1)
+    order = np.lexsort((apart, later))
+    later, earlier = later[order], earlier[order]
+    kept = np.arange(len(later)) - np.searchsorted(later, later) < LINKS
+    return earlier[kept], later[kept]
 
 
 def candidate_pairs(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
