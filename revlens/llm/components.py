@@ -9,22 +9,24 @@ from revlens.llm.tables import written
 
 
 def components(links: DataFrame) -> DataFrame:
-    """``node, root`` for every node of the links ``a, b``; the root is the
-    smallest node of the component.
+    """``node, root`` for every node of the links ``a, b``; the root is one node
+    of the component, the same for all of them.
 
-    Each round gives a node the smallest root among its neighbours', then that
-    root's own root.  The second step doubles the reach, so rounds grow with the
-    logarithm of the longest path.  Every round is written, and no links or
-    labels leave the executors.
+    Each round merges every node into the smallest of its neighbours and itself
+    and keeps only links between different merged nodes, so a group of many
+    links shrinks to nothing in a round or two.  With hashes as nodes, rounds
+    grow with the logarithm of the longest path.  Every round is written, and
+    neither links nor roots leave the executors.
     """
-    both = written(links.select("a", "b").union(links.select("b", "a")).distinct(), "links")
-    labels = written(both.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("root")), "labels")
-    while True:
-        near = both.join(labels, both["b"] == labels["node"]).groupBy("a").agg(F.min("root").alias("near"))
-        nearer = labels.join(near, labels["node"] == near["a"]).select("node", F.col("root").alias("old"), F.least("root", "near").alias("root"))
-        roots = labels.select(F.col("node").alias("_node"), F.col("root").alias("_root"))
-        jumped = nearer.join(roots, nearer["root"] == roots["_node"], "left").select("node", "old", F.least("root", F.coalesce("_root", "root")).alias("root"))
-        step = written(jumped, "labels")
-        labels = step.select("node", "root")
-        if step.where("old != root").isEmpty():
-            return labels
+    links = written(links.select("a", "b"), "links")
+    roots = written(links.select(F.explode(F.array("a", "b")).alias("node")).distinct().withColumn("root", F.col("node")), "roots")
+    while not links.isEmpty():
+        ways = links.union(links.select("b", "a"))
+        merged = written(ways.groupBy(F.col("a").alias("node")).agg(F.least(F.min("a"), F.min("b")).alias("into")), "merged")
+        roots = written(
+            roots.join(merged.withColumnRenamed("node", "root"), "root", "left").select("node", F.coalesce("into", "root").alias("root")), "roots"
+        )
+        left, right = merged.toDF("a", "left"), merged.toDF("b", "right")
+        joined = links.join(left, "a").join(right, "b").where("left != right")
+        links = written(joined.select(F.least("left", "right").alias("a"), F.greatest("left", "right").alias("b")).distinct(), "links")
+    return roots

@@ -12,6 +12,7 @@ from tokenizers import Tokenizer
 
 from revlens.llm import queries, warc
 from revlens.llm.chosen_path import near_duplicates
+from revlens.llm.components import components
 from revlens.llm.line_frequency import judge_quality
 from revlens.llm.passages import remove_passages
 from revlens.llm.simhash import distance, fingerprints, within_radius
@@ -139,3 +140,10 @@ def test_fingerprints_within_a_radius(spark, odd_documents):
     prefixed = lambda rows: rows.select(F.col("high").alias("query_high"), F.col("low").alias("query_low")).distinct()
     expected = prefixed(flipped).crossJoin(marks.select("high", "low").distinct()).where(distance("query_", "") <= 7).count()
     assert within_radius(flipped, marks, 7).count() == expected >= marks.select("high", "low").distinct().count()
+
+
+def test_components_of_chains_and_groups(spark):
+    links = [(i, i + 1) for i in range(9)] + [(a, b) for a in range(20, 40) for b in range(20, a)] + [(50, 51), (51, 50), (51, 52)]
+    roots = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
+    assert {frozenset(n for n in roots if roots[n] == root) for root in roots.values()} == {frozenset(range(10)), frozenset(range(20, 40)), frozenset({50, 51, 52})}
+    assert components(spark.createDataFrame([], "a long, b long")).isEmpty()
