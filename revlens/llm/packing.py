@@ -16,28 +16,30 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 
-POOL = 8192
+POOL = 2048
 PLACED = [T.StructField("sequence_id", T.LongType()), T.StructField("offset", T.LongType())]
 
 
 def fill(needs: np.ndarray, leave: int = 0) -> Iterator[list[int]]:
     """Rows of ``needs`` (shares of each limit, at most 1) by sequence, until
     at most ``leave`` rows wait."""
-    waiting = np.arange(len(needs))
+    waiting, columns = np.arange(len(needs)), np.ascontiguousarray(needs.T)
     while len(waiting) > leave:
-        open_needs = needs[waiting]
-        room, chosen = np.ones(needs.shape[1]), []
-        left = np.ones(len(waiting), dtype=bool)
+        room, chosen = np.ones(len(columns)), []
+        fits = np.ones(len(waiting), dtype=bool)
         while True:
-            fits = left & (open_needs <= room + 1e-12).all(axis=1)
-            if not fits.any():
+            for column, left in zip(columns, room, strict=True):
+                fits &= column <= left + 1e-12
+            best = int(np.where(fits, room @ columns, -1.0).argmax())
+            if not fits[best]:
                 break
-            best = int(np.where(fits, open_needs @ room, -1.0).argmax())
-            chosen.append(int(waiting[best]))
-            left[best] = False
-            room = room - open_needs[best]
-        yield chosen
-        waiting = waiting[left]
+            chosen.append(best)
+            fits[best] = False
+            room = room - columns[:, best]
+        yield waiting[chosen].tolist()
+        kept = np.ones(len(waiting), dtype=bool)
+        kept[chosen] = False
+        waiting, columns = waiting[kept], np.ascontiguousarray(columns[:, kept])
 
 
 def pack(examples: DataFrame, limits: dict[str, int], length: str, pool: int = POOL) -> DataFrame:

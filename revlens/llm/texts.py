@@ -22,7 +22,7 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 NEWLINE = 10
 # Texts are handled in runs of about this many bytes; a longer text is a run of its own.
-RUN_BYTES = 4 << 20
+RUN_BYTES = 1 << 20
 
 
 def mix(x: np.ndarray) -> np.ndarray:

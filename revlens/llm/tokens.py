@@ -23,7 +23,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from revlens.llm.texts import runs, words
 
-KEPT_PARTS = 300_000
+KEPT_PARTS = 300_000  # frequent words come early, so a full cache keeps what it has
+RUN_BYTES = 2 << 20  # longer runs repeat more of their words
 PIECES = [
     T.StructField("start", T.LongType()),
     T.StructField("length", T.LongType()),
@@ -62,9 +63,9 @@ class WordEncoder:
         for part in self.split.findall(unicodedata.normalize("NFC", word).lower()):
             known = self.parts.get(part)
             if known is None:
-                if len(self.parts) >= KEPT_PARTS:
-                    self.parts.clear()
-                known = self.parts[part] = [t.id for t in self.tokenizer.model.tokenize(part if part.isascii() else part.translate(self.characters))]
+                known = [t.id for t in self.tokenizer.model.tokenize(part if part.isascii() else part.translate(self.characters))]
+                if len(self.parts) < KEPT_PARTS:
+                    self.parts[part] = known
             ids += known
         return ids
 
@@ -104,7 +105,7 @@ def token_pieces(documents: DataFrame, tokenizer_file: str, key: str = "doc_id",
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lo, hi in runs(batch.column(1)):
+            for lo, hi in runs(batch.column(1), RUN_BYTES):
                 part = batch.slice(lo, hi - lo)
                 ids, offsets = token_ids(part.column(1), tokenizer_file, end_id)
                 n = np.diff(offsets)

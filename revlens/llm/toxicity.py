@@ -138,7 +138,7 @@ def fit_toxicity(
     Labels that are null, or of unknown documents, teach nothing; a key
     labelled twice counts as toxic if either label says so.
     """
-    known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(key).agg(F.max(label).alias("_toxic"))
+    known = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).groupBy(key).agg((F.max(label) > 0).cast("int").alias("_toxic"))
     # At most a little over twice per_class keys, so the sample can be broadcast.
     chosen = sample_by_class(known, key, "_toxic", per_class)
     sample = documents.select(key, text).join(F.broadcast(chosen), key).select(text, F.col("_toxic").cast("int"))
