@@ -191,6 +191,26 @@ def batch_topics(
     )
 
 
+def merged_answers(requests: DataFrame, factory: Callable[[], object], attempts: int = 3) -> DataFrame:
+    """One merge call per row of ``g, text``; only failed calls are repeated.
+
+    Each attempt is saved in the checkpoint folder, so no successful call runs
+    twice.  A call that still fails raises an error: without its answer, the
+    topics of up to a whole group of batches would be missing from the list.
+    """
+    done, waiting = None, requests
+    for _ in range(attempts):
+        answered = complete_rows(waiting, ["g"], "text", CONSOLIDATE_SYSTEM_PROMPT, factory).checkpoint()
+        succeeded = answered.filter(F.col("answer").isNotNull())
+        done = succeeded if done is None else done.union(succeeded)
+        failed = answered.filter(F.col("answer").isNull())
+        first = failed.select("error").head()
+        if first is None:
+            return done
+        waiting = requests.join(failed.select("g"), "g", "left_semi")
+    raise RuntimeError(f"merging categories failed {attempts} times: {first.error}")
+
+
 def consolidate_categories(
     answers: DataFrame,
     factory: Callable[[], object] = TopicVotes,
@@ -216,8 +236,7 @@ def consolidate_categories(
                 F.transform(F.array_sort(F.collect_list(F.struct("__pos", "t"))), lambda x: x["t"]), "\n"
             ).alias("text"),
         )
-        # Saved in the checkpoint folder so that no merge call runs twice.
-        answered = complete_rows(joined, ["g"], "text", CONSOLIDATE_SYSTEM_PROMPT, factory).checkpoint()
+        answered = merged_answers(joined, factory)
         merged = answered.select(F.col("g").alias("o"), F.col("answer").alias("t"))
         if remaining <= answers_per_call:
             final = merged

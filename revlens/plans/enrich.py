@@ -44,6 +44,12 @@ def saved_nearest_categories(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage.read_or_build(spark, path, lambda: nearest_category(vectors, cats))
 
 
+def labelled_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean reviews with ``sentiment`` alone; needs no vector tables."""
+    sentiments = saved_sentiments(spark, data_dir).select("src_pos", "sentiment")
+    return clean_reviews(spark, data_dir).join(sentiments, "src_pos", "left")
+
+
 def attached_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean reviews with ``sentiment`` and ``predicted_product_category``."""
     clean = clean_reviews(spark, data_dir)

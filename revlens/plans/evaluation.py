@@ -29,13 +29,13 @@ from revlens.evaluation.kmeans import kmeans_clusters, kmeans_elbow
 from revlens.evaluation.projection import pca_projection
 from revlens.functions.labels import rating_to_sentiment
 from revlens.operators.profiling import category_codes
-from revlens.plans.enrich import attached_reviews, saved_nearest_categories
+from revlens.plans.enrich import labelled_reviews, saved_nearest_categories
 from revlens.tables import load_table, tables_fingerprint
 
 
 def labelled_sentiments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean reviews with ``truth`` (from the rating) and ``prediction``."""
-    reviews = attached_reviews(spark, data_dir)
+    reviews = labelled_reviews(spark, data_dir)
     return reviews.select(
         "src_pos", rating_to_sentiment("rating").alias("truth"), F.col("sentiment").alias("prediction")
     )

@@ -20,7 +20,7 @@ from revlens.operators.dedup import dedup_reviews
 from revlens.operators.filters import coerce_flags, drop_incomplete, drop_unnamed
 from revlens.operators.numbering import shuffle_and_number
 from revlens.sources.ingest import ingest_review_records
-from revlens.tables import load_table, tables_fingerprint
+from revlens.tables import load_table, table_path, tables_fingerprint
 
 CLEAN_COLUMNS = [
     "new_id",
@@ -65,7 +65,8 @@ def number_and_type(complete: DataFrame, seed: int = 42) -> DataFrame:
 
 def landing_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The review landing table for ``data_dir``, written on first use."""
-    raw = load_table(spark, data_dir, "raw_reviews")
+    # The file's own schema: a declared one would fill a missing column with nulls.
+    raw = spark.read.parquet(table_path(data_dir, "raw_reviews"))
     path = storage.stage_path(spark, "landing_reviews", tables_fingerprint(spark, data_dir, ["raw_reviews"]))
     return storage.read_or_build(spark, path, lambda: ingest_review_records(raw))
 

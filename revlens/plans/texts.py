@@ -24,7 +24,7 @@ from revlens.operators.filters import drop_empty_text
 from revlens.operators.groups import group_examples, group_keywords
 from revlens.operators.profiling import category_codes, null_profile, sample_rows, value_counts
 from revlens.operators.usage import usage_ledger
-from revlens.plans.enrich import attached_reviews, saved_nearest_categories
+from revlens.plans.enrich import labelled_reviews, saved_nearest_categories
 from revlens.plans.prepare import clean_reviews, landing_reviews
 from revlens.tables import load_table
 
@@ -99,7 +99,7 @@ def null_profile_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def value_counts_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return value_counts(attached_reviews(spark, data_dir), "sentiment", "review_count")
+    return value_counts(labelled_reviews(spark, data_dir), "sentiment", "review_count")
 
 
 def sample_rows_job(spark: SparkSession, data_dir: str, n: int = 5, seed: int = 42) -> DataFrame:
