@@ -96,7 +96,7 @@ def repeated_windows(documents: DataFrame, key: str, text: str, size: int) -> Da
             yield pa.RecordBatch.from_arrays([ids, pa.array(hashes.view(np.int64)), pa.array(_places(w, at))], names=["_id", "window", "place"])
 
     candidates = written(rows.mapInArrow(windows, "_id long, window long, place long"), "repeated-windows")
-    reference = candidates.groupBy("window").agg(F.min(last).alias("_first"), F.max(last).alias("_last")).where("_first < _last").drop("_last")
+    reference = candidates.groupBy("window").agg(F.min(last).alias("_first"))
     found = candidates.join(reference, "window").where(F.col("_first") < last)
     place = F.col("place")
     return found.groupBy("_id", F.shiftright(place, _KEY_SHIFT).alias("_text")).agg(
@@ -123,10 +123,20 @@ def remove_passages(documents: DataFrame, key: str = "doc_id", text: str = "text
     words, and documents with a null key count as the last of all.  A null text
     has no words and stays null.  Existing columns of these names are replaced.
     """
-    found = repeated_windows(documents, key, text, size).withColumnRenamed("_text", "_found_text")
+    found = written(repeated_windows(documents, key, text, size).withColumnRenamed("_text", "_found_text"), "repeated-places")
+    affected = documents.sparkSession.sparkContext.broadcast(bit_filter(found, "_found_text"))
+
+    def text_keys(column: pa.Array) -> list[pa.Array]:
+        keys = _keys(words(column))
+        return [pa.array(keys), pa.array(holds(affected.value, keys))]
+
     names = [c for c in documents.columns if c not in REMOVED.fieldNames()]
-    keyed = add_columns(documents.select(*names), text, T.StructType([T.StructField("_text", T.LongType())]), _text_keys)
-    joined = keyed.join(found, F.col(key).cast("long").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_found_text")), "left").drop("_id", "_text", "_found_text")
+    added = T.StructType([T.StructField("_text", T.LongType()), T.StructField("_affected", T.BooleanType())])
+    keyed = add_columns(documents.select(*names), text, added, text_keys)
+    # Only texts that may lose words are shuffled to their windows.
+    same = F.col(key).cast("long").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_found_text"))
+    changed = keyed.where("_affected").join(found, same, "left").select(*names, "_found")
+    joined = changed.union(keyed.where("not _affected").select(*names, F.lit(None).cast("array<int>")))
     text_at, found_at = joined.columns.index(text), joined.columns.index("_found")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,6 +158,3 @@ def remove_passages(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     return joined.mapInArrow(cut, T.StructType([*(documents.schema[n] for n in names), *REMOVED.fields]))
 
-
-def _text_keys(column: pa.Array) -> list[pa.Array]:
-    return [pa.array(_keys(words(column)))]
