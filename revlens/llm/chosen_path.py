@@ -12,8 +12,9 @@ what the target recall allows.
 
 Within a bucket, one-bit sketches rule out dissimilar pairs, and the sets of the
 rest are compared exactly.  Copies are one text throughout.  In a bucket of many
-similar texts each is linked to a few others only; the class that links form
-carries what the missing ones would say.
+similar texts each is first compared with the closest few only, which mostly
+brings the group into one class.  A second pass then compares such texts with
+those that are still in other classes.
 """
 
 from __future__ import annotations
@@ -34,7 +35,7 @@ from revlens.llm.texts import mix, runs, words
 RUN_WORDS = 5
 CROWDED = COMPARED = 256  # up to this size, all texts of a bucket are compared
 SPLITS = 2
-LINKS = 16
+LINKS, FEW = 16, 2  # a text with more than LINKS partners in a bucket starts with the closest FEW
 SKETCH = 128
 _DOC_BITS = 20
 
@@ -97,9 +98,11 @@ def sketches(tokens: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.int64)
 
 
-def close_pairs(node: np.ndarray, sketch: np.ndarray, least: float) -> tuple[np.ndarray, np.ndarray]:
+def close_pairs(node: np.ndarray, sketch: np.ndarray, least: float, group: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Rows of the sorted ``node`` in one bucket whose sketches agree: for each
-    row the ``LINKS`` closest of the ``COMPARED`` before it."""
+    row those of the ``COMPARED`` before it, or the closest ``FEW`` if they are
+    more than ``LINKS``.  With the class of each row as ``group``, what that left
+    out: the closest ``LINKS`` of other classes."""
     most = SKETCH * (1 - least) / 2
     found = [np.zeros((3, 0), dtype=np.int64)]
     row = np.arange(len(node))
@@ -114,12 +117,19 @@ def close_pairs(node: np.ndarray, sketch: np.ndarray, least: float) -> tuple[np.
     later, apart, earlier = np.concatenate(found, axis=1)
     order = np.lexsort((apart, later))
     later, earlier = later[order], earlier[order]
-    kept = np.arange(len(later)) - np.searchsorted(later, later) < LINKS
+    rank = lambda: np.arange(len(later)) - np.searchsorted(later, later)
+    many = np.bincount(later, minlength=len(node))[later] > LINKS
+    if group is None:
+        kept = ~many | (rank() < FEW)
+    else:
+        left_out = many & (rank() >= FEW) & (group[later] != group[earlier])
+        later, earlier = later[left_out], earlier[left_out]
+        kept = rank() < LINKS
     return earlier[kept], later[kept]
 
 
-def candidate_pairs(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
-    """``a, b``: keys of different texts that are probably similar, ``a < b``."""
+def bucket_places(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
+    """``node, key, high, low``: the buckets of every text that shares one, with its sketch."""
     n_runs = ceil(log(1 - recall) / log(1 / e))  # a pair at the threshold is missed by one run with odds 1 / e
     spark = texts.sparkSession
 
@@ -154,28 +164,41 @@ def candidate_pairs(texts: DataFrame, threshold: float, recall: float) -> DataFr
             columns = [pa.array(node.view(np.int64)), keys.take(pa.array(text)), pa.array(sketch[:, 0]), pa.array(sketch[:, 1])]
             yield pa.RecordBatch.from_arrays(columns, names=["node", "key", "high", "low"])
 
+    return written(texts.mapInArrow(placed, "node long, key binary, high long, low long"), "buckets")
+
+
+def candidate_pairs(places: DataFrame, threshold: float, roots: DataFrame | None = None) -> DataFrame:
+    """``a, b``: keys of different texts that are probably similar, ``a < b``.
+    With the classes ``node, root`` found so far, the pairs that large groups left out."""
+    if roots is None:
+        classed = places.withColumn("group", F.lit(0).cast("long"))
+    else:
+        classed = places.join(roots.select(F.col("node").alias("key"), "root"), "key", "left").select(*places.columns, F.xxhash64(F.coalesce("root", "key")).alias("group"))
     # Range partitions by bucket and random order split a bucket of any size.
-    places = written(texts.mapInArrow(placed, "node long, key binary, high long, low long"), "buckets")
     order = ["node", F.xxhash64("node", "key")]
-    dealt = places.repartitionByRange(*order).sortWithinPartitions(*order)
+    dealt = classed.repartitionByRange(*order).sortWithinPartitions(*order)
+    again = roots is not None
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tail: pa.Table | None = None
         for batch in batches:
             table = pa.Table.from_batches([batch]) if tail is None else pa.concat_tables([tail, pa.Table.from_batches([batch])]).combine_chunks()
             sketch = np.column_stack([table["high"].to_numpy(), table["low"].to_numpy()])
-            a, b = close_pairs(table["node"].to_numpy(), sketch, threshold - 0.25)
+            a, b = close_pairs(table["node"].to_numpy(), sketch, threshold - 0.25, table["group"].to_numpy() if again else None)
+            new = b >= table.num_rows - batch.num_rows
             keys = table["key"].combine_chunks()
-            yield pa.RecordBatch.from_arrays([keys.take(pa.array(a)), keys.take(pa.array(b))], names=["a", "b"])
+            yield pa.RecordBatch.from_arrays([keys.take(pa.array(a[new])), keys.take(pa.array(b[new]))], names=["a", "b"])
             tail = table.slice(max(0, table.num_rows - COMPARED))
 
     pairs = dealt.mapInArrow(compared, "a binary, b binary")
     return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
 
 
-def similar_pairs(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
+def similar_pairs(texts: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
     """``a, b`` of the candidate pairs whose exact similarity reaches the threshold."""
-    pairs = written(candidate_pairs(texts, threshold, recall), "candidate-pairs")
+    pairs = written(candidates, "candidate-pairs")
+    if pairs.isEmpty():
+        return pairs
     paired = pairs.select(F.explode(F.array("a", "b")).alias("key")).select(F.xxhash64("key").alias("hash"))
     needed = texts.sparkSession.sparkContext.broadcast(bit_filter(paired, "hash"))
 
@@ -214,10 +237,15 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     ids = keyed.select("_id", "key")
     firsts = ids.groupBy("key").agg(F.min("_id").alias("_first"))
     distinct = written(keyed.select("key", "text").dropDuplicates(["key"]), "distinct-texts")
-    links = written(similar_pairs(distinct, threshold, recall), "similar-pairs")
+    places = bucket_places(distinct, threshold, recall)
+    links = written(similar_pairs(distinct, candidate_pairs(places, threshold), threshold), "similar-pairs")
+    roots = components(links)
+    more = written(similar_pairs(distinct, candidate_pairs(places, threshold, roots), threshold), "further-pairs")
+    if not more.isEmpty():
+        links = links.union(more)
+        roots = components(links)
     degrees = links.select(F.col("a").alias("key")).union(links.select("b")).groupBy("key").agg(F.count(F.lit(1)).alias("n_links"))
-    roots = components(links).withColumnRenamed("node", "key")
-    texts = firsts.join(roots, "key", "left").join(degrees, "key", "left").withColumn("root", F.coalesce("root", "key"))
+    texts = firsts.join(roots.withColumnRenamed("node", "key"), "key", "left").join(degrees, "key", "left").withColumn("root", F.coalesce("root", "key"))
     classes = texts.groupBy("root").agg(F.min("_first").alias("class_id"))
     named = texts.join(classes, "root").select("key", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
     return ids.join(named, "key").select(F.col("_id").alias(key), F.col("key").alias("text_key"), "class_id", "n_links")
