@@ -4,8 +4,9 @@ and the silhouette (exact, or estimated from a seeded sample).
 Per-label sums come from one exploded aggregation (label, dimension) with
 map-side combining; the label-level tables have at most labels x dimensions
 rows, so the label-pair step of Davies-Bouldin stays small however many
-points there are.  The exact silhouette is quadratic by definition and is
-guarded by a point limit; the sampled estimate is the path for large inputs.
+points there are.  The exact silhouette compares every point with every other,
+block by block: its time grows with the square of the points, its memory does
+not.  The sampled estimate is the quick path for large inputs.
 """
 
 from __future__ import annotations
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.vectors import squared_distance
 
-MAX_EXACT_SILHOUETTE_POINTS = 20_000
+SILHOUETTE_BLOCK = 8192
 
 
 def labelled_points(df: DataFrame, key: str, vec: str, label: str) -> DataFrame:
@@ -191,17 +192,52 @@ def _silhouette_from(points: DataFrame, queries: DataFrame, refs: DataFrame) ->
     return out.select("silhouette", F.col("n_points").cast("bigint"), F.col("n_labels").cast("bigint"))
 
 
-def silhouette_exact(points: DataFrame, max_points: int = MAX_EXACT_SILHOUETTE_POINTS) -> DataFrame:
-    """Exact mean silhouette with Euclidean distance.
-
-    Every point is compared with every other, so the reference set (all
-    points) is broadcast only under ``max_points``; larger inputs must use
-    ``silhouette_sampled``.
+def _block_distances(queries: pd.DataFrame, refs: pd.DataFrame) -> pd.DataFrame:
+    """Per query point and label, the sum of distances to the block's points."""
+    if not len(queries) or not len(refs):  # the other side's block is empty
+        return pd.DataFrame({"key": [], "own": [], "label": [], "total": []}, dtype=object)
+    codes, labels = pd.factorize(refs["label"])
+    ref_vecs, ref_keys = np.stack(refs["vec"].to_numpy()).astype(float), refs["key"].to_numpy()
+    ref_sq, member = (ref_vecs**2).sum(axis=1), np.eye(len(labels))[codes]
+    found = []
+    for start in range(0, len(queries), 512):
+        part = queries.iloc[start : start + 512]
+        q = np.stack(part["vec"].to_numpy()).astype(float)
+        dist = np.sqrt(np.maximum((q**2).sum(axis=1)[:, None] + ref_sq[None, :] - 2.0 * q @ ref_vecs.T, 0.0))
+        dist[part["key"].to_numpy()[:, None] == ref_keys[None, :]] = 0.0
+        repeated = part.loc[part.index.repeat(len(labels)), ["key", "own"]]
+        found.append(repeated.assign(label=np.tile(labels, len(part)), total=(dist @ member).ravel()))
+    return pd.concat(found)
+
+
+def silhouette_exact(points: DataFrame, block: int = SILHOUETTE_BLOCK) -> DataFrame:
+    """Exact mean silhouette with Euclidean distance, for points with distinct keys.
+
+    Points are dealt into blocks of about ``block``, and each task compares two
+    blocks.  Only sums per point and label leave it, so neither the driver nor a
+    task ever holds all points.
     """
-    n = points.limit(max_points + 1).count()
-    if n > max_points:
-        raise ValueError(f"exact silhouette is limited to {max_points} points; use silhouette_sampled")
-    return _silhouette_from(points, points, points)
+    n_points, n_labels = points.agg(F.count(F.lit(1)), F.countDistinct("label")).first()
+    blocks = -(-n_points // block) or 1
+    own, every = F.pmod(F.xxhash64("key"), F.lit(blocks)).cast("int"), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1)))
+    queries = points.select("key", F.col("label").alias("own"), "vec", own.alias("q"), every.alias("r"))
+    refs = points.select("key", "label", "vec", own.alias("r"), every.alias("q"))
+    pairs = queries.groupBy("q", "r").cogroup(refs.groupBy("q", "r"))
+    sums = pairs.applyInPandas(_block_distances, "key long, own string, label string, total double").groupBy("key", "own", "label").agg(F.sum("total").alias("total"))
+    sizes = points.groupBy("label").agg(F.count(F.lit(1)).alias("n"))
+    inside, others = F.col("label") == F.col("own"), F.col("label") != F.col("own")
+    means = sums.join(sizes, "label").groupBy("key").agg(
+        F.max(F.when(inside & (F.col("n") > 1), F.col("total") / (F.col("n") - 1))).alias("a"),
+        F.min(F.when(others, F.col("total") / F.col("n"))).alias("b"),
+    )
+    # A point alone in its label, or at distance 0 from all, scores 0.  With one
+    # label in all there are no others, and no score.
+    widest = F.greatest("a", "b")
+    score = F.when(F.col("a").isNotNull() & (widest > 0), (F.col("b") - F.col("a")) / widest).otherwise(0.0)
+    mean = F.avg(F.when(F.col("b").isNotNull(), score))
+    return means.agg(mean.alias("silhouette")).select(
+        "silhouette", F.lit(n_points).cast("bigint").alias("n_points"), F.lit(n_labels).cast("bigint").alias("n_labels")
+    )
 
 
 def _seeded_order(seed: int):

@@ -2,39 +2,47 @@
 
 Records are written as UTF-8 with every field present (null fields written
 as ``null``).  Two layouts: JSON Lines (one record per line, written in
-parallel) and one JSON array per output, which suits the small report the
-site loads in one request and is guarded by a row limit.
+parallel) and JSON arrays, one per file, which suit the small report the site
+loads in one request: a small table is one file, a large one several.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-MAX_ARRAY_ROWS = 100_000
-
 
 def export_json_lines(df: DataFrame, path: str) -> None:
     """One JSON object per line, nulls kept, written by every task."""
     df.write.mode("errorifexists").option("ignoreNullFields", False).json(path)
 
 
-def export_json_array(df: DataFrame, path: str, order: list[str], max_rows: int = MAX_ARRAY_ROWS) -> None:
-    """One JSON array of records in ``order``, as a single text file.
+def _array_lines(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """The lines of one JSON array, a record each; none without records."""
+    last = None
+    for batch in batches:
+        records = batch["value"].tolist()
+        if records:
+            before = ["["] if last is None else [last + ","]
+            yield pd.DataFrame({"value": before + [r + "," for r in records[:-1]]})
+            last = records[-1]
+    if last is not None:
+        yield pd.DataFrame({"value": [last, "]"]})
+
+
+def export_json_array(df: DataFrame, path: str, order: list[str]) -> None:
+    """JSON arrays of records in ``order``, one per file.
 
-    The whole array is one value, so it is built in one task; the row count
-    is checked against ``max_rows`` first (use JSON Lines beyond it).
+    Records are sorted across files, and Spark decides by the size of the table
+    how many files there are.  An empty table has no array.
     """
-    if df.limit(max_rows + 1).count() > max_rows:
-        raise ValueError(f"a JSON array export is limited to {max_rows} rows; write JSON Lines instead")
     record = F.to_json(F.struct(*[F.col(c) for c in df.columns]), {"ignoreNullFields": "false"})
-    keyed = df.select(F.struct(*[F.col(c) for c in order]).alias("__k"), record.alias("__j"))
-    body = keyed.agg(
-        F.array_join(F.transform(F.array_sort(F.collect_list(F.struct("__k", "__j"))), lambda x: x["__j"]), ",\n").alias("b")
-    )
-    text = body.select(F.concat(F.lit("[\n"), F.coalesce("b", F.lit("")), F.lit("\n]")).alias("value"))
-    text.coalesce(1).write.mode("errorifexists").text(path)
+    dealt = df.repartitionByRange(*order).sortWithinPartitions(*order)
+    dealt.select(record.alias("value")).mapInPandas(_array_lines, "value string").write.mode("errorifexists").text(path)
 
 
 def scan_json(spark: SparkSession, path: str, schema: T.StructType, layout: str = "lines") -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 from pyspark.sql import functions as F
 
@@ -62,6 +64,37 @@ def test_pca_projection_properties(spark, sf_dir):
     assert pdf["pc1"].var() >= pdf["pc2"].var()
 
 
+def test_exact_silhouette_does_not_depend_on_the_blocks(spark):
+    made_up = [(i, "abc"[i % 3] if i else "alone", [float(i % 3), (i * 37 % 11) / 10]) for i in range(60)]
+    points = spark.createDataFrame(made_up, "key long, label string, vec array<double>")
+    scores = []
+    for i, own, vec in made_up:
+        to = {}
+        for j, label, other in made_up:
+            if i != j:
+                to.setdefault(label, []).append(math.dist(vec, other))
+        mean = {label: sum(d) / len(d) for label, d in to.items()}
+        a, b = mean.get(own), min(m for label, m in mean.items() if label != own)
+        scores.append(0.0 if a is None else (b - a) / max(a, b))
+    for block in (7, 100):
+        found = silhouette_exact(points, block).first()
+        assert (found["n_points"], found["n_labels"]) == (60, 4)
+        assert abs(found["silhouette"] - sum(scores) / 60) < 1e-6
+    assert silhouette_exact(points.where("label = 'a'")).first()["silhouette"] is None
+
+
+def test_json_arrays_of_several_files(spark):
+    rows = spark.range(500).withColumn("s", F.lit("x"))
+    path = storage.fresh_path(spark, "json-test")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", False)
+    try:
+        export_json_array(rows, path, order=["id"])
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    back = scan_json(spark, path, rows.schema, "array")
+    assert len(back.inputFiles()) > 1 and sorted(r["id"] for r in back.collect()) == list(range(500))
+
+
 def test_sampled_silhouette_is_close_to_exact(spark, sf_dir):
     points = evaluation.embedded_points(spark, sf_dir)
     exact = silhouette_exact(points).first()["silhouette"]
