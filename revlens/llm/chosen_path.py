@@ -10,11 +10,11 @@ keeps similar texts together and drives others apart.  Small buckets are compare
 by brute force.  Independent runs repeat until the chance to miss a pair is below
 what the target recall allows.
 
-Within a bucket, one-bit sketches rule out dissimilar pairs, and the sets of the
-rest are compared exactly.  Copies are one text throughout.  In a bucket of many
-similar texts each is first compared with the closest few only, which mostly
-brings the group into one class.  A second pass then compares such texts with
-those that are still in other classes.
+Within a bucket, one-bit sketches rule out dissimilar pairs.  Texts that are left
+together, also through others, form a group, and all sets of a group are compared
+exactly.  Copies are one text throughout.  Large buckets and groups are cut into
+blocks, and each pair of blocks is compared in a place of its own, so no pair is
+left out and no row is written per pair.
 """
 
 from __future__ import annotations
@@ -33,9 +33,10 @@ from revlens.llm.tables import written
 from revlens.llm.texts import mix, runs, words
 
 RUN_WORDS = 5
-CROWDED = COMPARED = 256  # up to this size, all texts of a bucket are compared
+CROWDED = 256  # larger buckets are split
 SPLITS = 2
-LINKS, FEW = 16, 2  # a text with more than LINKS partners in a bucket starts with the closest FEW
+BLOCK = 1024  # rows of a bucket or group that are compared in one place
+COLUMNS = 4096  # tokens that are compared at a time
 SKETCH = 128
 _DOC_BITS = 20
 
@@ -98,34 +99,55 @@ def sketches(tokens: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
     return np.packbits(bits, axis=1).view(np.int64)
 
 
-def close_pairs(node: np.ndarray, sketch: np.ndarray, least: float, group: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Rows of the sorted ``node`` in one bucket whose sketches agree: for each
-    row those of the ``COMPARED`` before it, or the closest ``FEW`` if they are
-    more than ``LINKS``.  With the class of each row as ``group``, what that left
-    out: the closest ``LINKS`` of other classes."""
-    most = SKETCH * (1 - least) / 2
-    found = [np.zeros((3, 0), dtype=np.int64)]
-    row = np.arange(len(node))
-    for back in range(1, COMPARED + 1):
+def most_apart(threshold: float) -> float:
+    """In how many bits the sketches of two similar texts may differ."""
+    return SKETCH * (1.25 - threshold) / 2
+
+
+def close_pairs(place: np.ndarray, sketch: np.ndarray, most: float) -> tuple[np.ndarray, np.ndarray]:
+    """All pairs of rows in one part of the sorted ``place`` whose sketches differ in at most ``most`` bits."""
+    found = [np.zeros((2, 0), dtype=np.int32)]
+    row = np.arange(len(place), dtype=np.int32)
+    back = 0
+    while len(row):
+        back += 1
         row = row[row >= back]
-        row = row[node[row] == node[row - back]]
-        if not len(row):
-            break
-        apart = np.bitwise_count((sketch[row] ^ sketch[row - back]).view(np.uint64)).sum(axis=1, dtype=np.int64)
-        near = apart <= most
-        found.append(np.stack([row[near], apart[near], row[near] - back]))
-    later, apart, earlier = np.concatenate(found, axis=1)
-    order = np.lexsort((apart, later))
-    later, earlier = later[order], earlier[order]
-    rank = lambda: np.arange(len(later)) - np.searchsorted(later, later)
-    many = np.bincount(later, minlength=len(node))[later] > LINKS
-    if group is None:
-        kept = ~many | (rank() < FEW)
-    else:
-        left_out = many & (rank() >= FEW) & (group[later] != group[earlier])
-        later, earlier = later[left_out], earlier[left_out]
-        kept = rank() < LINKS
-    return earlier[kept], later[kept]
+        row = row[place[row] == place[row - back]]
+        near = row[np.bitwise_count((sketch[row] ^ sketch[row - back]).view(np.uint64)).sum(axis=1) <= most]
+        found.append(np.stack([near - np.int32(back), near]))
+    earlier, later = np.concatenate(found, axis=1)
+    return earlier, later
+
+
+def joined(n: int, a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    """For each of ``n`` rows the first row that the links ``a, b`` join it to."""
+    first = np.arange(n)
+    while len(a):
+        x, y = first[a], first[b]
+        apart = x != y
+        a, b, x, y = a[apart], b[apart], x[apart], y[apart]
+        np.minimum.at(first, np.maximum(x, y), np.minimum(x, y))
+        while not np.array_equal(further := first[first], first):
+            first = further
+    return first
+
+
+def overlaps(tokens: np.ndarray, owner: np.ndarray, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """How many tokens each text of ``left`` has in common with each of ``right``."""
+    _, column, counts = np.unique(tokens, return_inverse=True, return_counts=True)
+    common = counts > 1
+    kept = common[column]
+    column, owner = (np.cumsum(common) - 1)[column[kept]], owner[kept]
+    order = np.argsort(column, kind="stable")
+    column, owner = column[order], owner[order]
+    same = np.zeros((len(left), len(right)), dtype=np.float32)
+    n = int(common.sum())
+    for lo in range(0, n, COLUMNS):
+        at = slice(*np.searchsorted(column, [lo, lo + COLUMNS]))
+        has = np.zeros((int(max(left.max(), right.max())) + 1, min(COLUMNS, n - lo)), dtype=np.float32)
+        has[owner[at], column[at] - lo] = 1
+        same += has[left] @ has[right].T
+    return same
 
 
 def bucket_places(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
@@ -167,60 +189,110 @@ def bucket_places(texts: DataFrame, threshold: float, recall: float) -> DataFram
     return written(texts.mapInArrow(placed, "node long, key binary, high long, low long"), "buckets")
 
 
-def candidate_pairs(places: DataFrame, threshold: float, roots: DataFrame | None = None) -> DataFrame:
-    """``a, b``: keys of different texts that are probably similar, ``a < b``.
-    With the classes ``node, root`` found so far, the pairs that large groups left out."""
-    if roots is None:
-        classed = places.withColumn("group", F.lit(0).cast("long"))
-    else:
-        classed = places.join(roots.select(F.col("node").alias("key"), "root"), "key", "left").select(*places.columns, F.xxhash64(F.coalesce("root", "key")).alias("group"))
-    # Range partitions by bucket and random order split a bucket of any size.
-    order = ["node", F.xxhash64("node", "key")]
-    dealt = classed.repartitionByRange(*order).sortWithinPartitions(*order)
-    again = roots is not None
+def in_blocks(rows: DataFrame, group: str) -> DataFrame:
+    """``rows`` dealt so that any two rows of one ``group`` meet in one ``place``.
+
+    A group of more than ``BLOCK`` rows is cut into blocks by ``key``, and each
+    pair of blocks has a place of its own, where ``cross`` is true and ``second``
+    tells the blocks apart.  Rows of one place are next to each other.
+    """
+    sizes = rows.groupBy(group).count().where(F.col("count") > BLOCK)
+    # At most one row per BLOCK rows of the input.
+    blocks = F.broadcast(sizes.select(group, F.ceil(F.col("count") / BLOCK).cast("int").alias("_blocks")))
+    cut = rows.join(blocks, group, "left").withColumn("_blocks", F.coalesce("_blocks", F.lit(1)))
+    cut = cut.withColumn("_own", F.pmod(F.xxhash64("key"), "_blocks").cast("int"))
+    met = cut.withColumn("_other", F.explode(F.sequence(F.lit(0), F.col("_blocks") - 1)))
+    place = F.xxhash64(group, F.least("_own", "_other"), F.greatest("_own", "_other"))
+    kept = [c for c in rows.columns if c != group]
+    return met.select(place.alias("place"), (F.col("_own") != F.col("_other")).alias("cross"), (F.col("_own") > F.col("_other")).alias("second"), *kept)
+
+
+def whole_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    """The sorted rows again, in tables that do not cut a place in two."""
+    rest: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        place = batch["place"].to_numpy()
+        last = int(np.searchsorted(place, place[-1]))
+        if rest and (last or rest[-1]["place"][-1].as_py() != place[0]):
+            yield pa.Table.from_batches([*rest, batch.slice(0, last)]).combine_chunks()
+            rest = []
+        elif last:
+            yield pa.Table.from_batches([batch.slice(0, last)])
+        rest.append(batch.slice(last))
+    if rest:
+        yield pa.Table.from_batches(rest).combine_chunks()
+
+
+def _dealt(rows: DataFrame) -> DataFrame:
+    return rows.repartition("place").sortWithinPartitions("place")
+
+
+def candidate_groups(places: DataFrame, threshold: float) -> DataFrame:
+    """``node, root``: texts that share a bucket and have close sketches, also
+    through others, have one root.  All rows of a bucket are compared, and each
+    adds at most one link per place."""
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tail: pa.Table | None = None
-        for batch in batches:
-            table = pa.Table.from_batches([batch]) if tail is None else pa.concat_tables([tail, pa.Table.from_batches([batch])]).combine_chunks()
+        for table in whole_places(batches):
             sketch = np.column_stack([table["high"].to_numpy(), table["low"].to_numpy()])
-            a, b = close_pairs(table["node"].to_numpy(), sketch, threshold - 0.25, table["group"].to_numpy() if again else None)
-            new = b >= table.num_rows - batch.num_rows
+            first = joined(table.num_rows, *close_pairs(table["place"].to_numpy(), sketch, most_apart(threshold)))
+            row = np.flatnonzero(first != np.arange(len(first)))
             keys = table["key"].combine_chunks()
-            yield pa.RecordBatch.from_arrays([keys.take(pa.array(a[new])), keys.take(pa.array(b[new]))], names=["a", "b"])
-            tail = table.slice(max(0, table.num_rows - COMPARED))
+            yield pa.RecordBatch.from_arrays([pa.array(keys.take(pa.array(x)).to_pylist(), pa.binary()) for x in (first[row], row)], names=["a", "b"])
 
-    pairs = dealt.mapInArrow(compared, "a binary, b binary")
-    return pairs.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).where("a != b").distinct()
+    links = _dealt(in_blocks(places, "node")).mapInArrow(compared, "a binary, b binary")
+    return components(links.where("a != b").distinct())
 
 
-def similar_pairs(texts: DataFrame, candidates: DataFrame, threshold: float) -> DataFrame:
-    """``a, b`` of the candidate pairs whose exact similarity reaches the threshold."""
-    pairs = written(candidates, "candidate-pairs")
-    if pairs.isEmpty():
-        return pairs
-    paired = pairs.select(F.explode(F.array("a", "b")).alias("key")).select(F.xxhash64("key").alias("hash"))
-    needed = texts.sparkSession.sparkContext.broadcast(bit_filter(paired, "hash"))
+def similar_texts(texts: DataFrame, groups: DataFrame, threshold: float) -> DataFrame:
+    """``key, into, n``: how many texts of its group are similar to a text, and
+    one that they join it to.  A text has a row for each place with similar ones;
+    every two texts of a group are compared exactly, once."""
+    groups = written(groups.withColumnRenamed("node", "key"), "candidate-groups")
+    needed = texts.sparkSession.sparkContext.broadcast(bit_filter(groups.select(F.xxhash64("key").alias("hash")), "hash"))
 
     def picked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.select(["key", "text"]).filter(pa.array(holds(needed.value, batch["hash"].to_numpy().view(np.uint64))))
 
     some = texts.withColumn("hash", F.xxhash64("key")).mapInArrow(picked, "key binary, text string")
-    left = some.select(F.col("key").alias("a"), F.col("text").alias("text_a"))
-    right = some.select(F.col("key").alias("b"), F.col("text").alias("text_b"))
-    both = pairs.join(left, "a").join(right, "b").select("a", "b", "text_a", "text_b")
 
     def verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for lo, hi in runs(batch.column(2)):
-                part = batch.slice(lo, hi - lo)
-                (x, _, at), (y, _, to) = token_sets(part.column(2)), token_sets(part.column(3))
-                same = [len(np.intersect1d(x[at[i] : at[i + 1]], y[to[i] : to[i + 1]], assume_unique=True)) for i in range(hi - lo)]
-                total = np.diff(at) + np.diff(to) - same
-                yield part.select(["a", "b"]).filter(pa.array(np.array(same) >= threshold * total - 1e-9))
-
-    return both.mapInArrow(verified, "a binary, b binary")
+        for table in whole_places(batches):
+            column = table["text"].combine_chunks()
+            column = column.chunk(0) if isinstance(column, pa.ChunkedArray) else column
+            sets = []
+            for lo, hi in runs(column):
+                tokens, _, at = token_sets(column.slice(lo, hi - lo))
+                sets += np.split(tokens, at[1:-1])
+            size = np.array([len(x) for x in sets])
+            cross, second = (table[c].to_numpy() for c in ("cross", "second"))
+            n, into = np.zeros(len(sets), dtype=np.int64), np.arange(len(sets))
+            edges = np.flatnonzero(np.diff(table["place"].to_numpy(), prepend=0, append=0))
+            edges = np.unique([0, *edges, len(sets)])
+            for lo, hi in zip(edges[:-1], edges[1:]):
+                rows = np.arange(hi - lo)
+                left, right = (rows[~second[lo:hi]], rows[second[lo:hi]]) if cross[lo] else (rows, rows)
+                if hi - lo < 2 or not len(left) or not len(right):
+                    continue
+                same = overlaps(np.concatenate(sets[lo:hi]), np.repeat(rows, size[lo:hi]), left, right)
+                total = size[lo + left][:, None] + size[lo + right] - same
+                alike = same >= threshold * total - 1e-9
+                if not cross[lo]:
+                    np.fill_diagonal(alike, False)
+                else:
+                    n[lo + right] += alike.sum(axis=0)
+                n[lo + left] += alike.sum(axis=1)
+                x, y = np.nonzero(alike)
+                into[lo:hi] = lo + joined(hi - lo, left[x], right[y])
+            row = np.flatnonzero(n)
+            keys = table["key"].to_pylist()
+            yield pa.RecordBatch.from_arrays([pa.array([keys[i] for i in row], pa.binary()), pa.array([keys[i] for i in into[row]], pa.binary()), pa.array(n[row])], names=["key", "into", "n"])
+
+    met = in_blocks(groups, "root").join(some, "key")
+    return _dealt(met).mapInArrow(verified, "key binary, into binary, n long")
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
@@ -228,8 +300,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
 
     Copies and near duplicates, also through others, have one ``class_id``: the
     smallest ``key`` among them.  ``n_links`` is the number of other texts that
-    the join linked to this one: all similar ones in small groups, a few in
-    large ones.  ``text_key`` identifies the text.  Null counts as the empty text;
+    are similar to this one.  ``text_key`` identifies the text.  Null counts as the empty text;
     texts without words resemble only their copies.  A class whose keys are all
     null has a null id.  Repeated rows get equal results.
     """
@@ -238,13 +309,9 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     firsts = ids.groupBy("key").agg(F.min("_id").alias("_first"))
     distinct = written(keyed.select("key", "text").dropDuplicates(["key"]), "distinct-texts")
     places = bucket_places(distinct, threshold, recall)
-    links = written(similar_pairs(distinct, candidate_pairs(places, threshold), threshold), "similar-pairs")
-    roots = components(links)
-    more = written(similar_pairs(distinct, candidate_pairs(places, threshold, roots), threshold), "further-pairs")
-    if not more.isEmpty():
-        links = links.union(more)
-        roots = components(links)
-    degrees = links.select(F.col("a").alias("key")).union(links.select("b")).groupBy("key").agg(F.count(F.lit(1)).alias("n_links"))
+    similar = written(similar_texts(distinct, candidate_groups(places, threshold), threshold), "similar-texts")
+    roots = components(similar.select(F.col("key").alias("a"), F.col("into").alias("b")).where("a != b"))
+    degrees = similar.groupBy("key").agg(F.sum("n").alias("n_links"))
     texts = firsts.join(roots.withColumnRenamed("node", "key"), "key", "left").join(degrees, "key", "left").withColumn("root", F.coalesce("root", "key"))
     classes = texts.groupBy("root").agg(F.min("_first").alias("class_id"))
     named = texts.join(classes, "root").select("key", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))

@@ -10,7 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from revlens.llm import queries, warc
+from revlens.llm import chosen_path, queries, warc
 from revlens.llm.chosen_path import near_duplicates
 from revlens.llm.components import components
 from revlens.llm.line_frequency import judge_quality
@@ -83,6 +83,21 @@ def test_near_duplicates_against_brute_force(spark, prose):
     assert [found[i] for i in range(len(texts))] == group
 
 
+def test_every_pair_of_a_large_family_is_compared(spark, prose, monkeypatch):
+    # 300 texts share a template at a similarity of about 0.7; each has one near copy.
+    monkeypatch.setattr(chosen_path, "BLOCK", 100)
+    template = prose(1, 120).split()
+    texts = []
+    for i in range(300):
+        own = template[:100] + prose(1000 + i, 20).split()
+        texts += [" ".join(own), " ".join([*own[:-1], "edit"])]
+    large = prose(2, 200)
+    texts += [f"{large} end{i}" for i in range(250)]
+    found = {r.doc_id: r for r in near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert all((found[i].class_id, found[i].n_links) == (i - i % 2, 1) for i in range(600))
+    assert all((found[i].class_id, found[i].n_links) == (600, 249) for i in range(600, 850))
+
+
 def test_pieces_hold_every_token_once(spark, odd_documents):
     path = queries.tokenizer_file()
     tokenizer = Tokenizer.from_file(path)
