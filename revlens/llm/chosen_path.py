@@ -20,7 +20,7 @@ left out and no row is written per pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, e, log
+from math import ceil, comb, e, log
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,7 @@ SPLITS = 2
 BLOCK = 1024  # rows of a bucket or group that are compared in one place
 COLUMNS = 4096  # tokens that are compared at a time
 SKETCH = 128
+ORDERS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 _DOC_BITS = 20
 
 
@@ -81,30 +82,29 @@ def split_buckets(text: np.ndarray, node: np.ndarray, tokens: np.ndarray, offset
 
 
 def sketches(tokens: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
-    """128 bits per text, as two columns: one bit of the smallest hash in each of
-    128 bins.  An empty bin borrows from the next one that is not."""
-    hashed = mix(tokens + np.uint64(77))
-    keys = np.sort((owner.astype(np.uint64) << np.uint64(44)) | ((hashed & np.uint64(SKETCH - 1)) << np.uint64(37)) | (hashed >> np.uint64(27)))
-    cell = (keys >> np.uint64(37)).astype(np.int64)
-    first = np.flatnonzero(np.diff(cell, prepend=-1))
-    least = np.zeros(n * SKETCH, dtype=np.uint64)
-    full = np.zeros(n * SKETCH, dtype=bool)
-    least[cell[first]], full[cell[first]] = keys[first] & np.uint64((1 << 37) - 1), True
-    twice = np.tile(full.reshape(n, SKETCH), 2)
-    at = np.where(twice, np.arange(2 * SKETCH), 2 * SKETCH)
-    source = np.minimum.accumulate(at[:, ::-1], axis=1)[:, ::-1][:, :SKETCH]
-    steps = (source - np.arange(SKETCH)).astype(np.uint64)
-    value = np.take_along_axis(least.reshape(n, SKETCH), source % SKETCH, axis=1)
-    bits = (mix(value * np.uint64(2 * SKETCH + 1) + steps) & np.uint64(1)).astype(np.uint8)
-    return np.packbits(bits, axis=1).view(np.int64)
-
-
-def most_apart(threshold: float) -> float:
-    """In how many bits the sketches of two similar texts may differ."""
-    return SKETCH * (1.25 - threshold) / 2
-
-
-def close_pairs(place: np.ndarray, sketch: np.ndarray, most: float) -> tuple[np.ndarray, np.ndarray]:
+    """128 bits per text, as two columns: one bit of the smallest token in each of
+    128 orders.  The orders are independent for sets of any size, so the bits of
+    two texts differ with half the odds that their smallest tokens do.  Every
+    text has tokens, in order of the text."""
+    if not n:
+        return np.zeros((0, 2), dtype=np.int64)
+    hashed, first = mix(tokens + np.uint64(77)), np.searchsorted(owner, np.arange(n))
+    bits = [(mix(np.minimum.reduceat(hashed * order, first)) & np.uint64(1)).astype(np.uint8) for order in ORDERS]
+    return np.packbits(np.stack(bits, axis=1), axis=1).view(np.int64)
+
+
+def most_apart(threshold: float, missed: float) -> int:
+    """In how many bits two sketches may differ, so that of the pairs at the
+    threshold no more than the share ``missed`` differ in more."""
+    odds, tail = (1 - threshold) / 2, 0.0
+    for bits in range(SKETCH, 0, -1):
+        tail += comb(SKETCH, bits) * odds**bits * (1 - odds) ** (SKETCH - bits)
+        if tail > missed:
+            return bits
+    return 0
+
+
+def close_pairs(place: np.ndarray, sketch: np.ndarray, most: int) -> tuple[np.ndarray, np.ndarray]:
     """All pairs of rows in one part of the sorted ``place`` whose sketches differ in at most ``most`` bits."""
     found = [np.zeros((2, 0), dtype=np.int32)]
     row = np.arange(len(place), dtype=np.int32)
@@ -229,15 +229,16 @@ def _dealt(rows: DataFrame) -> DataFrame:
     return rows.repartition("place").sortWithinPartitions("place")
 
 
-def candidate_groups(places: DataFrame, threshold: float) -> DataFrame:
+def candidate_groups(places: DataFrame, threshold: float, recall: float) -> DataFrame:
     """``node, root``: texts that share a bucket and have close sketches, also
     through others, have one root.  All rows of a bucket are compared, and each
     adds at most one link per place."""
+    most = most_apart(threshold, (1 - recall) / 10)
 
     def compared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for table in whole_places(batches):
             sketch = np.column_stack([table["high"].to_numpy(), table["low"].to_numpy()])
-            first = joined(table.num_rows, *close_pairs(table["place"].to_numpy(), sketch, most_apart(threshold)))
+            first = joined(table.num_rows, *close_pairs(table["place"].to_numpy(), sketch, most))
             row = np.flatnonzero(first != np.arange(len(first)))
             keys = table["key"].combine_chunks()
             yield pa.RecordBatch.from_arrays([pa.array(keys.take(pa.array(x)).to_pylist(), pa.binary()) for x in (first[row], row)], names=["a", "b"])
@@ -309,7 +310,7 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     firsts = ids.groupBy("key").agg(F.min("_id").alias("_first"))
     distinct = written(keyed.select("key", "text").dropDuplicates(["key"]), "distinct-texts")
     places = bucket_places(distinct, threshold, recall)
-    similar = written(similar_texts(distinct, candidate_groups(places, threshold), threshold), "similar-texts")
+    similar = written(similar_texts(distinct, candidate_groups(places, threshold, recall), threshold), "similar-texts")
     roots = components(similar.select(F.col("key").alias("a"), F.col("into").alias("b")).where("a != b"))
     degrees = similar.groupBy("key").agg(F.sum("n").alias("n_links"))
     texts = firsts.join(roots.withColumnRenamed("node", "key"), "key", "left").join(degrees, "key", "left").withColumn("root", F.coalesce("root", "key"))

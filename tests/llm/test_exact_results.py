@@ -98,6 +98,16 @@ def test_every_pair_of_a_large_family_is_compared(spark, prose, monkeypatch):
     assert all((found[i].class_id, found[i].n_links) == (600, 249) for i in range(600, 850))
 
 
+def test_short_near_duplicates_are_found(spark, prose):
+    # Pairs at a similarity of exactly 0.8: 4 of 5, 8 of 10 and 16 of 20 word runs in common.
+    texts = []
+    for i in range(1200):
+        words = prose(i, (9, 13, 22)[i % 3]).split()
+        texts += [" ".join(words), " ".join((words[:-1], [*words[:-1], "edit"], [*words[:-2], "two", "edits"])[i % 3])]
+    found = {r.doc_id: r.class_id for r in near_duplicates(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")).collect()}
+    assert [i for i in found if found[i] != i - i % 2] == []
+
+
 def test_pieces_hold_every_token_once(spark, odd_documents):
     path = queries.tokenizer_file()
     tokenizer = Tokenizer.from_file(path)
