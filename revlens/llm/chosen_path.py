@@ -5,10 +5,11 @@ five-word runs reaches the threshold.  In every run of the join each text is
 sent to the buckets of a few of its word runs, sampled by a hash that all texts
 share, with odds such that a pair at the threshold meets in one bucket on
 average.  Buckets that only one text reaches are dropped.  Crowded ones, such as
-those of a common phrase, are split again by further sampled word runs, which
-keeps similar texts together and drives others apart.  Small buckets are compared
-by brute force.  Independent runs repeat until the chance to miss a pair is below
-what the target recall allows.
+those of a common phrase, are split by further sampled word runs, which keeps
+similar texts together and drives others apart, until they are small or hardly
+shrink.  What is left of them is compared by brute force.  Independent runs repeat
+until the chance to miss a pair over all these levels is below what the target
+recall allows.
 
 Within a bucket, one-bit sketches rule out dissimilar pairs.  Texts that are left
 together, also through others, form a group, and all sets of a group are compared
@@ -20,7 +21,7 @@ left out and no row is written per pair.
 from __future__ import annotations
 
 from collections.abc import Iterator
-from math import ceil, comb, e, log
+from math import ceil, comb, exp, log
 
 import numpy as np
 import pyarrow as pa
@@ -34,7 +35,7 @@ from revlens.llm.texts import mix, runs, words
 
 RUN_WORDS = 5
 CROWDED = 256  # larger buckets are split
-SPLITS = 2
+USUAL_DEPTH = 4  # levels of buckets that the number of runs allows for at first
 BLOCK = 1024  # rows of a bucket or group that are compared in one place
 COLUMNS = 4096  # tokens that are compared at a time
 SKETCH = 128
@@ -64,6 +65,17 @@ def _chosen(tokens: np.ndarray, node: np.ndarray | np.uint64, odds: np.ndarray)
     return at, mix(draw[at] + np.uint64(1))
 
 
+def runs_needed(depth: int, missed: float) -> int:
+    """How many runs miss no more than the share ``missed`` of the pairs at the
+    threshold.  Such a pair shares one bucket on average at each of ``depth``
+    levels, so it survives a level with odds of at least ``1 - exp(-x)``, where
+    ``x`` are the odds to survive all deeper ones."""
+    odds = 1.0
+    for _ in range(depth):
+        odds = 1 - exp(-odds)
+    return ceil(log(missed) / log(1 - odds))
+
+
 def first_buckets(tokens: np.ndarray, owner: np.ndarray, size: np.ndarray, threshold: float, n_runs: int) -> tuple[np.ndarray, np.ndarray]:
     """Text and bucket of every sampled token, over all runs."""
     odds = (1 / (threshold * size))[owner]
@@ -72,13 +84,13 @@ def first_buckets(tokens: np.ndarray, owner: np.ndarray, size: np.ndarray, thres
     return np.concatenate([owner[at] for at, _ in found]), np.concatenate([node for _, node in found])
 
 
-def split_buckets(text: np.ndarray, node: np.ndarray, tokens: np.ndarray, offsets: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray]:
-    """The buckets inside ``node`` that each ``text`` goes to."""
+def split_buckets(text: np.ndarray, node: np.ndarray, tokens: np.ndarray, offsets: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The buckets inside ``node`` that each ``text`` goes to: text, bucket and the bucket around it."""
     size = np.diff(offsets)[text]
     group = np.repeat(np.arange(len(text)), size)
     inside = np.repeat(offsets[text] - (np.cumsum(size) - size), size) + np.arange(len(group))
     at, deeper = _chosen(tokens[inside], node[group], (1 / (threshold * size))[group])
-    return text[group[at]], deeper
+    return text[group[at]], deeper, node[group[at]]
 
 
 def sketches(tokens: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:
@@ -152,7 +164,6 @@ def overlaps(tokens: np.ndarray, owner: np.ndarray, left: np.ndarray, right: np.
 
 def bucket_places(texts: DataFrame, threshold: float, recall: float) -> DataFrame:
     """``node, key, high, low``: the buckets of every text that shares one, with its sketch."""
-    n_runs = ceil(log(1 - recall) / log(1 / e))  # a pair at the threshold is missed by one run with odds 1 / e
     spark = texts.sparkSession
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:
@@ -160,25 +171,50 @@ def bucket_places(texts: DataFrame, threshold: float, recall: float) -> DataFram
             for lo, hi in runs(batch.column(1)):
                 tokens, owner, offsets = token_sets(batch.column(1).slice(lo, hi - lo))
                 if len(tokens):
-                    yield batch.column(0).slice(lo, hi - lo), tokens, owner, offsets, first_buckets(tokens, owner, np.maximum(np.diff(offsets), 1), threshold, n_runs)
-
-    def reached(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for *_, (_, node) in sets(batches):
-            yield pa.RecordBatch.from_arrays([pa.array(node.view(np.int64))], names=["node"])
-
-    counts = written(texts.mapInArrow(reached, "node long").groupBy("node").count().where("count > 1"), "bucket-sizes")
-    shared = spark.sparkContext.broadcast(bit_filter(counts, "node"))
-    crowded = spark.sparkContext.broadcast(bit_filter(counts.where(F.col("count") > CROWDED), "node"))
+                    yield batch.column(0).slice(lo, hi - lo), tokens, owner, offsets
 
-    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for keys, tokens, owner, offsets, (text, node) in sets(batches):
+    def descended(tokens: np.ndarray, owner: np.ndarray, offsets: np.ndarray, n_runs: int, levels: list[tuple]) -> tuple[list, tuple]:
+        """Text and bucket where the path ends at each level, and those below the last with the bucket around."""
+        text, node = first_buckets(tokens, owner, np.maximum(np.diff(offsets), 1), threshold, n_runs)
+        ended, around = [], np.zeros_like(node)
+        for shared, crowded in levels:
             kept = holds(shared.value, node)
             text, node = text[kept], node[kept]
             full = holds(crowded.value, node)
-            deep_text, deep_node = text[full], node[full]
-            for _ in range(SPLITS):
-                deep_text, deep_node = split_buckets(deep_text, deep_node, tokens, offsets, threshold)
-            text, node = np.concatenate([text[~full], deep_text]), np.concatenate([node[~full], deep_node])
+            ended.append((text[~full], node[~full]))
+            text, node, around = split_buckets(text[full], node[full], tokens, offsets, threshold)
+        return ended, (node, around)
+
+    def split_levels(n_runs: int) -> list[tuple]:
+        """Filters of the shared and the crowded buckets of every level.  A bucket
+        is split until it is small or holds most of the bucket around it."""
+        levels: list[tuple] = []
+        above = None
+        while above is None or not above.isEmpty():
+
+            def reached(batches: Iterator[pa.RecordBatch], levels: tuple = tuple(levels)) -> Iterator[pa.RecordBatch]:
+                for _, *found in sets(batches):
+                    yield pa.RecordBatch.from_arrays([pa.array(x.view(np.int64)) for x in descended(*found, n_runs, levels)[1]], names=["node", "around"])
+
+            sizes = texts.mapInArrow(reached, "node long, around long").groupBy("node").agg(F.count(F.lit(1)).alias("size"), F.min("around").alias("around"))
+            sizes = written(sizes.where("size > 1"), "bucket-sizes")
+            crowded = sizes.where(F.col("size") > CROWDED)
+            if above is not None:
+                crowded = crowded.join(above.select(F.col("node").alias("around"), F.col("size").alias("before")), "around").where("2 * size <= before")
+            above = written(crowded.select("node", "size"), "crowded-buckets")
+            levels.append(tuple(spark.sparkContext.broadcast(bit_filter(x, "node")) for x in (sizes, above)))
+        return levels
+
+    depth, levels = 0, [None] * USUAL_DEPTH
+    while len(levels) > depth:
+        depth = len(levels)
+        n_runs = runs_needed(depth, 0.9 * (1 - recall))
+        levels = split_levels(n_runs)
+
+    def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for keys, tokens, owner, offsets in sets(batches):
+            ended, _ = descended(tokens, owner, offsets, n_runs, levels)
+            text, node = (np.concatenate(x) for x in zip(*ended))
             some = np.zeros(len(keys), dtype=bool)
             some[text] = True
             own, slot = some[owner], np.cumsum(some) - 1

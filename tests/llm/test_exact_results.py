@@ -108,6 +108,18 @@ def test_short_near_duplicates_are_found(spark, prose):
     assert [i for i in found if found[i] != i - i % 2] == []
 
 
+def test_pairs_survive_the_splits_of_crowded_buckets(spark, prose, monkeypatch):
+    # Every shared bucket counts as crowded.  The first text of a pair is 0.8 of the second.
+    monkeypatch.setattr(chosen_path, "CROWDED", 1)
+    texts = [(b"%d %d" % (i, part), " ".join(prose(i, 124).split()[: 100 + 24 * part])) for i in range(1500) for part in range(2)]
+    places = chosen_path.bucket_places(spark.createDataFrame(texts, "key binary, text string"), 0.8, 0.9999).collect()
+    reached = {}
+    for r in places:
+        reached.setdefault(r.node, set()).add(bytes(r.key))
+    met = {key.split()[0] for keys in reached.values() if len(keys) == 2 for key in keys}
+    assert len(met) == 1500
+
+
 def test_pieces_hold_every_token_once(spark, odd_documents):
     path = queries.tokenizer_file()
     tokenizer = Tokenizer.from_file(path)
