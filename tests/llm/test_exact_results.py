@@ -41,6 +41,16 @@ def test_boilerplate_empties_documents_but_copies_do_not(spark, prose):
     assert not any(kept[i] for i in range(40)) and all(kept[i] for i in kept if i >= 40)
 
 
+def test_short_pages_under_one_footer_count_each(spark, prose):
+    footer = "\n".join(prose(1000 + i, 12) for i in range(5))
+    rows = [(i, "short", prose(i, 8) + "\n" + footer) for i in range(40)]
+    # One page of a long line, published many times with one word changed.
+    page = prose(77, 60).split()
+    rows += [(100 + i, "edited", " ".join([*page[:30], f"edit{i}", *page[30:]]) + "\n" + prose(78, 60)) for i in range(60)]
+    kept = {r.doc_id: r.kept for r in judge_quality(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    assert not any(kept[i] for i in range(40)) and all(kept[i] for i in range(100, 160))
+
+
 def test_passages_against_brute_force(spark, odd_documents, prose):
     shared = prose(500, 55)
     extra = spark.createDataFrame([(30 + i, f"{prose(40 + i, 9)} {shared} {prose(60 + i, 9)}") for i in range(4)], "doc_id long, text string")
