@@ -30,11 +30,10 @@ def identify_languages(spark: SparkSession, documents: DataFrame, sf_dir: str) -
 
 def drop_near_duplicates(spark: SparkSession, documents: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each group of copies and near duplicates: that with
-    the smallest id.  If ids repeat, one text of the smallest id stays."""
+    the smallest id.  If a group has several texts of that id, one of them stays."""
     classes = near_duplicates(documents)
     order = F.struct(F.coalesce("doc_id", F.lit((1 << 63) - 1)), "text_key")
-    group = F.coalesce(F.col("class_id").cast("string"), F.hex("text_key"))
-    kept = written(classes.groupBy(group).agg(F.min_by(F.struct("doc_id", "text_key"), order).alias("kept")).select("kept.*"), "kept-documents")
+    kept = written(classes.groupBy("class_key").agg(F.min_by(F.struct("doc_id", "text_key"), order).alias("kept")).select("kept.*"), "kept-documents")
     keyed = documents.withColumn("_text", F.unhex(F.md5(F.coalesce("text", F.lit("")))))
     same = F.col("doc_id").eqNullSafe(F.col("_kept")) & (F.col("_text") == F.col("text_key"))
     return keyed.join(kept.withColumnRenamed("doc_id", "_kept"), same).dropDuplicates(["_text"]).select(*documents.columns)

@@ -333,13 +333,14 @@ def similar_texts(texts: DataFrame, groups: DataFrame, threshold: float) -> Data
 
 
 def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text", threshold: float = 0.8, recall: float = 0.9999) -> DataFrame:
-    """``key``, ``text_key``, ``class_id`` and ``n_links`` for every row of ``documents``.
+    """``key``, ``text_key``, ``class_key``, ``class_id`` and ``n_links`` for every row of ``documents``.
 
     Copies and near duplicates, also through others, have one ``class_id``: the
     smallest ``key`` among them.  ``n_links`` is the number of other texts that
     are similar to this one.  ``text_key`` identifies the text.  Null counts as the empty text;
     texts without words resemble only their copies.  A class whose keys are all
-    null has a null id.  Repeated rows get equal results.
+    null has a null id.  ``class_key`` is the ``text_key`` of one text of the class and
+    tells classes apart even if keys repeat or are null.  Repeated rows get equal results.
     """
     keyed = documents.select(F.col(key).alias("_id"), F.unhex(F.md5(F.coalesce(text, F.lit("")))).alias("key"), F.coalesce(text, F.lit("")).alias("text"))
     ids = keyed.select("_id", "key")
@@ -351,5 +352,5 @@ def near_duplicates(documents: DataFrame, key: str = "doc_id", text: str = "text
     degrees = similar.groupBy("key").agg(F.sum("n").alias("n_links"))
     texts = firsts.join(roots.withColumnRenamed("node", "key"), "key", "left").join(degrees, "key", "left").withColumn("root", F.coalesce("root", "key"))
     classes = texts.groupBy("root").agg(F.min("_first").alias("class_id"))
-    named = texts.join(classes, "root").select("key", "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
-    return ids.join(named, "key").select(F.col("_id").alias(key), F.col("key").alias("text_key"), "class_id", "n_links")
+    named = texts.join(classes, "root").select("key", F.col("root").alias("class_key"), "class_id", F.coalesce("n_links", F.lit(0)).alias("n_links"))
+    return ids.join(named, "key").select(F.col("_id").alias(key), F.col("key").alias("text_key"), "class_key", "class_id", "n_links")

@@ -88,7 +88,7 @@ def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
 
 def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The class of copies and near duplicates that every document belongs to."""
-    return near_duplicates(_table(spark, folder, "documents")).drop("text_key")
+    return near_duplicates(_table(spark, folder, "documents")).drop("text_key", "class_key")
 
 
 def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:

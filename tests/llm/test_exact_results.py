@@ -10,6 +10,7 @@ import numpy as np
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from revlens.llm import chosen_path, queries, warc
 from revlens.llm.chosen_path import near_duplicates
 from revlens.llm.components import components
@@ -130,6 +131,14 @@ def test_pairs_survive_the_splits_of_crowded_buckets(spark, prose, monkeypatch):
     assert len(met) == 1500
 
 
+def test_one_document_of_each_group_stays_whatever_the_ids(spark, prose):
+    near = lambda seed: [prose(seed, 100), prose(seed, 100) + " edit"]
+    rows = [*zip([1, 2], near(1)), *zip([1, 3], near(2)), *zip([None, None], near(3))]
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.createDataFrame(rows, "doc_id long, text string"), "").collect()
+    assert sorted(str(r.doc_id) for r in kept) == ["1", "1", "None"]
+    assert len({r.text.split()[0] for r in kept}) == 3
+
+
 def test_pieces_hold_every_token_once(spark, odd_documents):
     path = queries.tokenizer_file()
     tokenizer = Tokenizer.from_file(path)
