@@ -1,13 +1,10 @@
 """Removal of long passages that an earlier document already has.
 
-Documents are parsed against a reference made of all documents with smaller ids.
-The parse is greedy: a factor begins at the first window of ``size`` words that
-the reference contains, and grows word by word as long as it contains the next
-window too.  Where a factor ends, the following window is looked up afresh, so a
-passage goes on if another reference document continues it.  Every word inside a
-factor is a duplicate.
-
-The reference is an index from each window to the smallest id that has it.  Most
+Every window of ``size`` words is looked up among those of all documents with
+smaller ids.  Windows that are found and overlap or touch are merged, and every
+word inside is a duplicate, even if several earlier documents contribute.
+
+The index leads from each window to the smallest id that has it.  Most
 windows occur once and need no entry.  They are told apart by their anchor, the
 smallest hash of the eight-word runs inside the window: equal windows have equal
 anchors, neighbouring windows mostly share theirs, and so a twentieth of the
@@ -105,7 +102,7 @@ def repeated_windows(documents: DataFrame, key: str, text: str, size: int) -> Da
 
 
 def factors(found: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """First and end word of the factors that the sorted windows ``found`` make up."""
+    """First and end word of the passages that the sorted windows ``found`` make up."""
     if not len(found):
         return found, found
     begins = np.flatnonzero(np.diff(found, prepend=found[0] - size - 1) > size)
