@@ -1,7 +1,7 @@
-"""Corpus jobs over a folder of tables: ``documents``, ``labels`` and ``pages``.
+"""Corpus jobs over a folder of tables: ``documents``, ``labels``, ``pages`` and ``embeddings``.
 
-Each takes the session and the folder and returns one row per document, page or
-piece, with ids and figures instead of texts.
+Each takes the session and the folder and returns rows per document, page, piece
+or vector, with ids and figures instead of texts.
 """
 
 from __future__ import annotations
@@ -20,6 +20,7 @@ from revlens.llm.passages import remove_passages
 from revlens.llm.sampling import fold
 from revlens.llm.tokens import token_pieces
 from revlens.llm.toxicity import fit_toxicity, score_toxicity
+from revlens.llm.vector_search import top_products, whole_numbers
 from revlens.llm.warc import archive_folder, read_captures, write_archives, write_index
 
 TOKENIZER = "word_bpe_49k.json"
@@ -96,3 +97,10 @@ def deduplicated_passages(spark: SparkSession, folder: str) -> DataFrame:
     cleaned = remove_passages(_table(spark, folder, "documents").select("doc_id", "text"))
     words = F.trim(F.regexp_replace(F.coalesce("kept_text", F.lit("")), r"[\x20\x09-\x0D]+", " "))
     return cleaned.select("doc_id", "n_words", "n_removed", F.sha2(words, 256).alias("kept_sha256"))
+
+
+def similar_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten vectors most like each hundredth one, with components in steps of 1/1024."""
+    vectors = _table(spark, folder, "embeddings").select(F.col("vec_id").alias("id"), whole_numbers(F.col("embedding"), 1024).alias("vector"))
+    found = top_products(vectors, vectors.where("id % 100 = 0"))
+    return found.withColumnRenamed("id", "vec_id")
