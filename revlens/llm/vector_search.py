@@ -175,11 +175,13 @@ def _searched(space: Space, k: int):
             squares = (best.vectors.astype(np.float64) ** 2).sum(axis=1)
             far = space.pivot_distances(best.vectors, False)
             pivot, inner, outer = (annuli[c].to_numpy() for c in ("pivot", "inner", "outer"))
-            # How far each query is from each annulus at least.
-            gap = lambda i: np.maximum(np.maximum(far[:, pivot[i]] - outer[i], inner[i] - far[:, pivot[i]]), 0)
+            # How far each query is from each annulus at least.  Distances are roots of
+            # differences, so half of their digits can be lost to rounding.
+            unsure = 1e-7 * np.sqrt(squares + space.longest)
+            gap = lambda i: np.maximum(np.maximum(far[:, pivot[i]] - outer[i], inner[i] - far[:, pivot[i]]) - unsure, 0)
             for i in sorted(range(len(annuli)), key=lambda i: gap(i).mean()):
                 highest = (squares + space.longest - gap(i) ** 2) / 2
-                slack = 1 + 1e-9 * (squares + space.longest)
+                slack = 1 + 1e-12 * (squares + space.longest)
                 ids = np.frombuffer(annuli["ids"][i].as_py(), np.int64)
                 best.meet(np.flatnonzero(highest + slack >= best.score), ids, space.unpack(annuli["vectors"][i].as_py()))
         query, score, ids = best.found
