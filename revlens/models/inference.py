@@ -8,13 +8,10 @@ are selected before the Python boundary.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from revlens.functions.labels import with_top_label
 from revlens.functions.text import clean_summary, parse_list, strip
@@ -24,12 +21,11 @@ from revlens.models.backends import (
     KeywordTopics,
     LexiconSentiment,
     TopicVotes,
-    backend_from,
-    chunks,
 )
-from revlens.operators.numbering import dense_positions
+from revlens.models.calls import ask_once
+from revlens.models.services import answers, answers_or_fail, chat_service, embedding_service, sentiment_service, summary_service
+from revlens.operators.numbering import dense_positions, number_in_order
 from revlens.operators.usage import CHAT_PRICE_PER_MILLION
-from revlens.tables import SCORE_ENTRY
 
 TOPICS_SYSTEM_PROMPT = (
     "You read customer reviews of electronics. Name six product topics of one or two words "
@@ -41,15 +37,6 @@ CONSOLIDATE_SYSTEM_PROMPT = (
 )
 
 
-def _inputs(keys: list[str], text_col: str) -> list[str]:
-    return keys + ([text_col] if text_col not in keys else [])
-
-
-def _schema_of(df: DataFrame, cols: list[str], extra: list[T.StructField]) -> T.StructType:
-    fields = [df.schema[c] for c in cols]
-    return T.StructType([T.StructField(f.name, f.dataType, True) for f in fields] + extra)
-
-
 def class_scores(
     df: DataFrame,
     text_col: str,
@@ -58,22 +45,7 @@ def class_scores(
     batch_size: int = 16,
 ) -> DataFrame:
     """``keys`` plus ``scores``: the classifier's per-class probabilities."""
-    schema = _schema_of(df, keys, [T.StructField("scores", T.ArrayType(SCORE_ENTRY))])
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = backend_from(factory)
-        for pdf in batches:
-            texts = pdf[text_col].fillna("").tolist()
-            scores: list = []
-            for a, b in chunks(len(texts), batch_size):
-                scores.extend(model.score(texts[a:b]))
-            if len(scores) != len(texts):
-                raise RuntimeError("classifier returned a different number of results than texts")
-            out = pdf[keys].copy()
-            out["scores"] = [[{"label": lab, "score": float(s)} for lab, s in row] for row in scores]
-            yield out
-
-    return df.select(*_inputs(keys, text_col)).mapInPandas(run, schema)
+    return answers_or_fail(df, keys, text_col, sentiment_service(factory, batch_size))
 
 
 def classify_sentiment(
@@ -85,11 +57,16 @@ def classify_sentiment(
 ) -> DataFrame:
     """``keys`` plus ``sentiment`` and ``confidence``; a blank text is neutral
     without a model call."""
+    return labelled(df, text_col, keys, lambda rows: class_scores(rows, text_col, keys, factory, batch_size))
+
+
+def labelled(df: DataFrame, text_col: str, keys: list[str], scored: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``keys`` plus ``sentiment`` and ``confidence`` from the ``scores`` that ``scored``
+    adds; a blank text is neutral and not scored."""
     blank = F.char_length(strip(F.coalesce(F.col(text_col), F.lit("")))) == 0
-    to_score = df.filter(~blank)
-    scored = with_top_label(class_scores(to_score, text_col, keys, factory, batch_size), "scores", keys)
+    labels = with_top_label(scored(df.filter(~blank)), "scores", keys)
     blanks = df.filter(blank).select(*keys, F.lit("neutral").alias("sentiment"), F.lit(1.0).alias("confidence"))
-    return scored.unionByName(blanks)
+    return labels.unionByName(blanks)
 
 
 def embed_text(
@@ -100,36 +77,17 @@ def embed_text(
     batch_size: int = 100,
 ) -> DataFrame:
     """``keys`` plus ``vector`` (array<float>) and ``tokens`` per row."""
-    schema = _schema_of(
-        df, keys, [T.StructField("vector", T.ArrayType(T.FloatType())), T.StructField("tokens", T.LongType())]
-    )
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = backend_from(factory)
-        for pdf in batches:
-            texts = pdf[text_col].fillna("").tolist()
-            vecs, toks = [], []
-            for a, b in chunks(len(texts), batch_size):
-                m, t = model.embed(texts[a:b])
-                if len(m) != b - a:
-                    raise RuntimeError("embedder returned a different number of vectors than texts")
-                vecs.extend(np.asarray(m, dtype=np.float32))
-                toks.extend(int(x) for x in t)
-            out = pdf[keys].copy()
-            out["vector"] = [v.tolist() for v in vecs]
-            out["tokens"] = toks
-            yield out
-
-    return df.select(*_inputs(keys, text_col)).mapInPandas(run, schema)
+    return answers_or_fail(df, keys, text_col, embedding_service(factory, batch_size))
 
 
 def review_batches(reviews: DataFrame, batch_size: int = 1000, order_col: str = "new_id",
                    text_col: str = "name_title_text") -> DataFrame:
     """Consecutive batches of ``batch_size`` reviews in ``order_col`` order:
     ``batch_no, reviews, text`` with the texts joined by line breaks.  Each
-    group holds at most ``batch_size`` texts."""
-    positioned = dense_positions(reviews.select(order_col, text_col), order_col, "__pos")
-    batched = positioned.withColumn("batch_no", F.floor((F.col("__pos") - 1) / F.lit(batch_size)).cast("bigint") + 1)
+    group holds at most ``batch_size`` texts.  Positions are found from the order
+    column alone; ``order_col`` must be unique, so that texts find theirs."""
+    positions = dense_positions(reviews.select(order_col), order_col, "__pos")
+    batched = reviews.select(order_col, text_col).join(positions, order_col).withColumn("batch_no", F.floor((F.col("__pos") - 1) / F.lit(batch_size)).cast("bigint") + 1)
     return batched.groupBy("batch_no").agg(
         F.count(F.lit(1)).cast("int").alias("reviews"),
         F.array_join(
@@ -138,38 +96,12 @@ def review_batches(reviews: DataFrame, batch_size: int = 1000, order_col: str =
     )
 
 
-COMPLETION_FIELDS = [
-    T.StructField("answer", T.StringType()),
-    T.StructField("input_tokens", T.LongType()),
-    T.StructField("output_tokens", T.LongType()),
-    T.StructField("total_tokens", T.LongType()),
-    T.StructField("error", T.StringType()),
-]
-
-
 def complete_rows(
     df: DataFrame, keys: list[str], text_col: str, system_prompt: str, factory: Callable[[], object]
 ) -> DataFrame:
     """One chat call per row; a failed call gives null answer and tokens and
     its error text, and does not stop the other rows."""
-    schema = _schema_of(df, keys, COMPLETION_FIELDS)
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = backend_from(factory)
-        for pdf in batches:
-            rows = []
-            for text in pdf[text_col].fillna("").tolist():
-                try:
-                    c = model.complete(system_prompt, text)
-                    rows.append((c.text, c.prompt_tokens, c.completion_tokens, c.total_tokens, None))
-                except Exception as exc:
-                    rows.append((None, None, None, None, f"{type(exc).__name__}: {exc}"))
-            out = pdf[keys].copy()
-            for i, name in enumerate(["answer", "input_tokens", "output_tokens", "total_tokens", "error"]):
-                out[name] = [r[i] for r in rows]
-            yield out
-
-    return df.select(*_inputs(keys, text_col)).mapInPandas(run, schema)
+    return answers(df, keys, text_col, chat_service(factory, system_prompt))
 
 
 def batch_topics(
@@ -177,7 +109,11 @@ def batch_topics(
 ) -> DataFrame:
     """Topics per batch of consecutive reviews, with token usage and cost."""
     batches = review_batches(reviews, batch_size)
-    answered = complete_rows(batches, ["batch_no", "reviews"], "text", TOPICS_SYSTEM_PROMPT, factory)
+    return topic_answers(complete_rows(batches, ["batch_no", "reviews"], "text", TOPICS_SYSTEM_PROMPT, factory))
+
+
+def topic_answers(answered: DataFrame) -> DataFrame:
+    """Batches with the answers to their topic questions, and what each cost."""
     cost = F.col("total_tokens").cast("double") / F.lit(1_000_000.0) * F.lit(CHAT_PRICE_PER_MILLION)
     return answered.select(
         "batch_no",
@@ -191,53 +127,39 @@ def batch_topics(
     )
 
 
-def merged_answers(requests: DataFrame, factory: Callable[[], object], attempts: int = 3) -> DataFrame:
-    """One merge call per row of ``g, text``; only failed calls are repeated.
-
-    Each attempt is saved in the checkpoint folder, so no successful call runs
-    twice.  A call that still fails raises an error: without its answer, the
-    topics of up to a whole group of batches would be missing from the list.
-    """
-    done, waiting = None, requests
-    for _ in range(attempts):
-        answered = complete_rows(waiting, ["g"], "text", CONSOLIDATE_SYSTEM_PROMPT, factory).checkpoint()
-        succeeded = answered.filter(F.col("answer").isNotNull())
-        done = succeeded if done is None else done.union(succeeded)
-        failed = answered.filter(F.col("answer").isNull())
-        first = failed.select("error").head()
-        if first is None:
-            return done
-        waiting = requests.join(failed.select("g"), "g", "left_semi")
-    raise RuntimeError(f"merging categories failed {attempts} times: {first.error}")
-
-
 def consolidate_categories(
     answers: DataFrame,
     factory: Callable[[], object] = TopicVotes,
     answers_per_call: int = 200,
     order_col: str = "batch_no",
     text_col: str = "topics",
+    tie_col: str | None = None,
 ) -> DataFrame:
-    """Merge topic answers (in ``order_col`` order) into one category list.
+    """Merge topic answers (by ``order_col``, then ``tie_col``) into one category list.
 
     Answers are merged ``answers_per_call`` at a time; the merged answers are
     merged again until one call holds them all, so no request outgrows its
     bound however many batches there are.  Returns ``ordinal, category``.
+
+    Finished calls are not repeated.  A call that keeps failing, or gives no answer,
+    raises an error: without it, the topics of a whole group of batches would be
+    missing from the list.
     """
+    service = chat_service(factory, CONSOLIDATE_SYSTEM_PROMPT, needs_answer=True)
+    tie = F.col(tie_col) if tie_col else F.lit(0)
     level = answers.filter(F.col(text_col).isNotNull()).select(
-        F.col(order_col).cast("bigint").alias("o"), F.col(text_col).alias("t")
+        F.col(order_col).cast("bigint").alias("o"), tie.cast("bigint").alias("tie"), F.col(text_col).alias("t")
     )
     remaining = level.count()
     while True:
-        positioned = dense_positions(level, "o", "__pos")
+        positioned = number_in_order(level, [F.col("o"), F.col("tie")], F.floor(F.col("o") / (1 << 20)), "__pos")
         grouped = positioned.withColumn("g", F.floor((F.col("__pos") - 1) / F.lit(answers_per_call)).cast("bigint"))
         joined = grouped.groupBy("g").agg(
             F.array_join(
                 F.transform(F.array_sort(F.collect_list(F.struct("__pos", "t"))), lambda x: x["t"]), "\n"
             ).alias("text"),
         )
-        answered = merged_answers(joined, factory)
-        merged = answered.select(F.col("g").alias("o"), F.col("answer").alias("t"))
+        merged = ask_once(joined, "text", service).select(F.col("g").alias("o"), F.lit(0).cast("bigint").alias("tie"), F.col("answer").alias("t"))
         if remaining <= answers_per_call:
             final = merged
             break
@@ -257,20 +179,8 @@ def summarize_products(
     batch_size: int = 8,
 ) -> DataFrame:
     """``keys`` plus ``llm_summary``: the generated continuation, cleaned."""
-    schema = _schema_of(prompts, keys, [T.StructField("raw_text", T.StringType())])
-
-    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        model = backend_from(factory)
-        for pdf in batches:
-            texts = pdf["prompt"].fillna("").tolist()
-            outs: list[str] = []
-            for a, b in chunks(len(texts), batch_size):
-                outs.extend(model.generate(texts[a:b], max_new_tokens, repetition_penalty, no_repeat_ngram_size))
-            out = pdf[keys].copy()
-            out["raw_text"] = outs
-            yield out
-
-    raw = prompts.select(*keys, "prompt").mapInPandas(run, schema)
+    service = summary_service(factory, max_new_tokens, repetition_penalty, no_repeat_ngram_size, batch_size)
+    raw = answers_or_fail(prompts, keys, "prompt", service)
     return raw.select(*keys, F.coalesce(clean_summary("raw_text"), F.lit("")).alias("llm_summary"))
 
 

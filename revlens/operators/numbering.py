@@ -81,8 +81,13 @@ def dense_positions(
     df: DataFrame,
     order_col: str,
     out_col: str = "position",
-    bucket_width: int = 1 << 20,
+    bucket_width: int | None = None,
 ) -> DataFrame:
-    """1..N in ascending ``order_col`` (a non-negative integer key with gaps)."""
+    """1..N in ascending ``order_col`` (a non-negative integer key with gaps).
+
+    By default the keys up to the greatest one are split evenly over the buckets."""
+    if bucket_width is None:
+        top = df.agg(F.max(order_col)).head()[0] or 0
+        bucket_width = -(-(top + 1) // default_buckets(df))
     bucket = F.floor(F.col(order_col) / F.lit(bucket_width))
     return number_in_order(df, [F.col(order_col)], bucket, out_col)

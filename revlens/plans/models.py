@@ -1,9 +1,8 @@
 """Model-backed jobs: sentiment, embeddings, topics, categories, summaries.
 
-Each takes backend factories with offline defaults.  Stages that call a model
-are written part by part (``run_in_parts``), so a rerun after a stop repeats
-no finished call, and later steps read the written results instead of
-calling the model again.
+Each takes backend factories with offline defaults.  Calls go through the call log
+(``ask_once``), so a rerun after a stop repeats no finished call, and every result
+is written once and read by later steps.
 """
 
 from __future__ import annotations
@@ -15,16 +14,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import storage
-from revlens.functions.text import clean_product_name, clean_product_text, merge_title_text, sentiment_input
+from revlens.functions.text import clean_product_name, clean_product_text, clean_summary, merge_title_text, sentiment_input
 from revlens.models.backends import ExtractiveSummarizer, HashingEmbedder, KeywordTopics, LexiconSentiment, TopicVotes
+from revlens.models.calls import ask_once
 from revlens.models.inference import (
-    batch_topics,
+    TOPICS_SYSTEM_PROMPT,
     classify_sentiment,
     consolidate_categories,
     embed_text,
-    summarize_products,
+    labelled,
+    review_batches,
+    topic_answers,
 )
-from revlens.models.stages import run_in_parts
+from revlens.models.services import chat_service, embedding_service, model_name, sentiment_service, summary_service
 from revlens.evaluation.kmeans import kmeans_clusters
 from revlens.operators.dedup import keep_first
 from revlens.operators.filters import drop_empty_text
@@ -32,7 +34,7 @@ from revlens.operators.groups import group_keywords
 from revlens.operators.similarity import nearest_category
 from revlens.operators.ranking import CAT
 from revlens.plans.prepare import clean_reviews
-from revlens.plans.ranking import digests, prompts
+from revlens.plans.ranking import Ranking, digests, prompts, saved_ranking
 from revlens.sources.json_io import export_json_array
 from revlens.tables import load_table, tables_fingerprint
 
@@ -43,61 +45,59 @@ def _fp(spark: SparkSession, data_dir: str, *params: object) -> str:
     return tables_fingerprint(spark, data_dir, ["raw_reviews"], *params)
 
 
-def _factory_name(factory: Callable) -> str:
-    return f"{getattr(factory, '__module__', '')}.{getattr(factory, '__qualname__', repr(factory))}"
-
-
 def sentiment_side_table(
-    spark: SparkSession, data_dir: str, factory: Callable = LexiconSentiment, batch_size: int = 16, parts: int = 4
+    spark: SparkSession, data_dir: str, factory: Callable = LexiconSentiment, batch_size: int = 16
 ) -> DataFrame:
-    """``new_id, src_pos, sentiment`` for every clean review, written part by part."""
-    clean = clean_reviews(spark, data_dir)
-    inputs = clean.select("new_id", "src_pos", sentiment_input("title", "text").alias("sentiment_input"))
-    path = storage.stage_path(spark, "sentiment_stage", _fp(spark, data_dir, _factory_name(factory)))
-    labelled = run_in_parts(
-        spark,
-        path,
-        inputs,
-        "src_pos",
-        lambda part: classify_sentiment(part, "sentiment_input", ["new_id", "src_pos"], factory, batch_size),
-        parts,
-    )
-    return labelled.select("new_id", "src_pos", "sentiment")
+    """``new_id, src_pos, sentiment`` for every clean review."""
+    service = sentiment_service(factory, batch_size)
+
+    def build() -> DataFrame:
+        inputs = clean_reviews(spark, data_dir).select("new_id", "src_pos", sentiment_input("title", "text").alias("sentiment_input"))
+        scored = labelled(inputs, "sentiment_input", ["new_id", "src_pos"], lambda rows: ask_once(rows, "sentiment_input", service))
+        return scored.select("new_id", "src_pos", "sentiment")
+
+    return storage.read_or_build(spark, storage.stage_path(spark, "sentiment_stage", _fp(spark, data_dir, service.name)), build)
 
 
 def topic_batches(
     spark: SparkSession, data_dir: str, factory: Callable = KeywordTopics, batch_size: int = 1000
 ) -> DataFrame:
-    """Batch topics with usage, written once (one call per batch)."""
-    clean = clean_reviews(spark, data_dir)
-    path = storage.stage_path(spark, "batch_topics", _fp(spark, data_dir, _factory_name(factory), batch_size))
-    return storage.read_or_build(spark, path, lambda: batch_topics(clean, factory, batch_size))
+    """Batch topics with usage and cost.  A batch whose call keeps failing has its
+    error instead; the table then counts as unfinished, and the next run asks again."""
+    service = chat_service(factory, TOPICS_SYSTEM_PROMPT)
+    path = storage.stage_path(spark, "batch_topics", _fp(spark, data_dir, service.name, batch_size))
+    if storage.finished_attempt(spark, path) is None:
+        batches = review_batches(clean_reviews(spark, data_dir), batch_size)
+        answered = storage.write_fresh(topic_answers(ask_once(batches, "text", service, skip_failed=True)), "batch_topics_tried")
+        if not answered.where(F.col("error").isNotNull()).isEmpty():
+            return answered
+        return storage.read_or_build(spark, path, lambda: answered)
+    return storage.read_or_build(spark, path, lambda: None)
 
 
 def category_list(
-    spark: SparkSession, data_dir: str, topics_factory: Callable = KeywordTopics,
-    merge_factory: Callable = TopicVotes,
-) -> DataFrame:
-    """``ordinal, category`` merged from the batch topics, written once."""
-    topics = topic_batches(spark, data_dir, topics_factory)
-    path = storage.stage_path(
-        spark, "categories", _fp(spark, data_dir, _factory_name(topics_factory), _factory_name(merge_factory))
-    )
-    return storage.read_or_build(
-        spark, path, lambda: consolidate_categories(topics.filter(F.col("error").isNull()), merge_factory)
-    )
+    spark: SparkSession, data_dir: str, topics_factory: Callable = KeywordTopics, merge_factory: Callable = TopicVotes
+) -> tuple[DataFrame, str]:
+    """``ordinal, category`` merged from the topic answers there are, and a key that
+    names these answers: a list made while some batches failed is not used later."""
+    topics = topic_batches(spark, data_dir, topics_factory).where(F.col("error").isNull())
+    known = topics.agg(F.count(F.lit(1)), F.bit_xor(F.xxhash64("batch_no", "topics"))).head()
+    key = storage.fingerprint(tuple(known), model_name(merge_factory))
+    path = storage.stage_path(spark, "categories", key)
+    return storage.read_or_build(spark, path, lambda: consolidate_categories(topics, merge_factory)), key
 
 
 def review_embeddings(
-    spark: SparkSession, data_dir: str, factory: Callable = HashingEmbedder, batch_size: int = 100, parts: int = 4
+    spark: SparkSession, data_dir: str, factory: Callable = HashingEmbedder, batch_size: int = 100
 ) -> DataFrame:
     """``new_id, src_pos, vector, tokens`` for every clean review."""
-    clean = clean_reviews(spark, data_dir).select("new_id", "src_pos", "name_title_text")
-    path = storage.stage_path(spark, "review_embeddings", _fp(spark, data_dir, _factory_name(factory)))
-    return run_in_parts(
-        spark, path, clean, "src_pos",
-        lambda part: embed_text(part, "name_title_text", ["new_id", "src_pos"], factory, batch_size), parts,
-    )
+    service = embedding_service(factory, batch_size)
+
+    def build() -> DataFrame:
+        texts = clean_reviews(spark, data_dir).select("new_id", "src_pos", "name_title_text")
+        return ask_once(texts, "name_title_text", service).drop("name_title_text")
+
+    return storage.read_or_build(spark, storage.stage_path(spark, "review_embeddings", _fp(spark, data_dir, service.name)), build)
 
 
 def categorized(
@@ -108,49 +108,51 @@ def categorized(
     embed_factory: Callable = HashingEmbedder,
 ) -> DataFrame:
     """``new_id, src_pos, predicted_product_category`` from discovered categories."""
-    cats = category_list(spark, data_dir, topics_factory, merge_factory)
-    key = _fp(spark, data_dir, _factory_name(topics_factory), _factory_name(merge_factory), _factory_name(embed_factory))
-    cat_vectors = storage.read_or_build(
-        spark,
-        storage.stage_path(spark, "category_embeddings", key),
-        lambda: embed_text(cats, "category", ["ordinal", "category"], embed_factory).select("ordinal", "category", "vector"),
-    )
-    vectors = review_embeddings(spark, data_dir, embed_factory)
-    side = nearest_category(vectors, cat_vectors, "vector", ["new_id", "src_pos"])
-    path = storage.stage_path(spark, "review_categories", key)
-    return storage.read_or_build(
-        spark, path, lambda: side.select("new_id", "src_pos", F.col("category").alias("predicted_product_category"))
-    )
+    categories, key = category_list(spark, data_dir, topics_factory, merge_factory)
+    if categories.isEmpty() and not clean_reviews(spark, data_dir).isEmpty():
+        raise RuntimeError("no batch of reviews has topics, so there are no categories")
+
+    def build() -> DataFrame:
+        named = ask_once(categories, "category", embedding_service(embed_factory)).select("ordinal", "category", "vector")
+        near = nearest_category(review_embeddings(spark, data_dir, embed_factory), named, "vector", ["new_id", "src_pos"])
+        return near.select("new_id", "src_pos", F.col("category").alias(CAT))
+
+    path = storage.stage_path(spark, "review_categories", _fp(spark, data_dir, key, model_name(embed_factory)))
+    return storage.read_or_build(spark, path, build)
+
+
+def summarized(digest_rows: DataFrame, factory: Callable = ExtractiveSummarizer) -> DataFrame:
+    """Digest rows with their ``prompt`` and ``llm_summary``.  A prompt that was answered
+    before, for whatever report, is not sent again."""
+    asked = ask_once(prompts(digest_rows).select("side", "category_id", "prompt"), "prompt", summary_service(factory))
+    summaries = asked.select("side", "category_id", "prompt", F.coalesce(clean_summary("raw_text"), F.lit("")).alias("llm_summary"))
+    return digest_rows.join(summaries, ["side", "category_id"])
+
+
+def publish(rows: DataFrame, folder: str) -> None:
+    """Write the best and the worst products as a JSON array each, once."""
+    spark = rows.sparkSession
+    for side in ("best", "worst"):
+        if storage.finished_attempt(spark, f"{folder}/{side}") is None:
+            records = rows.filter(F.col("side") == side).select(*REPORT_COLUMNS[1:])
+            export_json_array(records, f"{folder}/{side}/attempt-{uuid.uuid4().hex[:12]}", order=[CAT, "id"])
+
+
+def report_of(ranking: Ranking, factory: Callable = ExtractiveSummarizer, out_dir: str | None = None) -> DataFrame:
+    """The summarized digests of a ranking with their prompts, written once, and
+    published as JSON under ``out_dir``."""
+    spark = ranking.reviews.sparkSession
+    key = storage.fingerprint(ranking.key, summary_service(factory).name)
+    rows = storage.read_or_build(spark, storage.stage_path(spark, "summarized", key), lambda: summarized(ranking.digests(), factory))
+    publish(rows, out_dir or storage.stage_path(spark, "report", key))
+    return rows
 
 
 def report(
     spark: SparkSession, data_dir: str, factory: Callable = ExtractiveSummarizer, out_dir: str | None = None
 ) -> DataFrame:
-    """Best and worst products with digests and summaries; writes the report
-    as two JSON arrays (best, worst) under ``out_dir``."""
-    digest_rows = digests(spark, data_dir)
-    prompt_rows = prompts(digest_rows)
-    fp = tables_fingerprint(
-        spark, data_dir, ["raw_reviews", "sentiment_scores", "review_vectors", "category_vectors"], _factory_name(factory)
-    )
-    path = storage.stage_path(spark, "summaries", fp)
-    summaries = run_in_parts(
-        spark, path, prompt_rows.select("side", "category_id", "prompt"), "category_id",
-        lambda part: summarize_products(part, ["side", "category_id"], factory), 2,
-    )
-    rows = digest_rows.join(summaries, ["side", "category_id"], "left").select(
-        *REPORT_COLUMNS[:-1], F.coalesce("llm_summary", F.lit("")).alias("llm_summary")
-    )
-    target = out_dir or storage.stage_path(spark, "report", fp)
-    for side in ("best", "worst"):
-        side_dir = f"{target}/{side}"
-        if storage.finished_attempt(spark, side_dir) is None:
-            export_json_array(
-                rows.filter(F.col("side") == side).drop("side"),
-                f"{side_dir}/attempt-{uuid.uuid4().hex[:12]}",
-                order=[CAT, "id"],
-            )
-    return rows
+    """Best and worst products with digests and summaries, by the saved scores and vectors."""
+    return report_of(saved_ranking(spark, data_dir), factory, out_dir).select(*REPORT_COLUMNS)
 
 
 def product_clusters(
@@ -164,7 +166,7 @@ def product_clusters(
     pairs = firsts.select("name", "keys").distinct()
     texts = pairs.select(clean_product_text(clean_product_name("name"), "keys").alias("product_text"))
     distinct = texts.filter(F.col("product_text") != "").distinct()
-    path = storage.stage_path(spark, "product_text_vectors", _fp(spark, data_dir, _factory_name(factory)))
+    path = storage.stage_path(spark, "product_text_vectors", _fp(spark, data_dir, model_name(factory)))
     vectors = storage.read_or_build(
         spark, path, lambda: embed_text(distinct, "product_text", ["product_text"], factory, 32)
     )
@@ -200,8 +202,7 @@ def consolidate_categories_job(spark: SparkSession, data_dir: str) -> DataFrame:
     calls = load_table(spark, data_dir, "model_calls").filter(
         (F.col("kind") == "topics") & F.col("error").isNull() & F.col("response").isNotNull()
     )
-    answers = keep_first(calls.select("batch_no", "call_id", "response"), ["batch_no"], ["call_id"])
-    return consolidate_categories(answers.select("batch_no", F.col("response").alias("topics")))
+    return consolidate_categories(calls, text_col="response", tie_col="call_id")
 
 
 def summarize_products_job(spark: SparkSession, data_dir: str) -> DataFrame:

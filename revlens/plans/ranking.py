@@ -7,6 +7,9 @@ storage before any summary is generated.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 
 from revlens import reference_sql as rsql
@@ -45,60 +48,87 @@ DIGEST_COLUMNS = [
 ]
 
 
-def rollup(spark: SparkSession, data_dir: str) -> DataFrame:
-    return product_rollup(refined_reviews(spark, data_dir))
+@dataclass(frozen=True)
+class Ranking:
+    """The ranked products of a table of refined reviews.
 
+    ``key`` names the reviews by what they were made from; every table is written
+    once under it and read back by whatever needs it next.
+    """
 
-def scored_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
-    """Supported products with totals, ratios and scores, written once.
+    reviews: DataFrame
+    key: str
 
-    Product rows, not reviews: ranking reads this table several times
-    (score quantiles, bucket sizes, rows), so it is read from storage rather
-    than recomputed from the reviews each time.
-    """
+    def _stage(self, name: str, build: Callable[[], DataFrame], *params: object, partition_by: list[str] | None = None) -> DataFrame:
+        spark = self.reviews.sparkSession
+        path = storage.stage_path(spark, name, storage.fingerprint(self.key, params))
+        return storage.read_or_build(spark, path, build, partition_by)
 
-    def build() -> DataFrame:
-        return product_scores(sentiment_ratios(category_totals(min_support(rollup(spark, data_dir), n))))
+    def rollup(self) -> DataFrame:
+        return product_rollup(self.reviews)
 
-    path = storage.stage_path(spark, "scored_products", tables_fingerprint(spark, data_dir, ENRICH_TABLES, n))
-    return storage.read_or_build(spark, path, build)
+    def scored_products(self, n: int = 5) -> DataFrame:
+        """Supported products with totals, ratios and scores.
 
+        Product rows, not reviews: ranking reads this table several times
+        (score quantiles, bucket sizes, rows), so it is read from storage rather
+        than recomputed from the reviews each time.
+        """
+        return self._stage(
+            "scored_products", lambda: product_scores(sentiment_ratios(category_totals(min_support(self.rollup(), n)))), n
+        )
 
-def board(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scoreboard, written once."""
-    scored = scored_products(spark, data_dir)
+    def board(self) -> DataFrame:
+        def build() -> DataFrame:
+            ranked = rank_in_category(self.scored_products()).withColumn("category_id", category_id(CAT, "id"))
+            return ranked.select(*SCOREBOARD_COLUMNS)
+
+        return self._stage("scoreboard", build)
+
+    def selected(self, k: int = 3) -> DataFrame:
+        """Best and worst products with their quotas."""
+        return self._stage("selected_products", lambda: review_quotas(selected_products(self.board(), k)), k)
+
+    def picks(self) -> DataFrame:
+        return representative_reviews(self.selected(), self.reviews)
+
+    def digests(self) -> DataFrame:
+        """Best and worst digest rows."""
+
+        def build() -> DataFrame:
+            text = review_digest(self.selected(), self.picks())
+            return self.selected().join(text, ["side", CAT, "id"], "left").select(*DIGEST_COLUMNS)
+
+        return self._stage("product_digests", build, partition_by=["side"]).select(*DIGEST_COLUMNS)
 
-    def build() -> DataFrame:
-        ranked = rank_in_category(scored).withColumn("category_id", category_id(CAT, "id"))
-        return ranked.select(*SCOREBOARD_COLUMNS)
 
-    path = storage.stage_path(spark, "scoreboard", tables_fingerprint(spark, data_dir, ENRICH_TABLES))
-    return storage.read_or_build(spark, path, build)
+def saved_ranking(spark: SparkSession, data_dir: str) -> Ranking:
+    """The ranking by the saved scores and vectors of ``data_dir``."""
+    return Ranking(refined_reviews(spark, data_dir), tables_fingerprint(spark, data_dir, ENRICH_TABLES))
+
+
+def rollup(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved_ranking(spark, data_dir).rollup()
+
+
+def scored_products(spark: SparkSession, data_dir: str, n: int = 5) -> DataFrame:
+    return saved_ranking(spark, data_dir).scored_products(n)
+
+
+def board(spark: SparkSession, data_dir: str) -> DataFrame:
+    return saved_ranking(spark, data_dir).board()
 
 
 def selected(spark: SparkSession, data_dir: str, k: int = 3) -> DataFrame:
-    """Best and worst products with their quotas, written once as a stage."""
-    sb = board(spark, data_dir)
-    path = storage.stage_path(spark, "selected_products", tables_fingerprint(spark, data_dir, ENRICH_TABLES, k))
-    return storage.read_or_build(spark, path, lambda: review_quotas(selected_products(sb, k)))
+    return saved_ranking(spark, data_dir).selected(k)
 
 
 def picks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return representative_reviews(selected(spark, data_dir), refined_reviews(spark, data_dir))
+    return saved_ranking(spark, data_dir).picks()
 
 
 def digests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Best and worst digest rows, written once as a stage."""
-    sel = selected(spark, data_dir)
-    refined = refined_reviews(spark, data_dir)
-    path = storage.stage_path(spark, "product_digests", tables_fingerprint(spark, data_dir, ENRICH_TABLES))
-
-    def build() -> DataFrame:
-        text = review_digest(sel, representative_reviews(sel, refined))
-        full = sel.join(text, ["side", CAT, "id"], "left")
-        return full.select(*DIGEST_COLUMNS)
-
-    return storage.read_or_build(spark, path, build, partition_by=["side"]).select(*DIGEST_COLUMNS)
+    return saved_ranking(spark, data_dir).digests()
 
 
 def prompts(digest_rows: DataFrame) -> DataFrame:

@@ -86,13 +86,15 @@ def list_children(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
+def finished_attempts(spark: SparkSession, path: str) -> list[str]:
+    """The finished writes under a stage folder."""
+    tried = [f"{path}/{name}" for name in list_children(spark, path) if name.startswith("attempt-")]
+    return [attempt for attempt in tried if is_complete(spark, attempt)]
+
+
 def finished_attempt(spark: SparkSession, path: str) -> str | None:
     """The first finished write attempt under a stage folder, if any."""
-    for name in list_children(spark, path):
-        candidate = f"{path}/{name}"
-        if name.startswith("attempt-") and is_complete(spark, candidate):
-            return candidate
-    return None
+    return next(iter(finished_attempts(spark, path)), None)
 
 
 def read_or_build(
@@ -120,3 +122,11 @@ def read_or_build(
 def fresh_path(spark: SparkSession, *parts: str) -> str:
     """A new, unused folder under the stage root, for one run's scratch output."""
     return stage_path(spark, *parts, uuid.uuid4().hex[:12])
+
+
+def write_fresh(rows: DataFrame, *parts: str) -> DataFrame:
+    """``rows`` written to a new folder and read back: what later steps read
+    several times stays the same, whichever executors are lost meanwhile."""
+    path = fresh_path(rows.sparkSession, *parts)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -11,7 +11,6 @@ from revlens import storage
 from revlens.evaluation.cluster_quality import silhouette_exact, silhouette_sampled
 from revlens.evaluation.kmeans import kmeans_clusters
 from revlens.models.inference import classify_sentiment, embed_text
-from revlens.models.stages import run_in_parts
 from revlens.operators.numbering import shuffle_and_number
 from revlens.plans import evaluation, exchange, prepare
 from revlens.sources.json_io import export_json_array, export_json_lines, scan_json
@@ -103,20 +102,6 @@ def test_sampled_silhouette_is_close_to_exact(spark, sf_dir):
     assert est["n_points"] == points.count()
 
 
-def test_model_stage_resumes_without_new_calls(spark):
-    df = spark.createDataFrame([(i, f"text {i}") for i in range(40)], "src_pos long, t string")
-    path = storage.fresh_path(spark, "resume-test")
-    first = run_in_parts(spark, path, df, "src_pos", lambda p: classify_sentiment(p, "t", ["src_pos"]), 3)
-    labels = {r["src_pos"]: r["sentiment"] for r in first.collect()}
-    # A second run with a step that would mark every row: finished parts are read, not rerun.
-    again = run_in_parts(
-        spark, path, df, "src_pos",
-        lambda p: p.select("src_pos", F.lit("rerun").alias("sentiment"), F.lit(0.0).alias("confidence")), 3,
-    )
-    assert {r["src_pos"]: r["sentiment"] for r in again.collect()} == labels
-    assert len(labels) == 40
-
-
 def test_stage_checkpoint_overwrites(spark, sf_dir):
     once = exchange.stage_checkpoint_job(spark, sf_dir).count()
     twice = exchange.stage_checkpoint_job(spark, sf_dir).count()
