@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -66,3 +68,37 @@ def dedup_by_text(
     other rows with that value."""
     out = keep_first(df.select(col, *order), [col], order, "__n")
     return out.withColumn(dropped_col, F.col("__n") - 1).drop("__n")
+
+
+def with_first_copy(copies: DataFrame, firsts: DataFrame, keys: Sequence[str], count_col: str = "copies") -> DataFrame:
+    """``copies`` with the columns of the first row of their key (null equal to null).
+
+    ``firsts`` has one row per key and its number of copies.  Keys with over a
+    thousandth of all rows, of which there can be at most a thousand, are sent to the
+    copies, so that no task gets all copies of one.
+    """
+    known = firsts.select(*[F.col(k).alias(f"__{k}") for k in keys], *[c for c in firsts.columns if c not in keys])
+    same = reduce(and_, [F.col(k).eqNullSafe(F.col(f"__{k}")) for k in keys])
+    often = F.col(count_col) > (firsts.agg(F.sum(count_col)).head()[0] or 0) / 1000
+    tried = copies.join(F.broadcast(known.where(often)), same, "left")
+    added = [c for c in known.columns if not c.startswith("__")]
+    rest = tried.where(F.col(count_col).isNull()).select(*copies.columns).join(known.where(~often), same)
+    columns = [*copies.columns, *[c for c in added if c != count_col]]
+    return tried.where(F.col(count_col).isNotNull()).select(*columns).union(rest.select(*columns))
+
+
+def rejected_records(records: DataFrame, firsts: DataFrame, keys: Sequence[str] = REVIEW_KEY) -> DataFrame:
+    """What cleaning drops of ``records``: ``src_pos``, the ``reason``, the first record
+    with the same key, and whether that was dropped too, so that the review is lost.
+
+    ``firsts`` are the deduplicated records with their number of ``copies``.
+    """
+    incomplete = F.col("text").isNull() | F.col("title").isNull() | F.col("rating").isNull()
+    fate = F.when(incomplete, "incomplete").when(F.col("name").isNull(), "unnamed")
+    judged = firsts.select(*keys, F.col("src_pos").alias("first_src_pos"), fate.alias("fate"), "copies")
+    dropped = judged.where("fate is not null").select(
+        F.col("first_src_pos").alias("src_pos"), F.col("fate").alias("reason"), "first_src_pos", F.lit(True).alias("lost")
+    )
+    later = records.select("src_pos", *keys).join(firsts.select("src_pos"), "src_pos", "left_anti")
+    copies = with_first_copy(later, judged.where("copies > 1"), keys)
+    return dropped.union(copies.select("src_pos", F.lit("duplicate"), "first_src_pos", F.col("fate").isNotNull()))

@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from revlens import storage
+
 _TWO_32 = float(2**32)
 
 
@@ -91,3 +93,23 @@ def dense_positions(
         bucket_width = -(-(top + 1) // default_buckets(df))
     bucket = F.floor(F.col(order_col) / F.lit(bucket_width))
     return number_in_order(df, [F.col(order_col)], bucket, out_col)
+
+
+def running_sums(df: DataFrame, order: list[Column], sums: dict[str, str], within: list[str] | None = None) -> DataFrame:
+    """Add running sums in ``order``: ``sums`` maps each new column to the one it sums.
+
+    With ``within``, which must lead the order, each group is summed on its own.
+    Rows are cut into ranges of the order, summed range by range, and shifted by the
+    totals of the ranges before, so a group of any size is spread over all tasks.
+    ``order`` must be unique, or the sums of equal rows depend on chance.
+    """
+    groups = within or []
+    # Written, so that every row stays in the range it was counted in.
+    ranges = storage.write_fresh(df.repartitionByRange(*order).withColumn("__range", F.spark_partition_id()), "running_sums")
+    totals = ranges.groupBy("__range", *groups).agg(*[F.sum(c).alias(f"__{out}") for out, c in sums.items()])
+    before = Window.partitionBy(*groups).orderBy("__range").rowsBetween(Window.unboundedPreceding, -1)
+    earlier = totals.withColumns({f"__{out}": F.coalesce(F.sum(f"__{out}").over(before), F.lit(0)) for out in sums})
+    inside = Window.partitionBy("__range", *groups).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
+    summed = ranges.withColumns({out: F.sum(c).over(inside) for out, c in sums.items()}).join(earlier, ["__range", *groups])
+    shifted = summed.withColumns({out: F.col(out) + F.col(f"__{out}") for out in sums})
+    return shifted.select(*df.columns, *sums)

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from revlens.functions.text import category_id
 from revlens.operators.filters import min_support
-from revlens.operators.numbering import number_in_order
+from revlens.operators.numbering import number_in_order, running_sums
 
 CAT = "predicted_product_category"
 GROUP = [CAT, "id"]
@@ -200,6 +200,17 @@ def present_scoreboard(board: DataFrame) -> DataFrame:
     return board.orderBy(F.col(CAT).desc(), F.col("total_score_1").desc(), F.col("id"))
 
 
+def presented_positions(board: DataFrame) -> DataFrame:
+    """Adds each product's ``position`` in the presented order: one more than the
+    number of products before it.  Products of equal category and score share one,
+    and the next skips accordingly."""
+    place = [CAT, "total_score_1"]
+    ties = board.groupBy(*place).agg(F.count(F.lit(1)).alias("__ties"))
+    placed = running_sums(ties, [F.col(c).desc() for c in place], {"__upto": "__ties"})
+    positions = placed.select(*place, (F.col("__upto") - F.col("__ties") + 1).alias("position"))
+    return board.join(positions, place)
+
+
 SELECTED_COLUMNS = [
     CAT,
     "id",

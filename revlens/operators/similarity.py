@@ -1,63 +1,44 @@
 """Similarity of review vectors to the category vectors.
 
-The category list is the model's short answer (a handful of names), so it is
-read once on the driver, behind a hard size check, and shipped with the task
-code.  Every batch of review rows is then scored against all categories with
-one matrix product over an Arrow batch (Spark's array lambdas are evaluated
-row by row and element by element, about a hundred times slower): no join, no
-shuffle of reviews.  ``similarities`` keeps the native array-expression form
-for use inside other expressions.
+Categories are few as a rule, but may be any number: they are taken in blocks of a
+bounded size, read one at a time and shipped with the task code.  Every batch of
+review rows is scored against a block with one matrix product over an Arrow batch
+(Spark's array lambdas are evaluated row by row and element by element, about a
+hundred times slower): no join, no shuffle of reviews.  After each block a review
+keeps the best category so far.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from functools import reduce
+
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revlens.functions.vectors import cosine_similarity
-
-MAX_CATEGORIES = 10_000
-
-
-def category_literals(categories: DataFrame, limit: int = MAX_CATEGORIES) -> list[tuple[int, str, list[float]]]:
-    """``(ordinal, category, vector)`` rows of a category table, by ordinal."""
-    rows = categories.select("ordinal", "category", "vector").limit(limit + 1).collect()
-    if len(rows) > limit:
-        raise ValueError(f"more than {limit} categories; nearest-category scoring expects a short list")
-    return sorted((int(r["ordinal"]), r["category"], list(r["vector"] or [])) for r in rows)
-
-
-def _sql_string(s: str) -> str:
-    return "'" + s.replace("\\", "\\\\").replace("'", "\\'") + "'"
+from revlens import storage
 
-
-def _category_array(cats: list[tuple[int, str, list[float]]]) -> Column:
-    """The categories as one literal array of structs, parsed in one call."""
-    items = []
-    for o, c, v in cats:
-        vec = ", ".join(f"CAST({float(x)!r}D AS FLOAT)" for x in v)
-        items.append(
-            f"named_struct('ordinal', CAST({o} AS INT), 'category', {_sql_string(c)}, "
-            f"'vector', CAST(array({vec}) AS ARRAY<FLOAT>))"
-        )
-    return F.expr(f"array({', '.join(items)})")
+BLOCK_CATEGORIES = 10_000
+BEST = T.StructType(
+    [T.StructField("ordinal", T.IntegerType()), T.StructField("category", T.StringType()), T.StructField("similarity", T.DoubleType())]
+)
 
 
-def similarities(vector: Column | str, cats: list[tuple[int, str, list[float]]]) -> Column:
-    """Array of ``struct(similarity, neg_ordinal, ordinal, category)``, one per category."""
-    vec = F.col(vector) if isinstance(vector, str) else vector
-    return F.transform(
-        _category_array(cats),
-        lambda c: F.struct(
-            cosine_similarity(vec, c["vector"]).alias("similarity"),
-            (-c["ordinal"]).alias("neg_ordinal"),
-            c["ordinal"].alias("ordinal"),
-            c["category"].alias("category"),
-        ),
-    )
+def category_blocks(categories: DataFrame, size: int = BLOCK_CATEGORIES) -> Iterator[list[tuple[int, str, list[float]]]]:
+    """``(ordinal, category, vector)`` rows by ordinal and name, ``size`` at a time;
+    one empty block if there are none."""
+    rest = categories.select("ordinal", "category", "vector").orderBy("ordinal", "category")
+    rows = rest.limit(size).collect()
+    yield [(int(r.ordinal), r.category, list(r.vector or [])) for r in rows]
+    while len(rows) == size:
+        ordinal, name = F.lit(rows[-1].ordinal), F.lit(rows[-1].category)
+        later = (F.col("ordinal") > ordinal) | ((F.col("ordinal") == ordinal) & (F.col("category") > name))
+        rows = rest.where(later).limit(size).collect()
+        if rows:
+            yield [(int(r.ordinal), r.category, list(r.vector or [])) for r in rows]
 
 
 def _cosine_matrix(vecs: pd.Series, cat_matrix: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -92,15 +73,8 @@ def nearest_scorer(cats: list[tuple[int, str, list[float]]]):
     ordinals = [o for o, _, _ in cats]
     names = [c for _, c, _ in cats]
     cat_matrix = np.array([v for _, _, v in cats], dtype=np.float64)
-    schema = T.StructType(
-        [
-            T.StructField("ordinal", T.IntegerType()),
-            T.StructField("category", T.StringType()),
-            T.StructField("similarity", T.DoubleType()),
-        ]
-    )
-
-    @F.pandas_udf(schema)
+
+    @F.pandas_udf(BEST)
     def score(vecs: pd.Series) -> pd.DataFrame:
         valid, sims = _cosine_matrix(vecs, cat_matrix)
         best = sims.argmax(axis=1) if len(cats) else np.zeros(len(vecs), dtype=int)
@@ -116,27 +90,39 @@ def nearest_scorer(cats: list[tuple[int, str, list[float]]]):
     return score
 
 
-def cosine_pairs(vectors: DataFrame, categories: DataFrame, vector_col: str = "vector") -> DataFrame:
+def cosine_pairs(
+    vectors: DataFrame, categories: DataFrame, vector_col: str = "vector", block: int = BLOCK_CATEGORIES
+) -> DataFrame:
     """One row per (vector row, category): ``src_pos, ordinal, similarity``."""
-    cats = category_literals(categories)
-    ordinals = F.array(*[F.lit(o).cast("int") for o, _, _ in cats])
-    scored = vectors.select("src_pos", similarity_scorer(cats)(F.col(vector_col)).alias("__s"))
-    pairs = scored.select("src_pos", F.posexplode_outer(F.coalesce("__s", F.array_repeat(F.lit(None).cast("double"), len(cats)))).alias("__i", "similarity"))
-    return pairs.select("src_pos", F.element_at(ordinals, F.col("__i") + 1).alias("ordinal"), "similarity")
+
+    def pairs(cats: list[tuple[int, str, list[float]]]) -> DataFrame:
+        ordinals = F.array(*[F.lit(o).cast("int") for o, _, _ in cats]).cast("array<int>")
+        scored = vectors.select("src_pos", similarity_scorer(cats)(F.col(vector_col)).alias("__s"))
+        unknown = F.array_repeat(F.lit(None).cast("double"), len(cats))
+        listed = scored.select("src_pos", F.posexplode(F.coalesce("__s", unknown)).alias("__i", "similarity"))
+        return listed.select("src_pos", F.get(ordinals, F.col("__i")).alias("ordinal"), "similarity")
+
+    return reduce(DataFrame.union, [pairs(cats) for cats in category_blocks(categories, block)])
 
 
 def nearest_category(
-    vectors: DataFrame, categories: DataFrame, vector_col: str = "vector", keep: list[str] | None = None
+    vectors: DataFrame,
+    categories: DataFrame,
+    vector_col: str = "vector",
+    keep: list[str] | None = None,
+    block: int = BLOCK_CATEGORIES,
 ) -> DataFrame:
     """Most similar category per vector; ties to the lowest ordinal; a null
     vector gives null ordinal, category and similarity."""
-    cats = category_literals(categories)
-    best = nearest_scorer(cats)(F.col(vector_col))
     cols = keep or ["src_pos"]
-    staged = vectors.select(*cols, best.alias("__best"))
-    return staged.select(
-        *cols,
-        F.col("__best.ordinal").alias("ordinal"),
-        F.col("__best.category").alias("category"),
-        F.col("__best.similarity").alias("similarity"),
-    )
+    best = None
+    for cats in category_blocks(categories, block):
+        found = nearest_scorer(cats)(F.col(vector_col))
+        if best is None:
+            best = vectors.select(*cols, F.col(vector_col), found.alias("__best"))
+        else:
+            # Written between blocks, so that no plan holds more than two of them.
+            best = storage.write_fresh(best, "nearest_so_far").withColumn("__next", found)
+            closer = F.col("__next.similarity") > F.col("__best.similarity")
+            best = best.withColumn("__best", F.when(closer, F.col("__next")).otherwise(F.col("__best"))).drop("__next")
+    return best.select(*cols, "__best.*")

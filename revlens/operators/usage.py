@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from revlens.operators.numbering import dense_positions, running_sums
+
 # Assumed prices in dollars per million tokens, by kind of call.
 CHAT_PRICE_PER_MILLION = 0.15
 EMBEDDING_PRICE_PER_MILLION = 0.02
@@ -33,18 +35,21 @@ def batch_usage(calls: DataFrame) -> DataFrame:
 
 
 def running_totals(per_batch: DataFrame) -> DataFrame:
-    """Running tokens and cost over the batches of each kind, by batch_no.
-
-    The window runs over batch rows (one per model call batch), never over
-    individual calls, and is partitioned by kind.
-    """
-    w = Window.partitionBy("kind").orderBy("batch_no").rowsBetween(Window.unboundedPreceding, 0)
-    return per_batch.withColumns(
-        {
-            "running_tokens": F.sum("total_tokens").over(w).cast("bigint"),
-            "running_cost": F.sum("cost").over(w),
-        }
-    )
+    """Running tokens and cost over the batches of each kind, by batch_no."""
+    order = [F.col("kind"), F.col("batch_no")]
+    return running_sums(per_batch, order, {"running_tokens": "total_tokens", "running_cost": "cost"}, ["kind"])
+
+
+def embedding_usage(embedded: DataFrame, batch_size: int = 100) -> DataFrame:
+    """Tokens and cost per batch of consecutive reviews, and up to it, from the
+    ``new_id`` and ``tokens`` of every embedded review."""
+    positions = dense_positions(embedded.select("new_id", "tokens"), "new_id")
+    batch = (F.floor((F.col("position") - 1) / batch_size) + 1).cast("bigint").alias("batch_no")
+    batches = positions.groupBy(batch).agg(F.count(F.lit(1)).cast("int").alias("reviews"), F.sum("tokens").alias("tokens"))
+    per_million = lambda tokens: F.col(tokens) / F.lit(1_000_000.0) * F.lit(EMBEDDING_PRICE_PER_MILLION)
+    summed = running_sums(batches, [F.col("batch_no")], {"total_tokens": "tokens"})
+    cost, total = F.round(per_million("tokens"), 6), per_million("total_tokens")
+    return summed.select("batch_no", "reviews", "tokens", cost.alias("cost"), "total_tokens", total.alias("total_cost"))
 
 
 LEDGER_COLUMNS = [

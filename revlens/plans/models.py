@@ -32,6 +32,7 @@ from revlens.operators.dedup import keep_first
 from revlens.operators.filters import drop_empty_text
 from revlens.operators.groups import group_keywords
 from revlens.operators.similarity import nearest_category
+from revlens.operators.usage import embedding_usage
 from revlens.operators.ranking import CAT
 from revlens.plans.prepare import clean_reviews
 from revlens.plans.ranking import Ranking, digests, prompts, saved_ranking
@@ -100,6 +101,13 @@ def review_embeddings(
     return storage.read_or_build(spark, storage.stage_path(spark, "review_embeddings", _fp(spark, data_dir, service.name)), build)
 
 
+def embedding_costs(spark: SparkSession, data_dir: str, factory: Callable = HashingEmbedder, batch_size: int = 100) -> DataFrame:
+    """Token usage and cost of embedding the clean reviews, batch by batch."""
+    vectors = review_embeddings(spark, data_dir, factory, batch_size)
+    path = storage.stage_path(spark, "embedding_usage", _fp(spark, data_dir, model_name(factory), batch_size))
+    return storage.read_or_build(spark, path, lambda: embedding_usage(vectors, batch_size))
+
+
 def categorized(
     spark: SparkSession,
     data_dir: str,
@@ -223,6 +231,10 @@ def product_report_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return report(spark, data_dir)
 
 
+def embedding_usage_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return embedding_costs(spark, data_dir)
+
+
 def cluster_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_clusters(spark, data_dir)
 

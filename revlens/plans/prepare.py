@@ -12,11 +12,12 @@ raw_reviews -> landing table (missing tokens as null, written once)
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from revlens import reference_sql as rsql
 from revlens import storage
 from revlens.functions.text import name_title_text
-from revlens.operators.dedup import dedup_reviews
+from revlens.operators.dedup import dedup_reviews, rejected_records
 from revlens.operators.filters import coerce_flags, drop_incomplete, drop_unnamed
 from revlens.operators.numbering import shuffle_and_number
 from revlens.sources.ingest import ingest_review_records
@@ -48,6 +49,9 @@ CLEAN_COLUMNS = [
 ]
 
 
+REJECTED_COLUMNS = ["src_pos", "src_file", "reason", "first_src_pos", "lost", "id", "name", "title", "text", "rating"]
+
+
 def prepare_reviews(records: DataFrame, seed: int = 42) -> DataFrame:
     """Landing records to the clean review table, in the fixed step order."""
     return number_and_type(drop_incomplete(dedup_reviews(records).drop("copies")), seed)
@@ -94,6 +98,23 @@ def complete_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return drop_incomplete(deduplicated_reviews(spark, data_dir).drop("copies"))
 
 
+def rejected_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every raw record that is not in the clean table, as it was read, and why; written once."""
+
+    def build() -> DataFrame:
+        rejected = rejected_records(landing_reviews(spark, data_dir), deduplicated_reviews(spark, data_dir))
+        as_read = load_table(spark, data_dir, "raw_reviews").select("src_pos", "src_file", "id", "name", "title", "text", "rating")
+        return rejected.join(as_read, "src_pos").select(*REJECTED_COLUMNS)
+
+    path = storage.stage_path(spark, "rejected_reviews", tables_fingerprint(spark, data_dir, ["raw_reviews"]))
+    return storage.read_or_build(spark, path, build)
+
+
+def rejection_counts(rejected: DataFrame) -> DataFrame:
+    """Number of rejected records per source file and reason."""
+    return rejected.groupBy("src_file", "reason").agg(F.count(F.lit(1)).alias("records"), F.count_if("lost").alias("lost"))
+
+
 # Jobs over a folder of input tables ------------------------------------
 
 
@@ -130,6 +151,14 @@ def prepare_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_reviews(spark, data_dir)
 
 
+def rejected_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rejected records; their number per file and reason is written beside them."""
+    rejected = rejected_reviews(spark, data_dir)
+    path = storage.stage_path(spark, "rejection_counts", tables_fingerprint(spark, data_dir, ["raw_reviews"]))
+    storage.read_or_build(spark, path, lambda: rejection_counts(rejected))
+    return rejected
+
+
 def name_title_text_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_reviews(spark, data_dir).select("src_pos", "name_title_text")
 
@@ -158,3 +187,14 @@ PREPARE_REVIEWS_SQL = f"""WITH {rsql.CLEAN_CTES}
 SELECT {', '.join('CAST(new_id AS BIGINT) AS new_id' if c == 'new_id' else c for c in CLEAN_COLUMNS)} FROM clean"""
 
 NAME_TITLE_TEXT_SQL = f"WITH {rsql.CLEAN_CTES} SELECT src_pos, name_title_text FROM clean"
+
+REJECTED_REVIEWS_SQL = f"""WITH {rsql.CLEAN_CTES},
+keyed AS (
+  SELECT *, first_value(struct_pack(p := src_pos, ok := text IS NOT NULL AND title IS NOT NULL AND rating IS NOT NULL, n := name))
+    OVER (PARTITION BY id, date_added, date_updated, text, title, username ORDER BY src_file, src_pos) AS f
+  FROM landing)
+SELECT r.src_pos, r.src_file,
+  CASE WHEN keyed.f.p <> r.src_pos THEN 'duplicate' WHEN NOT keyed.f.ok THEN 'incomplete' ELSE 'unnamed' END AS reason,
+  keyed.f.p AS first_src_pos, NOT keyed.f.ok OR keyed.f.n IS NULL AS lost, r.id, r.name, r.title, r.text, r.rating
+FROM keyed JOIN raw_reviews r USING (src_pos)
+WHERE r.src_pos NOT IN (SELECT src_pos FROM clean)"""

@@ -25,6 +25,7 @@ from revlens.operators.ranking import (
     category_totals,
     modal_attributes,
     present_scoreboard,
+    presented_positions,
     product_rollup,
     product_scores,
     rank_in_category,
@@ -186,6 +187,10 @@ def scoreboard_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return present_scoreboard(board(spark, data_dir))
 
 
+def scoreboard_order_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return presented_positions(board(spark, data_dir)).select("position", CAT, "id", "total_score_1")
+
+
 def category_id_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return rollup(spark, data_dir).select(CAT, "id", category_id(CAT, "id").alias("category_id"))
 
@@ -279,3 +284,8 @@ PRODUCT_DIGESTS_SQL = f"""WITH {_B}
 SELECT q.side, q.category_id, q.predicted_product_category, q.id, q.count_new_id, q.name, q.imageURLs,
   d.summary_reviews_string
 FROM quotas q JOIN digest d USING (side, predicted_product_category, id)"""
+
+SCOREBOARD_ORDER_SQL = f"""
+SELECT rank() OVER (ORDER BY predicted_product_category DESC, total_score_1 DESC) AS position,
+  predicted_product_category, id, total_score_1
+FROM ({SCOREBOARD_SQL})"""

@@ -4,9 +4,9 @@ Records are read as a file stream from a landing folder.  Per review key the
 state keeps the record first in (src_file, src_pos) order seen so far; when an
 earlier-positioned copy arrives later, the stream emits a ``retract`` of the
 old record and an ``add`` of the new one.  Each micro-batch of changes is
-written to its own folder named by batch id, once: a batch replayed after a
-restart finds its finished folder and is skipped, and the stream checkpoint
-guarantees each input file counts once.
+written to its own folder named by batch id.  A batch replayed after a restart is
+run again, but its first finished copy is the one that counts, and the stream
+checkpoint guarantees each input file counts once.
 
 The clean table is the ``add`` rows that were never retracted, then the
 completeness filter (text, title, rating, name) and the integer flags.
@@ -104,22 +104,32 @@ def change_stream(records: DataFrame) -> DataFrame:
     )
 
 
-def write_once(batch: DataFrame, batch_dir: str) -> bool:
-    """Write a micro-batch output unless a finished copy exists; a replayed
-    batch id after a restart is then skipped, and an unfinished attempt
-    from a lost run is left aside (never deleted)."""
-    spark = batch.sparkSession
-    if storage.finished_attempt(spark, batch_dir) is not None:
-        return False
+def write_batch(batch: DataFrame, batch_dir: str) -> str:
+    """Write a micro-batch and return the folder that counts for it.
+
+    A batch that is replayed after a stop is written again, because running it is what
+    brings the stream's own state up to date; its first finished copy stays valid.
+    """
     batch.write.mode("errorifexists").parquet(f"{batch_dir}/attempt-{uuid.uuid4().hex[:12]}")
-    return True
+    return first_finished(batch.sparkSession, batch_dir)
+
+
+def first_finished(spark: SparkSession, batch_dir: str) -> str | None:
+    """Attempts have random names, so the oldest marker decides, whoever asks."""
+    return min(storage.finished_attempts(spark, batch_dir), key=lambda a: storage.file_status(spark, f"{a}/_SUCCESS")[2:] + (a,), default=None)
+
+
+def write_once(rows: DataFrame, folder: str) -> None:
+    """Write what follows from a saved batch, unless a finished copy exists."""
+    if first_finished(rows.sparkSession, folder) is None:
+        write_batch(rows, folder)
 
 
 def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
     """All finished micro-batch outputs under ``root``."""
     paths = []
     for name in storage.list_children(spark, root):
-        done = storage.finished_attempt(spark, f"{root}/{name}")
+        done = first_finished(spark, f"{root}/{name}")
         if done is not None:
             paths.append(done)
     if not paths:

@@ -7,8 +7,8 @@ files.  Each micro-batch
   2. labels the newly added complete reviews with the sentiment model,
   3. turns the changes into signed per-product rollup deltas, with the
      review's saved classifier label.
-Each output is written once per batch id, so a restart repeats no model call
-and counts no change twice.  ``usage_stream`` follows the model call log with
+Each output counts once per batch id, and finished model calls are read from their
+log, so a restart repeats no call and counts no change twice.  ``usage_stream`` follows the model call log with
 a stateful streaming aggregation per (kind, batch).
 """
 
@@ -20,10 +20,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from revlens import storage
 from revlens.functions.text import sentiment_input
 from revlens.models.backends import LexiconSentiment
-from revlens.models.inference import classify_sentiment
+from revlens.models.calls import ask_once
+from revlens.models.inference import labelled
+from revlens.models.services import sentiment_service
 from revlens.operators.filters import coerce_flags
 from revlens.operators.usage import LEDGER_COLUMNS, call_cost, running_totals
 from revlens.streaming.clean_reviews import (
@@ -32,9 +33,11 @@ from revlens.streaming.clean_reviews import (
     clean_view,
     complete,
     current_records,
+    first_finished,
     read_batches,
     record_stream,
     run_until_caught_up,
+    write_batch,
     write_once,
 )
 from revlens.tables import MODEL_CALLS_SCHEMA, RAW_REVIEWS_SCHEMA
@@ -102,19 +105,17 @@ def review_stream(
 ) -> None:
     """Run the review stream over the files now in ``landing_dir``."""
     records = record_stream(spark, landing_dir, RAW_REVIEWS_SCHEMA, files_per_batch)
+    service = sentiment_service(factory)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id:08d}"
-        changes_dir = f"{out_dir}/changes/{name}"
-        write_once(batch, changes_dir)
         # The written copy, so the stateful step is not evaluated again.
-        mine = spark.read.schema(CHANGE_SCHEMA).parquet(storage.finished_attempt(spark, changes_dir))
-        labels_dir = f"{out_dir}/labels/{name}"
-        if storage.finished_attempt(spark, labels_dir) is None:
+        mine = spark.read.schema(CHANGE_SCHEMA).parquet(write_batch(batch, f"{out_dir}/changes/{name}"))
+        if first_finished(spark, f"{out_dir}/labels/{name}") is None:
             added = complete(mine.filter(F.col("op") == "add"))
             to_label = added.select("src_pos", sentiment_input("title", "text").alias("sentiment_input"))
-            labelled = classify_sentiment(to_label, "sentiment_input", ["src_pos"], factory)
-            write_once(labelled.select("src_pos", "sentiment"), labels_dir)
+            labels = labelled(to_label, "sentiment_input", ["src_pos"], lambda rows: ask_once(rows, "sentiment_input", service))
+            write_once(labels.select("src_pos", "sentiment"), f"{out_dir}/labels/{name}")
         write_once(rollup_deltas(mine, saved_labels), f"{out_dir}/rollup/{name}")
 
     run_until_caught_up(change_stream(records), handle, f"{out_dir}/_checkpoint")
@@ -163,7 +164,7 @@ def usage_stream(spark: SparkSession, landing_dir: str, out_dir: str, files_per_
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         tagged = batch.withColumn("version", F.lit(batch_id).cast("bigint"))
-        write_once(tagged, f"{out_dir}/usage/batch-{batch_id:08d}")
+        write_batch(tagged, f"{out_dir}/usage/batch-{batch_id:08d}")
 
     query = (
         sums.writeStream.outputMode("update")

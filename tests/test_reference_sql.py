@@ -16,6 +16,7 @@ CASES = [
     (prepare.shuffle_and_number_job, prepare.SHUFFLE_AND_NUMBER_SQL),
     (prepare.prepare_reviews_job, prepare.PREPARE_REVIEWS_SQL),
     (prepare.name_title_text_job, prepare.NAME_TITLE_TEXT_SQL),
+    (prepare.rejected_reviews_job, prepare.REJECTED_REVIEWS_SQL),
     (enrich.top_label_job, enrich.TOP_LABEL_SQL),
     (enrich.cosine_similarity_job, enrich.COSINE_SIMILARITY_SQL),
     (enrich.nearest_category_job, enrich.NEAREST_CATEGORY_SQL),
@@ -30,6 +31,7 @@ CASES = [
     (ranking.product_scores_job, ranking.PRODUCT_SCORES_SQL),
     (ranking.rank_in_category_job, ranking.RANK_IN_CATEGORY_SQL),
     (ranking.scoreboard_job, ranking.SCOREBOARD_SQL),
+    (ranking.scoreboard_order_job, ranking.SCOREBOARD_ORDER_SQL),
     (ranking.category_id_job, ranking.CATEGORY_ID_SQL),
     (ranking.best_products_job, ranking.BEST_PRODUCTS_SQL),
     (ranking.worst_products_job, ranking.WORST_PRODUCTS_SQL),

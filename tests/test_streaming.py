@@ -4,8 +4,13 @@ replace kept rows, and a restart neither loses nor repeats records."""
 from __future__ import annotations
 
 import datetime as dt
+import functools
+import os
+
+import pytest
 
 from revlens import storage
+from revlens.models.backends import LexiconSentiment
 from revlens.streaming import jobs
 from revlens.tables import RAW_REVIEWS_SCHEMA
 
@@ -41,3 +46,37 @@ def test_late_earlier_copy_replaces_and_restart_counts_once(spark):
     assert labels == [20]
     rollup = jobs.product_rollup_table(spark, f"{root}/out").collect()
     assert [(r["id"], r["count_new_id"], r["count_neutral"], r["sum_rating"]) for r in rollup] == [("p1", 1, 1, 3.0)]
+
+
+class DownWhile(LexiconSentiment):
+    """A model that fails while a file exists (calls run in workers)."""
+
+    def __init__(self, marker: str):
+        super().__init__()
+        self.marker = marker
+
+    def score(self, texts):
+        if os.path.exists(self.marker):
+            raise TimeoutError("made-up outage")
+        return super().score(texts)
+
+
+def test_a_failed_model_call_does_not_stop_the_stream_for_good(spark, tmp_path):
+    root = storage.fresh_path(spark, "outage-test")
+    saved = spark.createDataFrame([(10, "positive"), (20, "neutral"), (30, "negative")], "src_pos long, sentiment string")
+    model = functools.partial(DownWhile, str(tmp_path / "down"))
+    run = lambda: jobs.review_stream(spark, f"{root}/landing", f"{root}/out", saved, model)
+    _write(spark, [_record(10, 1, "p1", "works well", "5", 0)], f"{root}/landing/a")
+    run()
+    _write(spark, [_record(20, 1, "p1", "okay", "3", 1), _record(11, 1, "p1", "works well", "5", 1)], f"{root}/landing/b")
+    (tmp_path / "down").touch()
+    with pytest.raises(Exception, match="made-up outage"):
+        run()
+    (tmp_path / "down").unlink()
+    run()
+    _write(spark, [_record(30, 2, "p1", "broken", "1", 2), _record(21, 2, "p1", "okay", "3", 2)], f"{root}/landing/c")
+    run()
+    assert sorted(r.src_pos for r in jobs.clean_reviews_table(spark, f"{root}/out").collect()) == [10, 20, 30]
+    assert sorted(r.src_pos for r in jobs.sentiment_labels_table(spark, f"{root}/out").collect()) == [10, 20, 30]
+    rollup = jobs.product_rollup_table(spark, f"{root}/out").head()
+    assert (rollup.count_new_id, rollup.count_positive, rollup.count_neutral, rollup.count_negative) == (3, 1, 1, 1)
