@@ -1,7 +1,7 @@
 """Token ids of whole texts, cut into pieces.
 
 Text corpora repeat their words, and a word's ids do not depend on the words
-around it when the vocabulary drops white space.  So a task encodes each
+around it when the vocabulary drops white space.  So a worker encodes each
 distinct word once and puts the texts' ids together from those.
 """
 
@@ -10,8 +10,9 @@ from __future__ import annotations
 import json
 import unicodedata
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -23,7 +24,8 @@ from tokenizers.pre_tokenizers import ByteLevel
 
 from revlens.llm.texts import runs, words
 
-KEPT_PARTS = 300_000  # frequent words come early, so a full cache keeps what it has
+KEPT_WORDS = 1_000_000  # frequent words come early, so a full cache keeps what it has
+KEPT_PARTS = 300_000  # what words have in common; a full cache starts afresh
 RUN_BYTES = 2 << 20  # longer runs repeat more of their words
 PIECES = [
     T.StructField("start", T.LongType()),
@@ -44,30 +46,62 @@ class _ByteCharacters(dict):
 class WordEncoder:
     """Ids of single words by a tokenizer file that lower-cases text, splits it
     by a pattern and drops white space.  Words are split into parts here, and
-    each new part goes to the tokenizer's model; a word with a special token,
-    or one whose lower case depends on its neighbours, goes to the tokenizer."""
+    each new part goes to the tokenizer's model.  The tokenizer itself gets words
+    with a special token, with letters whose lower case depends on their neighbours,
+    or with characters that only later versions of Unicode know."""
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         described = json.loads(self.tokenizer.to_str())
-        self.split = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        pattern = described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"]
+        self.split = regex.compile(f"(?:{pattern})|\\n")
         special = [regex.escape(t["content"]) for t in described["added_tokens"]]
         self.odd = regex.compile("|".join([*special, "Σ", "İ"]))
         self.characters = _ByteCharacters()
         self.parts: dict[str, list[int]] = {}
-
-    def __call__(self, word: str) -> list[int]:
-        if self.odd.search(word):
-            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        # Known words by hash: where their ids begin in ``flat``, and how many they are.
+        self.hashes, self.begins, self.sizes = np.zeros(0, np.uint64), np.zeros(0, np.int64), np.zeros(0, np.int64)
+        self.flat = np.zeros(0, np.uint32)
+
+    def lookup(self, hashes: np.ndarray, spell: Callable[[int], str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Begins and sizes in an array of ids for the words with these increasing
+        hashes; ``spell`` gives the i-th of them, and is asked for new words only."""
+        slot = np.searchsorted(self.hashes, hashes)
+        new = np.flatnonzero(np.append(self.hashes, np.uint64(0))[slot] != hashes) if len(self.hashes) else np.arange(len(hashes))
+        own = self.encode([spell(i) for i in new.tolist()])
+        size = np.fromiter(map(len, own), np.int64, len(own))
+        flat = np.concatenate([self.flat, np.fromiter(chain.from_iterable(own), np.uint32, int(size.sum()))])
+        begin = len(self.flat) + np.cumsum(size) - size
+        merged = [np.insert(old, slot[new], added) for old, added in ((self.hashes, hashes[new]), (self.begins, begin), (self.sizes, size))]
+        if len(merged[0]) <= KEPT_WORDS:
+            (self.hashes, self.begins, self.sizes), self.flat = merged, flat
+        at = np.searchsorted(merged[0], hashes)
+        return merged[1][at], merged[2][at], flat
+
+    def is_odd(self, text: str) -> bool:
+        return bool(self.odd.search(text)) or any(unicodedata.category(c) == "Cn" for c in set(text))
+
+    def encode(self, words: list[str]) -> list[list[int]]:
+        """Ids of each of some words without line breaks."""
+        odd = {i for i, word in enumerate(words) if self.is_odd(word)} if self.is_odd("".join(words)) else set()
+        lines = "".join("\n" if i in odd else word + "\n" for i, word in enumerate(words)) if odd else "\n".join([*words, ""])
+        parts = self.split.findall(unicodedata.normalize("NFC", lines).lower())
+        if len(self.parts) > KEPT_PARTS:
+            self.parts = {}
+        for part in set(parts) - self.parts.keys():
+            plain = part.isascii() and part.isprintable()
+            self.parts[part] = [t.id for t in self.tokenizer.model.tokenize(part if plain else part.translate(self.characters))]
+        out: list[list[int]] = []
         ids: list[int] = []
-        for part in self.split.findall(unicodedata.normalize("NFC", word).lower()):
-            known = self.parts.get(part)
-            if known is None:
-                known = [t.id for t in self.tokenizer.model.tokenize(part if part.isascii() else part.translate(self.characters))]
-                if len(self.parts) < KEPT_PARTS:
-                    self.parts[part] = known
-            ids += known
-        return ids
+        for part in parts:
+            if part == "\n":
+                out.append(ids)
+                ids = []
+            else:
+                ids += self.parts[part]
+        for i in odd:
+            out[i] = self.tokenizer.encode(words[i], add_special_tokens=False).ids
+        return out
 
 
 @cache
@@ -78,12 +112,9 @@ def encoder(path: str) -> WordEncoder:
 def token_ids(column: pa.Array, path: str, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all texts, each with ``end_id`` last, and the texts' offsets."""
     w = words(column)
-    _, at, which = np.unique(w.hashes, return_index=True, return_inverse=True)
-    data, encode = w.data.tobytes(), encoder(path)
-    own = [encode(data[a:b].decode("utf-8", "replace")) for a, b in zip(w.start[at].tolist(), w.end[at].tolist(), strict=True)]
-    sizes = np.fromiter(map(len, own), np.int64, len(own))
-    flat = np.fromiter((i for ids in own for i in ids), np.uint32, int(sizes.sum()))
-    begins = np.cumsum(sizes) - sizes
+    hashes, at, which = np.unique(w.hashes, return_index=True, return_inverse=True)
+    data, start, end = w.data.tobytes(), w.start[at], w.end[at]
+    begins, sizes, flat = encoder(path).lookup(hashes, lambda i: data[start[i] : end[i]].decode("utf-8", "replace"))
     # The end of a text is one more word after its last.
     ends = w.first[1:]
     size = np.insert(sizes[which], ends, 1)

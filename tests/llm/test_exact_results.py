@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import random
 import re
 import zlib
 from collections import Counter
@@ -15,6 +16,7 @@ from revlens.llm import chosen_path, queries, warc
 from revlens.llm.chosen_path import near_duplicates
 from revlens.llm.components import components
 from revlens.llm.line_frequency import judge_quality
+from revlens.llm.packing import pack
 from revlens.llm.passages import remove_passages
 from revlens.llm.simhash import distance, fingerprints, within_radius
 from revlens.llm.url_rules import judge_urls
@@ -142,7 +144,10 @@ def test_one_document_of_each_group_stays_whatever_the_ids(spark, prose):
 def test_pieces_hold_every_token_once(spark, odd_documents):
     path = queries.tokenizer_file()
     tokenizer = Tokenizer.from_file(path)
-    made_up = ["don't STOP", "ÉTÉ <|endoftext|>x", "ΟΔΟΣ ΟΔΟΣ.", "a b é", "42nd İstanbul"]
+    # Made-up texts, with control characters, letters of recent alphabets and random ones.
+    chance = random.Random(4)
+    scattered = ["".join(chr(chance.choice([chance.randrange(1, 0x250), chance.randrange(0x250, 0xD800), chance.randrange(0xE000, 0x20000)])) for _ in range(300)) for _ in range(8)]
+    made_up = [*scattered, "a\x0eb \x7f\x01c", "\u1c89 \ua7cb", "don't STOP", "ÉTÉ <|endoftext|>x", "ΟΔΟΣ ΟΔΟΣ.", "a b é", "42nd İstanbul"]
     documents = odd_documents.select("doc_id", "text").union(spark.createDataFrame([(50 + i, t) for i, t in enumerate(made_up)], "doc_id long, text string"))
     pieces = queries.packed(documents, path).toPandas()
     expected = Counter()
@@ -157,6 +162,28 @@ def test_pieces_hold_every_token_once(spark, odd_documents):
         assert sequence.offset.tolist() == (sequence.length.cumsum() - sequence.length).tolist() and sequence.length.sum() <= 4096
 
 
+def test_segments_and_loss_tokens_bind_too(spark):
+    """The next example is always the fitting one with the largest dot product."""
+    chance = random.Random(8)
+    limits = {"length": 100, "segments": 4, "loss": 30}
+    rows = [(i, chance.randint(1, 60), 1, chance.randint(0, 25)) for i in range(300)]
+    found = pack(spark.createDataFrame(rows, "id long, length long, segments long, loss long").coalesce(1), limits, "length").toPandas()
+    packed = found.sort_values(["sequence_id", "offset"]).groupby("sequence_id")
+    waiting = {r[0]: np.array(r[1:]) / [100, 4, 30] for r in rows}
+    scores = lambda room: {i: float(n @ room) for i, n in waiting.items() if (n <= room + 1e-12).all()}
+    for _, sequence in packed:
+        room = np.ones(3)
+        for i in sequence.id:
+            fitting = scores(room)
+            assert fitting[i] >= max(fitting.values()) - 1e-12
+            room = room - waiting.pop(i)
+        assert not scores(room)
+    assert not waiting
+    sums = packed[["length", "segments", "loss"]].sum()
+    assert (sums <= list(limits.values())).all().all()
+    assert (sums.segments == 4).any() and (sums.loss >= 28).any() and (sums.length >= 95).any()
+
+
 def test_archives_round_trip(spark, tmp_path):
     pages = [(3, "http://b.example.org/x?y#z", "<p>é</p>"), (1, None, "<p>é</p>"), (2, "no scheme", None), (5, "http://a.example.org", ""), (3, "http://b.example.org/x?y#z", "<p>é</p>"), (None, "http://a.example.org", "<p>é</p>")]
     captures = warc.write_archives(spark.createDataFrame(pages, "page_id long, url string, html string"), f"{tmp_path}/archive")
