@@ -38,6 +38,7 @@ CROWDED = 256  # larger buckets are split
 USUAL_DEPTH = 4  # levels of buckets that the number of runs allows for at first
 BLOCK = 1024  # rows of a bucket or group that are compared in one place
 COLUMNS = 4096  # tokens that are compared at a time
+SLICE = 1 << 19  # tokens that are sent down to deeper buckets at a time
 SKETCH = 128
 ORDERS = mix(np.arange(1, SKETCH + 1, dtype=np.uint64)) | np.uint64(1)
 _DOC_BITS = 20
@@ -85,12 +86,21 @@ def first_buckets(tokens: np.ndarray, owner: np.ndarray, size: np.ndarray, thres
 
 
 def split_buckets(text: np.ndarray, node: np.ndarray, tokens: np.ndarray, offsets: np.ndarray, threshold: float) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The buckets inside ``node`` that each ``text`` goes to: text, bucket and the bucket around it."""
+    """The buckets inside ``node`` that each ``text`` goes to: text, bucket and the bucket around it.
+
+    A text's tokens are drawn anew for each of its buckets, ``SLICE`` of them at a time."""
     size = np.diff(offsets)[text]
-    group = np.repeat(np.arange(len(text)), size)
-    inside = np.repeat(offsets[text] - (np.cumsum(size) - size), size) + np.arange(len(group))
-    at, deeper = _chosen(tokens[inside], node[group], (1 / (threshold * size))[group])
-    return text[group[at]], deeper, node[group[at]]
+    ends = np.cumsum(size)
+    found, lo = [(text[:0], node[:0], node[:0])], 0
+    while lo < len(text):
+        hi = max(lo + 1, int(np.searchsorted(ends, ends[lo] - size[lo] + SLICE, side="right")))
+        own = size[lo:hi]
+        group = lo + np.repeat(np.arange(hi - lo), own)
+        inside = np.repeat(offsets[text[lo:hi]] - (np.cumsum(own) - own), own) + np.arange(len(group))
+        at, deeper = _chosen(tokens[inside], node[group], (1 / (threshold * size))[group])
+        found.append((text[group[at]], deeper, node[group[at]]))
+        lo = hi
+    return tuple(np.concatenate(x) for x in zip(*found))
 
 
 def sketches(tokens: np.ndarray, owner: np.ndarray, n: int) -> np.ndarray:

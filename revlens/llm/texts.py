@@ -34,17 +34,19 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 BYTE_VALUES = mix(np.arange(1, 257, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
 BYTE_BASE, WORD_BASE = 0x2545F4914F6CDD1D, 0xD6E8FEB86659FD93
+KEPT_POWERS = 1 << 21  # longer texts are rare
 _powers: dict[int, np.ndarray] = {}
 
 
 def powers(base: int, n: int) -> np.ndarray:
-    """``base ** 0 .. base ** (n - 1)`` modulo 2 ** 64, kept for the next call."""
+    """``base ** 0 .. base ** (n - 1)`` modulo 2 ** 64, kept for the next call unless they are very many."""
     have = _powers.get(base)
     if have is None or len(have) < n:
         have = np.full(max(n, 1 << 16), base, dtype=np.uint64)
         have[0] = 1
         np.multiply.accumulate(have, out=have)
-        _powers[base] = have
+        if n <= KEPT_POWERS:
+            _powers[base] = have
     return have[:n]
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import tracemalloc
 import zlib
 from collections import Counter
 
@@ -12,7 +13,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from revlens.llm import chosen_path, queries, warc
+from revlens.llm import chosen_path, filters, queries, warc
 from revlens.llm.chosen_path import near_duplicates
 from revlens.llm.components import components
 from revlens.llm.line_frequency import judge_quality
@@ -33,6 +34,32 @@ def test_quality_measures(odd_documents):
         repeated = {j for i in range(len(words) - 7) if windows[tuple(words[i : i + 8])] > 1 for j in range(i, i + 8)}
         assert (r.n_words, r.word_chars, r.n_repeat_words) == (len(words), sum(map(len, words)), len(repeated))
         assert r.base_failed == (len(words) < 20 or 100 * len(repeated) > 30 * len(words))
+        lines = [line for line in (r.original or "").split("\n") if split(line)]
+        assert r.n_symbols == len(re.findall(r"[#*$%&|<>]", r.original or ""))
+        assert r.n_dup_lines == len(lines) - len(set(lines))
+
+
+def test_frequent_lines_against_brute_force(spark, prose):
+    """Pages under a numbered notice and a footer, on hosts of different sizes."""
+    rows = []
+    for host in range(12):
+        footer = "\n".join(prose(1000 * host + i, 64) for i in range(5))
+        for page in range(12 + 3 * host):
+            own = prose(10_000 + 100 * host + page, 8 if page % 3 else 120)
+            rows.append((len(rows), f"h{host}", f"{own}\nPage  {page} of this site, see {prose(host, 12)}\n{footer if page % 5 else footer.upper()}"))
+        rows += [(len(rows) + i, f"h{host}", rows[-1][2]) for i in range(30)]  # one page, published many times
+    normal = lambda line: " ".join(split(line.lower()))
+    holders, texts = Counter(), {(host, text) for _, host, text in rows}
+    for host, text in texts:
+        holders.update({(host, normal(line)) for line in text.split("\n")})
+    pages = Counter(host for host, _ in texts)
+    found = {r.doc_id: r for r in judge_quality(spark.createDataFrame(rows, "doc_id long, source string, text string")).collect()}
+    for doc, host, text in rows:
+        common = [line for line in text.split("\n") if holders[host, normal(line)] >= max(20, 0.02 * pages[host])]
+        removed, n = sum(len(split(line)) for line in common), len(split(text))
+        assert found[doc].n_boilerplate_words == removed
+        assert found[doc].kept == (not found[doc].base_failed and n - removed >= 0.2 * n)
+    assert len({r.kept for r in found.values()}) == 2
 
 
 def test_boilerplate_empties_documents_but_copies_do_not(spark, prose):
@@ -230,3 +257,26 @@ def test_components_of_chains_and_groups(spark):
     roots = {r.node: r.root for r in components(spark.createDataFrame(links, "a long, b long")).collect()}
     assert {frozenset(n for n in roots if roots[n] == root) for root in roots.values()} == {frozenset(range(10)), frozenset(range(20, 40)), frozenset({50, 51, 52})}
     assert components(spark.createDataFrame([], "a long, b long")).isEmpty()
+
+
+def test_splitting_crowded_buckets_takes_bounded_memory():
+    """A text of several megabytes that is in many crowded buckets."""
+    tokens = np.unique(np.random.default_rng(1).integers(0, 1 << 62, 700_000).astype(np.uint64))
+    many, offsets = np.zeros(60, np.int64), np.array([0, len(tokens)])
+    nodes = np.arange(1, 61, dtype=np.uint64)
+    tracemalloc.start()
+    text, deeper, around = chosen_path.split_buckets(many, nodes, tokens, offsets, 0.8)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 100 << 20
+    alone = [chosen_path.split_buckets(many[:1], nodes[i : i + 1], tokens, offsets, 0.8) for i in range(60)]
+    assert np.array_equal(deeper, np.concatenate([x[1] for x in alone])) and np.array_equal(around, np.concatenate([x[2] for x in alone]))
+
+
+def test_full_filters_only_let_more_through(spark):
+    values = np.random.default_rng(2).integers(-(1 << 62), 1 << 62, 5000)
+    rows = spark.createDataFrame([(int(v),) for v in values], "v long")
+    others = np.random.default_rng(3).integers(-(1 << 62), 1 << 62, 5000).view(np.uint64)
+    for bits, at_most in ((filters.MOST_BITS, 0.1), (1 << 12, 1.0)):
+        filled = filters.bit_filter(rows, "v", bits)
+        assert filters.holds(filled, values.view(np.uint64)).all() and filters.holds(filled, others).mean() <= at_most
