@@ -10,36 +10,11 @@ def _c(col: Column | str) -> Column:
     return F.col(col) if isinstance(col, str) else col
 
 
-def as_double(vec: Column | str) -> Column:
-    return F.transform(_c(vec), lambda x: x.cast("double"))
-
-
 def dot(a: Column | str, b: Column | str) -> Column:
     prods = F.zip_with(_c(a), _c(b), lambda x, y: x.cast("double") * y.cast("double"))
     return F.aggregate(prods, F.lit(0.0).cast("double"), lambda acc, v: acc + v)
 
 
-def squared_norm(a: Column | str) -> Column:
-    return F.aggregate(
-        _c(a), F.lit(0.0).cast("double"), lambda acc, x: acc + x.cast("double") * x.cast("double")
-    )
-
-
-def norm(a: Column | str) -> Column:
-    return F.sqrt(squared_norm(a))
-
-
-def cosine_similarity(a: Column | str, b: Column | str) -> Column:
-    """Dot product over the product of norms; 0 when either vector is all
-    zeros, null when either is null."""
-    na, nb = norm(a), norm(b)
-    return (
-        F.when(_c(a).isNull() | _c(b).isNull(), F.lit(None).cast("double"))
-        .when((na == 0) | (nb == 0), F.lit(0.0))
-        .otherwise(dot(a, b) / (na * nb))
-    )
-
-
 def squared_distance(a: Column | str, b: Column | str) -> Column:
     diffs = F.zip_with(_c(a), _c(b), lambda x, y: x.cast("double") - y.cast("double"))
     return F.aggregate(diffs, F.lit(0.0).cast("double"), lambda acc, d: acc + d * d)
