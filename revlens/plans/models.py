@@ -28,12 +28,13 @@ from revlens.models.inference import (
 )
 from revlens.models.services import chat_service, embedding_service, model_name, sentiment_service, summary_service
 from revlens.evaluation.kmeans import kmeans_clusters
-from revlens.operators.dedup import keep_first
+from revlens.operators.dedup import RECORD_ORDER, keep_first
 from revlens.operators.filters import drop_empty_text
-from revlens.operators.groups import group_keywords
+from revlens.operators.groups import group_examples, group_keywords
 from revlens.operators.similarity import nearest_category
 from revlens.operators.usage import embedding_usage
 from revlens.operators.ranking import CAT
+from revlens.plans.enrich import ENRICH_TABLES, attached_reviews
 from revlens.plans.prepare import clean_reviews
 from revlens.plans.ranking import Ranking, digests, prompts, saved_ranking
 from revlens.sources.json_io import export_json_array
@@ -166,26 +167,80 @@ def report(
 def product_clusters(
     spark: SparkSession, data_dir: str, k: int = 10, seed: int = 42, factory: Callable = HashingEmbedder
 ) -> DataFrame:
-    """``product_text, product_cluster, cluster_label`` for the distinct
-    simplified product texts of the reviews kept after text deduplication."""
-    clean = clean_reviews(spark, data_dir).withColumn("review_text", merge_title_text("title", "text"))
-    kept = drop_empty_text(clean, "review_text")
-    firsts = keep_first(kept.select("review_text", "new_id", "name", "keys"), ["review_text"], ["new_id"])
-    pairs = firsts.select("name", "keys").distinct()
-    texts = pairs.select(clean_product_text(clean_product_name("name"), "keys").alias("product_text"))
-    distinct = texts.filter(F.col("product_text") != "").distinct()
-    path = storage.stage_path(spark, "product_text_vectors", _fp(spark, data_dir, model_name(factory)))
-    vectors = storage.read_or_build(
-        spark, path, lambda: embed_text(distinct, "product_text", ["product_text"], factory, 32)
-    )
-    clusters = kmeans_clusters(vectors, "vector", k, seed, ["product_text"]).withColumnRenamed(
-        "cluster", "product_cluster"
-    )
-    ordered = clusters.withColumn("__order", F.col("product_text"))
-    labels = group_keywords(ordered, "product_cluster", "product_text", "__order")
-    return clusters.join(labels.select("product_cluster", "cluster_label"), "product_cluster", "left").select(
-        "product_text", "product_cluster", "cluster_label"
-    )
+    """``src_file, src_pos, product_text, product_cluster, cluster_label`` for the distinct
+    simplified product texts of the reviews kept after text deduplication; the first two
+    name the first of these reviews with the text.  Written once."""
+
+    def texts() -> DataFrame:
+        clean = clean_reviews(spark, data_dir).withColumn("review_text", merge_title_text("title", "text"))
+        kept = drop_empty_text(clean, "review_text").select("review_text", "new_id", "name", "keys", *RECORD_ORDER)
+        described = clean_product_text(clean_product_name("name"), "keys").alias("product_text")
+        products = keep_first(kept, ["review_text"], ["new_id"]).select(described, *RECORD_ORDER)
+        distinct = keep_first(products.where(F.col("product_text") != ""), ["product_text"])
+        return embed_text(distinct, "product_text", ["product_text", *RECORD_ORDER], factory, 32)
+
+    def clusters() -> DataFrame:
+        path = storage.stage_path(spark, "product_text_vectors", _fp(spark, data_dir, model_name(factory), "first reviews"))
+        vectors = storage.read_or_build(spark, path, texts)
+        found = kmeans_clusters(vectors, "vector", k, seed, [*RECORD_ORDER, "product_text"])
+        found = storage.write_fresh(found.withColumnRenamed("cluster", "product_cluster"), "unlabelled_clusters")
+        labels = group_keywords(found, "product_cluster", "product_text", "product_text")
+        return found.join(labels.select("product_cluster", "cluster_label"), "product_cluster", "left")
+
+    path = storage.stage_path(spark, "product_clusters", _fp(spark, data_dir, model_name(factory), k, seed))
+    columns = [*RECORD_ORDER, "product_text", "product_cluster", "cluster_label"]
+    return storage.read_or_build(spark, path, clusters).select(*columns)
+
+
+def cluster_examples(clusters: DataFrame, n: int = 5) -> DataFrame:
+    """The first ``n`` product texts of each cluster, in the order of their reviews, beside
+    the cluster's label and its number of ``products``."""
+    sizes = clusters.groupBy("product_cluster").agg(F.count(F.lit(1)).alias("products"))
+    placed = clusters.withColumn("place", F.struct(*RECORD_ORDER))
+    firsts = group_examples(placed, "product_cluster", "place", ["src_pos", "product_text", "cluster_label"], n)
+    return firsts.drop("place").join(sizes, "product_cluster")
+
+
+def filled_predictions(
+    spark: SparkSession, data_dir: str, sentiment: Callable = LexiconSentiment, embed: Callable = HashingEmbedder
+) -> DataFrame:
+    """Every clean review's sentiment and category: the saved ones where there are any,
+    else the models' own, marked by ``new_sentiment`` and ``new_category``.
+
+    A new category is the saved one whose name is most similar to the review, both
+    embedded by the same model.  Without saved categories there is none to choose.
+    """
+    labeller, embedder = sentiment_service(sentiment), embedding_service(embed)
+
+    def build() -> DataFrame:
+        unlabelled, uncategorized = F.col("sentiment").isNull(), F.col(CAT).isNull()
+        # Written, as three steps read it; only reviews that a model must see keep their text.
+        known = storage.write_fresh(
+            attached_reviews(spark, data_dir).select(
+                "src_pos",
+                "sentiment",
+                CAT,
+                F.when(unlabelled, sentiment_input("title", "text")).alias("to_label"),
+                F.when(uncategorized, F.col("name_title_text")).alias("to_embed"),
+            ),
+            "known_predictions",
+        )
+        labels = labelled(known.where(unlabelled).select("src_pos", "to_label"), "to_label", ["src_pos"], lambda rows: ask_once(rows, "to_label", labeller))
+        vectors = ask_once(known.where(uncategorized).select("src_pos", "to_embed"), "to_embed", embedder)
+        names = load_table(spark, data_dir, "category_vectors").select("ordinal", "category")
+        near = nearest_category(vectors, ask_once(names, "category", embedder))
+        both = known.join(labels.select("src_pos", F.col("sentiment").alias("own_sentiment")), "src_pos", "left")
+        both = both.join(near.select("src_pos", F.col("category").alias("own_category")), "src_pos", "left")
+        return both.select(
+            "src_pos",
+            F.coalesce("sentiment", "own_sentiment").alias("sentiment"),
+            unlabelled.alias("new_sentiment"),
+            F.coalesce(CAT, "own_category").alias(CAT),
+            uncategorized.alias("new_category"),
+        )
+
+    key = tables_fingerprint(spark, data_dir, ENRICH_TABLES, labeller.name, embedder.name)
+    return storage.read_or_build(spark, storage.stage_path(spark, "filled_predictions", key), build)
 
 
 # Jobs ------------------------------------------------------------------
@@ -239,3 +294,9 @@ def cluster_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
     return product_clusters(spark, data_dir)
 
 
+def kmeans_cluster_examples_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return cluster_examples(product_clusters(spark, data_dir))
+
+
+def fill_missing_predictions_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    return filled_predictions(spark, data_dir)

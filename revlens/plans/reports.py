@@ -18,10 +18,9 @@ from revlens.plans.prepare import clean_reviews, landing_reviews, prepare_review
 from revlens.plans.ranking import Ranking, saved_ranking
 from revlens.tables import tables_fingerprint
 
-SITE_COLUMNS = [
-    "side", CAT, "id", "name", "imageURLs", "count_new_id", "count_positive", "count_negative", "count_doRecommend",
-    "sum_rating", "total_score_1", "best_rank_in_category", "worst_rank_in_category", "summary_reviews_string", "llm_summary",
-]
+COUNTS = ["count_new_id", "count_positive", "count_negative", "count_doRecommend"]
+RANKING = ["sum_rating", "total_score_1", "best_rank_in_category", "worst_rank_in_category"]
+SITE_COLUMNS = ["side", CAT, "id", "name", "imageURLs", *COUNTS, *RANKING, "summary_reviews_string", "llm_summary"]
 
 
 def modelled_ranking(

@@ -63,5 +63,5 @@ def test_embedding_usage_goes_by_position(spark):
     found = embedding_usage(rows).orderBy("batch_no").collect()
     assert [(r.batch_no, r.reviews, r.tokens, r.total_tokens) for r in found] == [
         (1, 100, 5050, 5050), (2, 100, 15050, 20100), (3, 50, 11275, 31375),
-    ]
+    ]
     assert found[1].cost == 0.000301 and found[2].total_cost == 31375 / 1e6 * 0.02

@@ -29,6 +29,17 @@ def test_every_product_text_has_a_labelled_cluster(spark, small_dir):
         assert label and all(word.strip() in texts for word in label.split(","))
 
 
+def test_examples_are_the_first_products_of_each_cluster(spark, small_dir):
+    clusters = models.cluster_products_job(spark, small_dir).collect()
+    rows = models.kmeans_cluster_examples_job(spark, small_dir).collect()
+    expected = set()
+    for cluster in {r.product_cluster for r in clusters}:
+        own = sorted((r for r in clusters if r.product_cluster == cluster), key=lambda r: (r.src_file, r.src_pos))
+        expected |= {(cluster, i, r.src_pos, r.product_text, r.cluster_label, len(own)) for i, r in enumerate(own[:5], 1)}
+    columns = ["product_cluster", "position", "src_pos", "product_text", "cluster_label", "products"]
+    assert {tuple(r[c] for c in columns) for r in rows} == expected and len(rows) == len(expected)
+
+
 def test_labelled_reviews_survive_the_csv_export(spark, small_dir):
     back = exchange.export_labelled_csv_job(spark, small_dir)
     text = {int(r.src_pos): r.asDict() for r in back.collect()}

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from revlens.models.backends import ExtractiveSummarizer, HashingEmbedder, KeywordTopics, LexiconSentiment, TopicVotes
 from revlens.models.calls import ask_once, call_log
 from revlens.models.services import embedding_service, model_name, sentiment_service
-from revlens.plans import models, reports
+from revlens.plans import enrich, models, reports
 from revlens.plans.prepare import clean_reviews
 
 BACKENDS = {
@@ -135,3 +135,25 @@ def test_refreshed_report_asks_only_for_changed_prompts(spark, small_dir, tmp_pa
     assert any(r.reused for r in rows) and not all(r.reused for r in rows)
     asked = sent(tmp_path, "summary")
     assert len(asked) == len(set(asked)) and set(asked) == old_prompts | {r.prompt for r in new.values()}
+
+
+@pytest.mark.parametrize("folder", ["small_dir", "odd_dir"])
+def test_models_fill_only_missing_predictions(spark, folder, request, tmp_path):
+    data_dir = request.getfixturevalue(folder)
+    backends = {kind: functools.partial(Watched, str(tmp_path), kind) for kind in ("sentiment", "embed")}
+    rows = {r.src_pos: r for r in models.filled_predictions(spark, data_dir, **backends).collect()}
+    saved = {r.src_pos: r for r in enrich.attached_reviews(spark, data_dir).collect()}
+    names = {r.category for r in spark.read.parquet(f"{data_dir}/category_vectors.parquet").collect()}
+    assert set(rows) == set(saved)
+    for src_pos, r in rows.items():
+        sentiment, category = saved[src_pos].sentiment, saved[src_pos].predicted_product_category
+        assert r.new_sentiment == (sentiment is None) and r.sentiment == (sentiment or r.sentiment) in ("positive", "negative", "neutral")
+        assert r.new_category == (category is None) and r.predicted_product_category == (category or r.predicted_product_category) in names
+    assert any(r.new_sentiment for r in rows.values()) and any(r.new_category for r in rows.values())
+
+    asked = {kind: sent(tmp_path, kind) for kind in backends}
+    missing = {saved[p].name_title_text for p, r in rows.items() if r.new_category}
+    assert sorted(asked["embed"]) == sorted(missing | names)
+    assert 0 < len(asked["sentiment"]) <= sum(r.new_sentiment for r in rows.values())
+    models.filled_predictions(spark, data_dir, **backends).collect()
+    assert {kind: len(sent(tmp_path, kind)) for kind in backends} == {kind: len(texts) for kind, texts in asked.items()}
