@@ -97,7 +97,7 @@ def test_repaired_messages(spark):
         (2, 0, "user", "Hello."), (2, 1, "user", "Hello."), (2, 2, "assistant", "Hi!"), (2, 5, "assistant", "  "),
         (3, None, "user", "One."), (3, 4, "user", "Two."), (3, 4, None, None),
         (None, 0, "user", "Nobody."),
-    ]
+    ]
     rows = spark.createDataFrame([(*t, "extra") for t in turns], "conv_id long, turn long, role string, text string, audit string")
     repair = repair_conversations(rows)
     summary = {r.conv_id: r for r in repair.summary.collect()}
