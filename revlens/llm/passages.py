@@ -93,8 +93,11 @@ def repeated_windows(documents: DataFrame, key: str, text: str, size: int) -> Da
             yield pa.RecordBatch.from_arrays([ids, pa.array(hashes.view(np.int64)), pa.array(_places(w, at))], names=["_id", "window", "place"])
 
     candidates = written(rows.mapInArrow(windows, "_id long, window long, place long"), "repeated-windows")
-    reference = candidates.groupBy("window").agg(F.min(last).alias("_first"))
-    found = candidates.join(reference, "window").where(F.col("_first") < last)
+    reference = candidates.groupBy("window").agg(F.min(last).alias("_first"), F.max(last).alias("_last"))
+    # Written, so that Spark sees its size and can split a very common window among tasks:
+    # it does so only where both sides of a join are dealt out for that join.
+    repeated = written(reference.where("_first < _last").drop("_last"), "repeated-references")
+    found = candidates.join(repeated, "window").where(F.col("_first") < last)
     place = F.col("place")
     return found.groupBy("_id", F.shiftright(place, _KEY_SHIFT).alias("_text")).agg(
         F.sort_array(F.collect_set(place.bitwiseAND(F.lit((1 << _KEY_SHIFT) - 1)).cast("int"))).alias("_found")
