@@ -76,16 +76,17 @@ def fit_languages(
     key: str = "doc_id",
     per_language: int = 2000,
     buckets: int = 1 << 15,
-    max_languages: int = 500,
+    model_bytes: int = 1 << 28,
 ) -> LanguageModel:
     """Learn from about ``per_language`` documents of each language, chosen by
-    the hash of ``key``.  Rows without a label or a key teach nothing.  Of more
-    than ``max_languages`` labels the most frequent are learned, which bounds
-    the model.  Without any labelled text the model knows no language."""
+    the hash of ``key``.  Rows without a label or a key teach nothing.  Every label
+    is learned; with more languages than fit into ``model_bytes`` (2,048 at the
+    defaults) n-grams share fewer buckets, so the model that is broadcast stays
+    bounded.  Without any labelled text the model knows no language."""
     labelled = documents.where(F.col(label).isNotNull() & F.col(key).isNotNull()).select(key, text, label)
-    known = labelled.groupBy(label).count().orderBy(F.desc("count"), label).limit(max_languages)
-    languages = tuple(sorted(r[0] for r in known.collect()))
-    sample = sample_by_class(labelled.where(F.col(label).isin(*languages)), key, label, per_language)
+    languages = tuple(sorted(r[0] for r in labelled.select(label).distinct().collect()))
+    buckets = max(1, min(buckets, model_bytes // (4 * max(1, len(languages)))))
+    sample = sample_by_class(labelled, key, label, per_language)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         totals: dict[str, np.ndarray] = {}

@@ -13,9 +13,9 @@ def fold(key: Column, folds: int) -> Column:
 
 def sample_by_class(rows: DataFrame, key: str, label: str, per_class: int) -> DataFrame:
     """About ``per_class`` rows of every class (all of a smaller one), chosen by
-    the hash of ``key``, so that a rerun takes the same rows.  Callers see to it
-    that classes are few (at most 500): their sizes are broadcast, so that no text
-    is shuffled for rows that are not taken."""
+    the hash of ``key``, so that a rerun takes the same rows.  One number for each
+    class is broadcast, so that no text is shuffled for rows that are not taken; the
+    classes are those of a model that is broadcast itself."""
     sizes = rows.groupBy(label).agg(F.count(F.lit(1)).alias("_size"))
     share = F.pmod(F.xxhash64(F.col(key), F.lit("training sample")), F.lit(1_000_000)) / 1_000_000
     return rows.join(F.broadcast(sizes), label).where(share * F.col("_size") < per_class).drop("_size")
