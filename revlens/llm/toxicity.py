@@ -14,7 +14,7 @@ beginning of one.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -118,6 +118,18 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, text: str = "text
     return add_columns(documents, text, SCORE, lambda column: score_texts(column, shared.value))
 
 
+def word_entries(words: list[str]) -> set[str]:
+    """The words themselves and their beginnings, as lexicon entries."""
+    own = set(words)
+    return {f" {w} " for w in own} | {f" {w[:n]}" for w in own for n in BEGINNINGS if len(w) > n}
+
+
+def phrases_with(words: list[str], entries: Iterable[str]) -> set[str]:
+    """All two neighbouring words of which one has an entry of a lexicon."""
+    known = {w for w in set(words) if not word_entries([w]).isdisjoint(entries)}
+    return {f"{a} {b}" for a, b in zip(words, words[1:]) if a in known or b in known} if known else set()
+
+
 def fit_toxicity(
     documents: DataFrame,
     labels: DataFrame,
@@ -126,15 +138,21 @@ def fit_toxicity(
     label: str = "toxic",
     per_class: int = 4000,
     min_documents: int = 3,
-    max_entries: int = 5000,
+    evidence: float = 5.0,
     exceptions: tuple[str, ...] = (),
 ) -> ToxicityModel:
-    """Learn a lexicon and its weights from about ``per_class`` documents of each label.
+    """Learn a lexicon, its weights and its exceptions from about ``per_class`` documents
+    of each label.
 
     An entry is a word or the beginning of one that at least ``min_documents``
     toxic documents contain and that is many times likelier there; its weight
-    is the logarithm of that ratio.  The ``max_entries`` strongest are kept.  A
-    logistic regression on the same sample turns sums into probabilities.
+    is the logarithm of that ratio.  It must be too frequent there for chance: were it
+    equally likely everywhere, that would happen with a probability below
+    ``exp(-evidence)``.  Two neighbouring words of which one is in the
+    lexicon are an exception if at least ``min_documents`` clean documents have them
+    and they are likelier there; ``exceptions`` are added to these.  A logistic
+    regression on the same sample turns sums into probabilities.  The sample bounds
+    the lexicon, and with it what is broadcast.
     Labels that are null, or of unknown documents, teach nothing; a key
     labelled twice counts as toxic if either label says so.
     """
@@ -143,30 +161,34 @@ def fit_toxicity(
     chosen = sample_by_class(known, key, "_toxic", per_class)
     sample = documents.select(key, text).join(F.broadcast(chosen), key).select(text, F.col("_toxic").cast("int"))
 
-    def occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: tuple[Counter, Counter] = (Counter(), Counter())
-        for batch in batches:
-            for lo, hi in runs(batch.column(0)):
-                folded, starts = fold(batch.column(0).slice(lo, hi - lo))
-                for i, toxic in enumerate(batch.column(1).slice(lo, hi - lo).to_pylist()):
-                    own = set(folded[starts[i] : starts[i + 1]].split())
-                    totals[toxic].update({f" {w} " for w in own} | {f" {w[:n]}" for w in own for n in BEGINNINGS if len(w) > n})
-        entries = list(totals[1].keys() | totals[0].keys())
-        counts = [pa.array([t[e] for e in entries], pa.int64()) for t in totals]
-        yield pa.RecordBatch.from_arrays([pa.array(entries, pa.string()), *counts], names=["entry", "clean", "toxic"])
-
     sizes = dict(chosen.groupBy("_toxic").count().collect())
     n_clean, n_toxic = sizes.get(0, 0) + 1, sizes.get(1, 0) + 1
-    weight = F.log((F.sum("toxic") + 0.1) / n_toxic) - F.log((F.sum("clean") + 0.1) / n_clean)
-    found = (
-        sample.mapInArrow(occurrences, "entry string, clean long, toxic long")
-        .groupBy("entry")
-        .agg(F.sum("toxic").alias("n"), weight.alias("weight"))
-        .where((F.col("n") >= min_documents) & (F.col("weight") > 2.0))
-        .orderBy(F.desc(F.col("weight") * F.sqrt("n")), "entry")
-        .limit(max_entries)
-    )
-    rows = found.collect()
+    likelier = F.log((F.sum("toxic") + 0.1) / n_toxic) - F.log((F.sum("clean") + 0.1) / n_clean)
+
+    def occurrences(entries_of: Callable[[list[str]], set[str]]) -> DataFrame:
+        """How many clean and toxic documents have each entry that ``entries_of`` finds in
+        a document's words, and the entry's weight."""
+
+        def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            totals: tuple[Counter, Counter] = (Counter(), Counter())
+            for batch in batches:
+                for lo, hi in runs(batch.column(0)):
+                    folded, starts = fold(batch.column(0).slice(lo, hi - lo))
+                    for i, toxic in enumerate(batch.column(1).slice(lo, hi - lo).to_pylist()):
+                        totals[toxic].update(entries_of(folded[starts[i] : starts[i + 1]].split()))
+            entries = list(totals[1].keys() | totals[0].keys())
+            counts = [pa.array([t[e] for e in entries], pa.int64()) for t in totals]
+            yield pa.RecordBatch.from_arrays([pa.array(entries, pa.string()), *counts], names=["entry", "clean", "toxic"])
+
+        counted = sample.mapInArrow(count, "entry string, clean long, toxic long").groupBy("entry")
+        return counted.agg(F.sum("toxic").alias("n"), F.sum("clean").alias("n_clean"), likelier.alias("weight"))
+
+    # Chernoff's bound for as many toxic ones among all documents with the entry.
+    clean, expected = F.col("n_clean"), n_toxic / (n_toxic + n_clean)
+    every = F.col("n") + clean
+    surprise = F.col("n") * F.log(F.col("n") / every / expected) + F.when(clean > 0, clean * F.log(clean / every / (1 - expected))).otherwise(0)
+    strong = (F.col("n") >= min_documents) & (F.col("weight") > 2.0) & (surprise > evidence)
+    rows = occurrences(word_entries).where(strong).collect()
     # A beginning that stands for one word only is left to that word.
     within: Counter = Counter()
     for r in rows:
@@ -174,6 +196,8 @@ def fit_toxicity(
             for n in BEGINNINGS:
                 within[r.entry[: n + 1]] = max(within[r.entry[: n + 1]], r.n)
     weights = {r.entry: float(r.weight) for r in rows if r.entry.endswith(" ") or r.n > 1.1 * within[r.entry]}
+    harmless = occurrences(lambda words: phrases_with(words, weights)).where((F.col("n_clean") >= min_documents) & (F.col("weight") < 0))
+    exceptions = tuple(sorted({*exceptions, *(r.entry for r in harmless.collect())}))
 
     def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -183,7 +207,7 @@ def fit_toxicity(
 
     points = sample.mapInArrow(sums, "x double, y int").toArrow()
     slope, offset = _logistic(points["x"].to_numpy(), points["y"].to_numpy())
-    return ToxicityModel(weights, tuple(exceptions), slope, offset)
+    return ToxicityModel(weights, exceptions, slope, offset)
 
 
 def _logistic(x: np.ndarray, y: np.ndarray) -> tuple[float, float]:

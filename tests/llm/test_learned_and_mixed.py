@@ -9,7 +9,7 @@ import corpus_pipeline
 from revlens.llm import queries
 from revlens.llm.language_id import fit_languages, predict_languages
 from revlens.llm.mixing import mix_sources, repeated, repeating_weights, source_targets
-from revlens.llm.toxicity import ToxicityModel, score_toxicity
+from revlens.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 
 
 def test_languages_of_held_out_documents(spark, sf_dir):
@@ -32,6 +32,26 @@ def test_folding_exceptions_and_length(spark):
     assert [r.predicted for r in score_toxicity(rows, model).orderBy("doc_id").collect()] == [1, 1, 1, 0, 0, 0, 0]
 
 
+def test_harmless_phrases_are_learned(spark, prose):
+    # Made-up texts: one insult, and a phrase in which the same word is harmless.
+    rows = [(i, f"{prose(i, 20)} {'you zounder' if i % 3 == 0 else 'river zounder' if i % 3 == 1 and i < 60 else 'plain'} {prose(-i - 1, 20)}") for i in range(600)]
+    documents = spark.createDataFrame(rows, "doc_id long, text string")
+    model = fit_toxicity(documents, documents.select("doc_id", (F.col("doc_id") % 3 == 0).cast("int").alias("toxic")))
+    assert " zounder " in model.weights and "river zounder" in model.exceptions and "you zounder" not in model.exceptions
+    asked = spark.createDataFrame([(1, "a river zounder"), (2, "you zounder")], "doc_id long, text string")
+    assert [r.predicted for r in score_toxicity(asked, model).orderBy("doc_id").collect()] == [0, 1]
+
+
+def test_every_language_is_learned(spark):
+    # Made-up languages, each with a word of its own.
+    word = lambda i: "".join(chr(97 + i // 26**p % 26) for p in range(3)) * 3
+    documents = spark.createDataFrame([(i, f"{word(i * 7)} {word(i * 7)}", f"l{i}") for i in range(700)], "doc_id long, text string, lang string")
+    for size in (1 << 28, 1 << 23):
+        model = fit_languages(documents, model_bytes=size)
+        assert len(model.languages) == 700 and model.log_probabilities.nbytes <= size + 4 * 700
+        assert predict_languages(documents, model).where("lang = lang_pred").count() > 690
+
+
 def test_targets_share_out_what_is_cut_off(spark):
     rows = spark.createDataFrame([("a", 10, 5.0), ("b", 1000, 2.0), ("c", 400, 1.0), (None, 0, 5.0)], "s string, source_size long, weight double")
     found = {r.s: r.target for r in source_targets(rows).collect()}
