@@ -14,7 +14,7 @@ beginning of one.
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Container, Iterator
 from dataclasses import dataclass
 from functools import cache
 
@@ -124,9 +124,9 @@ def word_entries(words: list[str]) -> set[str]:
     return {f" {w} " for w in own} | {f" {w[:n]}" for w in own for n in BEGINNINGS if len(w) > n}
 
 
-def phrases_with(words: list[str], entries: Iterable[str]) -> set[str]:
+def phrases_with(words: list[str], entries: Container[str]) -> set[str]:
     """All two neighbouring words of which one has an entry of a lexicon."""
-    known = {w for w in set(words) if not word_entries([w]).isdisjoint(entries)}
+    known = {w for w in set(words) if f" {w} " in entries or any(f" {w[:n]}" in entries for n in BEGINNINGS)}
     return {f"{a} {b}" for a, b in zip(words, words[1:]) if a in known or b in known} if known else set()
 
 
