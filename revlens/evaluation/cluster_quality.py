@@ -1,8 +1,8 @@
 """Separation scores of labelled vectors: Calinski-Harabasz, Davies-Bouldin
 and the silhouette (exact, or estimated from a seeded sample).
 
-Per-label sums come from one exploded aggregation (label, dimension) with
-map-side combining; the label-level tables have at most labels x dimensions
+Every task adds its vectors up by label, so only one sum per task and label is
+shuffled; the label-level tables have at most labels x dimensions
 rows, so the label-pair step of Davies-Bouldin stays small however many
 points there are.  The exact silhouette compares every point with every other,
 block by block: its time grows with the square of the points, its memory does
@@ -35,8 +35,18 @@ def labelled_points(df: DataFrame, key: str, vec: str, label: str) -> DataFrame:
 
 def label_centroids(points: DataFrame) -> DataFrame:
     """Long form ``label, dim, n, mean`` of the per-label mean vectors."""
-    exploded = points.select("label", F.posexplode("vec").alias("dim", "x"))
-    sums = exploded.groupBy("label", "dim").agg(F.count(F.lit(1)).alias("n"), F.sum("x").alias("s"))
+
+    def added_up(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        totals: dict[tuple[str, int], tuple[int, np.ndarray]] = {}
+        for batch in batches:
+            for key, vectors in batch["vec"].groupby([batch["label"], batch["vec"].map(len)]):
+                n, total = totals.get(key, (0, 0.0))
+                totals[key] = (n + len(vectors), total + np.stack(vectors.to_list()).sum(axis=0))
+        for (label, size), (n, total) in totals.items():
+            yield pd.DataFrame({"label": label, "dim": range(size), "n": n, "s": total})
+
+    partial = points.select("label", "vec").mapInPandas(added_up, "label string, dim int, n long, s double")
+    sums = partial.groupBy("label", "dim").agg(F.sum("n").alias("n"), F.sum("s").alias("s"))
     return sums.select("label", "dim", "n", (F.col("s") / F.col("n")).alias("mean"))
 
 
