@@ -1,12 +1,12 @@
 """Streaming deduplication of review records into a change log.
 
-Records are read as a file stream from a landing folder.  Per review key the
-state keeps the record first in (src_file, src_pos) order seen so far; when an
-earlier-positioned copy arrives later, the stream emits a ``retract`` of the
+Records are read as a file stream from a landing folder.  Of each review key the
+table holds the record first in (src_file, src_pos) order seen so far; when an
+earlier-positioned copy arrives later, the stream writes a ``retract`` of the
 old record and an ``add`` of the new one.  Each micro-batch of changes is
-written to its own folder named by batch id.  A batch replayed after a restart is
-run again, but its first finished copy is the one that counts, and the stream
-checkpoint guarantees each input file counts once.
+written to its own folder named by batch id, and is compared with the changes of
+the batches before it, which are the stream's only state.  A batch replayed after a
+restart counts once, and the stream checkpoint guarantees each input file counts once.
 
 The clean table is the ``add`` rows that were never retracted, then the
 completeness filter (text, title, rating, name) and the integer flags.
@@ -15,24 +15,20 @@ completeness filter (text, title, rating, name) and the integer flags.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from revlens import storage
-from revlens.operators.dedup import REVIEW_KEY
+from revlens.operators.dedup import RECORD_ORDER, REVIEW_KEY, keep_first
 from revlens.operators.filters import coerce_flags
 from revlens.sources.ingest import nullify_missing_tokens
 from revlens.tables import RAW_REVIEWS_SCHEMA
 
 RECORD_FIELDS = [f for f in RAW_REVIEWS_SCHEMA.fields]
-CHANGE_SCHEMA = T.StructType([T.StructField("op", T.StringType())] + RECORD_FIELDS)
-STATE_SCHEMA = T.StructType(RECORD_FIELDS)
+KEY_DIGEST = "review_key"
+CHANGE_SCHEMA = T.StructType([T.StructField("op", T.StringType()), T.StructField(KEY_DIGEST, T.StringType())] + RECORD_FIELDS)
 CLEAN_STREAM_COLUMNS = [
     "src_pos",
     "src_file",
@@ -50,58 +46,28 @@ CLEAN_STREAM_COLUMNS = [
 ]
 
 
-_NAMES = [f.name for f in RECORD_FIELDS]
-_FILE, _POS = _NAMES.index("src_file"), _NAMES.index("src_pos")
+def with_missing_nulled(records: DataFrame) -> DataFrame:
+    """Records with a digest of their review key (null and empty text apart)."""
+    return nullify_missing_tokens(records).withColumn(KEY_DIGEST, F.sha2(F.to_json(F.struct(*REVIEW_KEY)), 256))
 
 
-def _plain(v):
-    """A pandas cell as a plain Python value (NaN and NaT as None)."""
-    if v is None or v is pd.NaT:
-        return None
-    if isinstance(v, pd.Timestamp):
-        return v.to_pydatetime()
-    if isinstance(v, float):
-        return None if v != v else v
-    if isinstance(v, np.generic):
-        v = v.item()
-        return None if isinstance(v, float) and v != v else v
-    return v
+def first_record_changes(records: DataFrame, earlier: DataFrame) -> DataFrame:
+    """Add and retract rows that bring the deduplicated table up to date with new ``records``.
 
-
-def keep_first_changes(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    """Per review key: emit add/retract rows when the first record changes."""
-    best = None
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        files = pdf["src_file"].to_numpy()
-        poss = pdf["src_pos"].to_numpy()
-        i = int(np.lexsort((poss, files))[0]) if len(pdf) > 1 else 0
-        order = (int(files[i]), int(poss[i]))
-        if best is None or order < best[0]:
-            best = (order, pdf, i)
-    if best is None:
-        return
-    order, pdf, i = best
-    values = tuple(_plain(pdf[n].iat[i]) for n in _NAMES)
-    if state.exists:
-        held = tuple(state.get)
-        if order >= (int(held[_FILE]), int(held[_POS])):
-            return
-        yield pd.DataFrame.from_records([("retract", *held)], columns=["op", *_NAMES])
-    state.update(values)
-    # Output columns are matched to the schema by name.
-    added = pdf.take([i])
-    added.insert(0, "op", "add")
-    yield added
-
-
-def change_stream(records: DataFrame) -> DataFrame:
-    """Add/retract rows from a stream of raw records (missing tokens nulled)."""
-    clean_keys = nullify_missing_tokens(records)
-    return clean_keys.groupBy(*REVIEW_KEY).applyInPandasWithState(
-        keep_first_changes, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout
-    )
+    ``earlier`` are the changes of all batches before.  The record held for a key is the
+    first one ever added, so only digests and places of the earlier rows are compared;
+    whole rows are read for those that are replaced.
+    """
+    place = F.struct(*RECORD_ORDER)
+    keyed = with_missing_nulled(records)
+    added = earlier.where(F.col("op") == "add")
+    held = added.groupBy(KEY_DIGEST).agg(F.min(place).alias("__held"))
+    firsts = keep_first(keyed, [KEY_DIGEST]).join(held, KEY_DIGEST, "left")
+    adds = firsts.where(F.col("__held").isNull() | (place < F.col("__held"))).withColumn("op", F.lit("add"))
+    places = keyed.groupBy(KEY_DIGEST).agg(F.min(place).alias("__new")).join(held, KEY_DIGEST)
+    replaced = places.where("__new < __held").select(KEY_DIGEST, "__held.*")
+    retracts = added.join(replaced, [KEY_DIGEST, *RECORD_ORDER], "left_semi").withColumn("op", F.lit("retract"))
+    return adds.select(*CHANGE_SCHEMA.names).union(retracts.select(*CHANGE_SCHEMA.names))
 
 
 def write_batch(batch: DataFrame, batch_dir: str) -> str:
@@ -119,16 +85,17 @@ def first_finished(spark: SparkSession, batch_dir: str) -> str | None:
     return min(storage.finished_attempts(spark, batch_dir), key=lambda a: storage.file_status(spark, f"{a}/_SUCCESS")[2:] + (a,), default=None)
 
 
-def write_once(rows: DataFrame, folder: str) -> None:
-    """Write what follows from a saved batch, unless a finished copy exists."""
-    if first_finished(rows.sparkSession, folder) is None:
-        write_batch(rows, folder)
+def write_once(rows: DataFrame, folder: str) -> str:
+    """The finished copy in ``folder``; written first if there is none."""
+    return first_finished(rows.sparkSession, folder) or write_batch(rows, folder)
 
 
-def read_batches(spark: SparkSession, root: str, schema: T.StructType) -> DataFrame:
-    """All finished micro-batch outputs under ``root``."""
+def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: str | None = None) -> DataFrame:
+    """All finished micro-batch outputs under ``root``, or those named ``before`` one."""
     paths = []
     for name in storage.list_children(spark, root):
+        if before is not None and name >= before:
+            continue
         done = first_finished(spark, f"{root}/{name}")
         if done is not None:
             paths.append(done)

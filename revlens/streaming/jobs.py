@@ -3,7 +3,7 @@
 ``review_stream`` runs one Structured Streaming query over the raw review
 files.  Each micro-batch
   1. turns the records into add/retract changes of the deduplicated table
-     (per-key state in ``applyInPandasWithState``),
+     (compared with the changes written before),
   2. labels the newly added complete reviews with the sentiment model,
   3. turns the changes into signed per-product rollup deltas, with the
      review's saved classifier label.
@@ -29,11 +29,11 @@ from revlens.operators.filters import coerce_flags
 from revlens.operators.usage import LEDGER_COLUMNS, call_cost, running_totals
 from revlens.streaming.clean_reviews import (
     CHANGE_SCHEMA,
-    change_stream,
     clean_view,
     complete,
     current_records,
     first_finished,
+    first_record_changes,
     read_batches,
     record_stream,
     run_until_caught_up,
@@ -109,8 +109,9 @@ def review_stream(
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         name = f"batch-{batch_id:08d}"
-        # The written copy, so the stateful step is not evaluated again.
-        mine = spark.read.schema(CHANGE_SCHEMA).parquet(write_batch(batch, f"{out_dir}/changes/{name}"))
+        earlier = read_batches(spark, f"{out_dir}/changes", CHANGE_SCHEMA, before=name)
+        changes = write_once(first_record_changes(batch, earlier), f"{out_dir}/changes/{name}")
+        mine = spark.read.schema(CHANGE_SCHEMA).parquet(changes)
         if first_finished(spark, f"{out_dir}/labels/{name}") is None:
             added = complete(mine.filter(F.col("op") == "add"))
             to_label = added.select("src_pos", sentiment_input("title", "text").alias("sentiment_input"))
@@ -118,7 +119,7 @@ def review_stream(
             write_once(labels.select("src_pos", "sentiment"), f"{out_dir}/labels/{name}")
         write_once(rollup_deltas(mine, saved_labels), f"{out_dir}/rollup/{name}")
 
-    run_until_caught_up(change_stream(records), handle, f"{out_dir}/_checkpoint")
+    run_until_caught_up(records, handle, f"{out_dir}/_checkpoint")
 
 
 def clean_reviews_table(spark: SparkSession, out_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ import pytest
 from revlens import storage
 from revlens.models.backends import LexiconSentiment
 from revlens.streaming import jobs
+from revlens.streaming.clean_reviews import CHANGE_SCHEMA, first_record_changes
 from revlens.tables import RAW_REVIEWS_SCHEMA
 
 
@@ -48,6 +49,22 @@ def test_late_earlier_copy_replaces_and_restart_counts_once(spark):
     assert [(r["id"], r["count_new_id"], r["count_neutral"], r["sum_rating"]) for r in rollup] == [("p1", 1, 1, 3.0)]
 
 
+def test_a_batch_is_compared_with_earlier_changes_without_python(spark):
+    frame = lambda *rows: spark.createDataFrame(rows, RAW_REVIEWS_SCHEMA)
+    changes = lambda rows, earlier: first_record_changes(rows, earlier).localCheckpoint()
+    summary = lambda found: sorted((r.op, r.src_pos) for r in found.collect())
+    none = spark.createDataFrame([], CHANGE_SCHEMA)
+    first = changes(frame(_record(10, 1, "p1", "good", "5", 0), _record(11, 1, "p1", "good", "4", 0), _record(12, 1, None, "", "4", 0)), none)
+    assert summary(first) == [("add", 10), ("add", 12)]
+    second = frame(_record(3, 1, "p1", "good", "1", 1), _record(13, 1, None, "", "4", 1), _record(14, 1, "", "", "4", 1))
+    found = first_record_changes(second, first)
+    assert "Python" not in found._jdf.queryExecution().toString() and "Pandas" not in found._jdf.queryExecution().toString()
+    later = changes(second, first)
+    assert ("add", 3) in summary(later) and ("retract", 10) in summary(later) and ("add", 13) not in summary(later)
+    third = changes(frame(_record(1, 0, "p1", "good", "2", 2), _record(2, 1, "p1", "good", "2", 2)), first.union(later))
+    assert summary(third) == [("add", 1), ("retract", 3)]
+
+
 class DownWhile(LexiconSentiment):
     """A model that fails while a file exists (calls run in workers)."""
 
