@@ -33,8 +33,9 @@ def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
-    """Quality measures of every document, and whether it is kept."""
-    return judge_quality(_table(spark, folder, "documents").select("doc_id", "source", "text")).drop("source")
+    """Quality measures of every document, whether it is kept, and a digest of its text without boilerplate."""
+    judged = judge_quality(_table(spark, folder, "documents").select("doc_id", "source", "text"))
+    return judged.withColumn("cleaned_sha256", F.sha2(F.coalesce("text", F.lit("")), 256)).drop("source", "text")
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

@@ -58,6 +58,7 @@ def test_frequent_lines_against_brute_force(spark, prose):
         common = [line for line in text.split("\n") if holders[host, normal(line)] >= max(20, 0.02 * pages[host])]
         removed, n = sum(len(split(line)) for line in common), len(split(text))
         assert found[doc].n_boilerplate_words == removed
+        assert found[doc].text == "\n".join(line for line in text.split("\n") if line not in common)
         assert found[doc].kept == (not found[doc].base_failed and n - removed >= 0.2 * n)
     assert len({r.kept for r in found.values()}) == 2
 
