@@ -2,9 +2,10 @@
 
 Calls are known by the service and a hash of the text they send.  Texts without a
 finished call are asked in groups, and each group is written to the log once it is
-through.  A job that stops half-way loses the group in progress at most, and a text
-that many rows share is asked once.  Failed calls are logged with their error but
-never count as finished: they are repeated, here and by the next run.
+through.  A job that stops half-way loses the group in progress at most (a
+thirty-second of a very large job), and a text that many rows share is asked once.
+Failed calls are logged with their error but never count as finished: they are
+repeated, here and by the next run.
 """
 
 from __future__ import annotations
@@ -20,6 +21,7 @@ from revlens.models.services import ERROR, Service, answers
 
 REQUEST = "request"
 ATTEMPTS = 3
+MOST_GROUPS = 32
 
 
 def call_log(spark: SparkSession, service: Service) -> DataFrame:
@@ -34,6 +36,21 @@ def _finished(spark: SparkSession, service: Service) -> DataFrame:
     return call_log(spark, service).where(F.col("error").isNull()).drop("error")
 
 
+def _waiting_groups(texts: DataFrame, service: Service) -> list[DataFrame]:
+    """``texts`` in groups of about ``group_rows``, or in ``MOST_GROUPS`` larger ones.
+
+    They are written, as the log grows meanwhile, in files of at most ``group_rows``.
+    A group is a set of files, so that all groups together read every text once.
+    """
+    spark = texts.sparkSession
+    path = storage.fresh_path(spark, "waiting_calls")
+    texts.write.option("maxRecordsPerFile", service.group_rows).parquet(path)
+    count = spark.read.schema(texts.schema).parquet(path).count()
+    files = [f"{path}/{name}" for name in storage.list_children(spark, path) if name.endswith(".parquet")]
+    groups = min(-(-count // service.group_rows), MOST_GROUPS, len(files))
+    return [spark.read.schema(texts.schema).parquet(*files[group::groups]) for group in range(groups)]
+
+
 def ask_once(
     rows: DataFrame,
     text_col: str,
@@ -53,15 +70,11 @@ def ask_once(
     folder = storage.stage_path(spark, "model_calls", service.name)
     tasks, failed = int(spark.conf.get("spark.sql.shuffle.partitions")), None
     for _ in range(attempts):
-        # Written, as every group reads it, and as the log grows meanwhile.
-        waiting = storage.write_fresh(texts.join(_finished(spark, service).select(REQUEST), REQUEST, "left_anti"), "waiting_calls")
-        count = waiting.count()
-        if not count:
+        groups, written = _waiting_groups(texts.join(_finished(spark, service).select(REQUEST), REQUEST, "left_anti"), service), []
+        if not groups:
             failed = None
             break
-        groups, written = -(-count // service.group_rows), []
-        for group in range(groups):
-            part = waiting if groups == 1 else waiting.where(F.pmod(F.xxhash64(REQUEST), F.lit(groups)) == group)
+        for part in groups:
             written.append(f"{folder}/attempt-{uuid.uuid4().hex[:12]}")
             # Texts are few bytes for long calls, so they are dealt to all tasks.
             answers(part.repartition(tasks), [REQUEST], "text", service).write.parquet(written[-1])
