@@ -15,12 +15,13 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from revlens.functions.vectors import squared_distance
 
 SILHOUETTE_BLOCK = 8192
+LABEL_PARTS = 64
 
 
 def labelled_points(df: DataFrame, key: str, vec: str, label: str) -> DataFrame:
@@ -254,6 +255,21 @@ def _seeded_order(seed: int):
     return F.md5(F.concat(F.lit(f"{seed}:"), F.col("key").cast("string")))
 
 
+def first_per_label(points: DataFrame, order: list[Column], n: int) -> DataFrame:
+    """The first ``n`` points of every label in ``order``.
+
+    Each of ``LABEL_PARTS`` parts of a label is cut to ``n`` points before the label
+    comes together, so no task gets all points of a large one.
+    """
+
+    def first(rows: DataFrame, *groups: str) -> DataFrame:
+        place = F.row_number().over(Window.partitionBy(*groups).orderBy(*order))
+        return rows.withColumn("__r", place).filter(F.col("__r") <= n).drop("__r")
+
+    parts = points.withColumn("__part", F.pmod(F.xxhash64("key"), F.lit(LABEL_PARTS)))
+    return first(first(parts, "label", "__part").drop("__part"), "label")
+
+
 def silhouette_sampled(
     points: DataFrame, seed: int = 42, queries: int = 4000, refs_per_label: int = 2000
 ) -> DataFrame:
@@ -266,6 +282,4 @@ def silhouette_sampled(
     """
     h = _seeded_order(seed)
     q = points.orderBy(h, "key").limit(queries)
-    w = Window.partitionBy("label").orderBy(h, F.col("key"))
-    refs = points.withColumn("__r", F.row_number().over(w)).filter(F.col("__r") <= refs_per_label).drop("__r")
-    return _silhouette_from(points, q, refs)
+    return _silhouette_from(points, q, first_per_label(points, [h, F.col("key")], refs_per_label))
