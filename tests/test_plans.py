@@ -3,6 +3,9 @@ combine on the map side, and top-n selections are limited before shuffles."""
 
 from __future__ import annotations
 
+from pyspark.sql import functions as F
+
+from revlens.evaluation.cluster_quality import first_per_label
 from revlens.plans import enrich, ranking, texts
 
 
@@ -30,3 +33,12 @@ def test_group_examples_are_limited_per_group(spark, small_dir):
 def test_side_tables_are_read_not_recomputed(spark, small_dir):
     plan = _plan(enrich.attached_reviews(spark, small_dir))
     assert "ArrowEvalPython" not in plan
+
+
+def test_reference_points_of_a_large_label_come_from_several_tasks(spark):
+    points = spark.range(5000).selectExpr("id as key", "if(id % 10 = 0, 'rare', 'common') as label", "array(1d) as vec")
+    chosen = first_per_label(points, [F.col("key").desc()], 1500)
+    common = [i for i in range(5000) if i % 10]
+    assert sorted(r.key for r in chosen.collect()) == sorted([*range(0, 5000, 10), *common[-1500:]])
+    plan = chosen._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning(label") >= 2 and "__part" in plan.split("Exchange hashpartitioning(label")[-1].split(")")[0]
