@@ -29,7 +29,7 @@ def call_log(spark: SparkSession, service: Service) -> DataFrame:
     folder = storage.stage_path(spark, "model_calls", service.name)
     schema = T.StructType([T.StructField(REQUEST, T.StringType()), *service.fields, ERROR])
     groups = storage.finished_attempts(spark, folder)
-    return spark.read.schema(schema).parquet(*groups) if groups else spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(*groups) if groups else storage.no_rows(spark, schema)
 
 
 def _finished(spark: SparkSession, service: Service) -> DataFrame:

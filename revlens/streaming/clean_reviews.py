@@ -100,7 +100,7 @@ def read_batches(spark: SparkSession, root: str, schema: T.StructType, before: s
         if done is not None:
             paths.append(done)
     if not paths:
-        return spark.createDataFrame([], schema)
+        return storage.no_rows(spark, schema)
     return spark.read.schema(schema).parquet(*paths)
 
 
