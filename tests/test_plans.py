@@ -6,7 +6,8 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from revlens.evaluation.cluster_quality import first_per_label
-from revlens.plans import enrich, ranking, texts
+from revlens.operators.dedup import dedup_reviews
+from revlens.plans import enrich, prepare, ranking, texts
 
 
 def _plan(df) -> str:
@@ -42,3 +43,10 @@ def test_reference_points_of_a_large_label_come_from_several_tasks(spark):
     assert sorted(r.key for r in chosen.collect()) == sorted([*range(0, 5000, 10), *common[-1500:]])
     plan = chosen._jdf.queryExecution().executedPlan().toString()
     assert plan.count("Exchange hashpartitioning(label") >= 2 and "__part" in plan.split("Exchange hashpartitioning(label")[-1].split(")")[0]
+
+
+def test_whole_reviews_are_never_sorted(spark, small_dir):
+    landing = prepare.landing_reviews(spark, small_dir)
+    for rows in (dedup_reviews(landing), prepare.prepare_reviews(landing)):
+        sorts = [line for line in _plan(rows).splitlines() if "Sort" in line]
+        assert sorts and not [line for line in sorts if "title#" in line or "username#" in line]
