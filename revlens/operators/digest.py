@@ -50,7 +50,6 @@ def representative_reviews(
         F.col("pick_rank").cast("int").alias("pick_rank"),
         F.col("num_helpful").cast("int").alias("num_helpful"),
         "src_pos",
-        "name_title_text",
     )
 
 

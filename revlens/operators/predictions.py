@@ -19,6 +19,16 @@ def attach_predictions(reviews: DataFrame, *sides: DataFrame, key: str = "src_po
     return out
 
 
+# What ranking reads of a clean review.
+RANKED_COLUMNS = ["new_id", "src_pos", "id", "name", "image_urls", "rating", "do_recommend", "did_purchase", "num_helpful"]
+
+
+def reviews_to_rank(clean: DataFrame, *sides: DataFrame) -> DataFrame:
+    """Clean reviews with their predictions and their product's majority category,
+    without their texts, which are far larger than all that ranking reads."""
+    return refine_categories(attach_predictions(clean.select(*RANKED_COLUMNS), *sides))
+
+
 def majority_category(reviews: DataFrame, category_col: str = "predicted_product_category") -> DataFrame:
     """Most frequent non-null category per non-null product ``id``; ties go to
     the smallest name.  ``votes`` is that category's review count.

@@ -35,6 +35,7 @@ from revlens.operators.ranking import (
     worst_products,
 )
 from revlens.plans.enrich import ENRICH_TABLES, refined_reviews
+from revlens.plans.prepare import clean_reviews
 from revlens.tables import tables_fingerprint
 
 DIGEST_COLUMNS = [
@@ -51,13 +52,14 @@ DIGEST_COLUMNS = [
 
 @dataclass(frozen=True)
 class Ranking:
-    """The ranked products of a table of refined reviews.
+    """The ranked products of a table of refined reviews, whose texts are in ``clean``.
 
     ``key`` names the reviews by what they were made from; every table is written
     once under it and read back by whatever needs it next.
     """
 
     reviews: DataFrame
+    clean: DataFrame
     key: str
 
     def _stage(self, name: str, build: Callable[[], DataFrame], *params: object, partition_by: list[str] | None = None) -> DataFrame:
@@ -93,11 +95,16 @@ class Ranking:
     def picks(self) -> DataFrame:
         return representative_reviews(self.selected(), self.reviews)
 
+    def picked_texts(self) -> DataFrame:
+        """The picks with their texts.  Read from storage, the few picks are known to be
+        few, and are sent to the texts."""
+        return self._stage("picked_reviews", self.picks).join(self.clean.select("src_pos", "name_title_text"), "src_pos")
+
     def digests(self) -> DataFrame:
         """Best and worst digest rows."""
 
         def build() -> DataFrame:
-            text = review_digest(self.selected(), self.picks())
+            text = review_digest(self.selected(), self.picked_texts())
             return self.selected().join(text, ["side", CAT, "id"], "left").select(*DIGEST_COLUMNS)
 
         return self._stage("product_digests", build, partition_by=["side"]).select(*DIGEST_COLUMNS)
@@ -105,7 +112,7 @@ class Ranking:
 
 def saved_ranking(spark: SparkSession, data_dir: str) -> Ranking:
     """The ranking by the saved scores and vectors of ``data_dir``."""
-    return Ranking(refined_reviews(spark, data_dir), tables_fingerprint(spark, data_dir, ENRICH_TABLES))
+    return Ranking(refined_reviews(spark, data_dir), clean_reviews(spark, data_dir), tables_fingerprint(spark, data_dir, ENRICH_TABLES))
 
 
 def rollup(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -213,11 +220,11 @@ def reviews_of_products_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def representative_reviews_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return picks(spark, data_dir).drop("name_title_text")
+    return picks(spark, data_dir)
 
 
 def review_digest_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review_digest(selected(spark, data_dir), picks(spark, data_dir))
+    return review_digest(selected(spark, data_dir), saved_ranking(spark, data_dir).picked_texts())
 
 
 def product_digests_job(spark: SparkSession, data_dir: str) -> DataFrame:

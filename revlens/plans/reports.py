@@ -10,9 +10,9 @@ from pyspark.sql import functions as F
 
 from revlens import storage
 from revlens.models.backends import ExtractiveSummarizer, HashingEmbedder, KeywordTopics, LexiconSentiment, TopicVotes
-from revlens.operators.predictions import attach_predictions, refine_categories
+from revlens.operators.predictions import reviews_to_rank
 from revlens.operators.ranking import CAT
-from revlens.plans.enrich import ENRICH_TABLES, saved_nearest_categories, saved_sentiments
+from revlens.plans.enrich import ENRICH_TABLES, saved_predictions
 from revlens.plans.models import categorized, report_of, sentiment_side_table
 from revlens.plans.prepare import clean_reviews, landing_reviews, prepare_reviews
 from revlens.plans.ranking import Ranking, saved_ranking
@@ -37,9 +37,9 @@ def modelled_ranking(
     # The side tables' own files name what the ranking was made from.
     made_from = [sorted(side.inputFiles()) for side in (labels, categories)]
     key = tables_fingerprint(spark, data_dir, ["raw_reviews"], made_from)
-    attached = attach_predictions(clean_reviews(spark, data_dir), labels, categories)
+    clean = clean_reviews(spark, data_dir)
     path = storage.stage_path(spark, "modelled_reviews", key)
-    return Ranking(storage.read_or_build(spark, path, lambda: refine_categories(attached)), key)
+    return Ranking(storage.read_or_build(spark, path, lambda: reviews_to_rank(clean, labels, categories)), clean, key)
 
 
 def site_report(
@@ -64,13 +64,13 @@ def ranking_before(spark: SparkSession, data_dir: str, arrived_before: datetime)
     Saved scores and vectors are used whatever their date."""
     key = tables_fingerprint(spark, data_dir, ENRICH_TABLES, str(arrived_before))
 
-    def build() -> DataFrame:
-        known = landing_reviews(spark, data_dir).where(F.col("arrived_at") < F.lit(arrived_before).cast("timestamp_ntz"))
-        clean = storage.write_fresh(prepare_reviews(known), "earlier_reviews")
-        categories = saved_nearest_categories(spark, data_dir).select("src_pos", F.col("category").alias(CAT))
-        return refine_categories(attach_predictions(clean, saved_sentiments(spark, data_dir).drop("confidence"), categories))
+    def earlier() -> DataFrame:
+        return prepare_reviews(landing_reviews(spark, data_dir).where(F.col("arrived_at") < F.lit(arrived_before).cast("timestamp_ntz")))
 
-    return Ranking(storage.read_or_build(spark, storage.stage_path(spark, "refined_before", key), build), key)
+    clean = storage.read_or_build(spark, storage.stage_path(spark, "earlier_reviews", key), earlier)
+    path = storage.stage_path(spark, "refined_before", key)
+    reviews = storage.read_or_build(spark, path, lambda: reviews_to_rank(clean, *saved_predictions(spark, data_dir)))
+    return Ranking(reviews, clean, key)
 
 
 def refreshed_report(

@@ -50,3 +50,8 @@ def test_whole_reviews_are_never_sorted(spark, small_dir):
     for rows in (dedup_reviews(landing), prepare.prepare_reviews(landing)):
         sorts = [line for line in _plan(rows).splitlines() if "Sort" in line]
         assert sorts and not [line for line in sorts if "title#" in line or "username#" in line]
+
+
+def test_ranking_reads_no_texts(spark, small_dir):
+    assert not {"text", "title", "name_title_text"} & set(enrich.refined_reviews(spark, small_dir).columns)
+    assert ranking.digests(spark, small_dir).where("summary_reviews_string like 'Name: %'").count() > 0
