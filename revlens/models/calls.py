@@ -22,6 +22,7 @@ from revlens.models.services import ERROR, Service, answers
 REQUEST = "request"
 ATTEMPTS = 3
 MOST_GROUPS = 32
+FILES_PER_GROUP = 10
 
 
 def call_log(spark: SparkSession, service: Service) -> DataFrame:
@@ -33,22 +34,26 @@ def call_log(spark: SparkSession, service: Service) -> DataFrame:
 
 
 def _finished(spark: SparkSession, service: Service) -> DataFrame:
-    return call_log(spark, service).where(F.col("error").isNull()).drop("error")
+    finished = call_log(spark, service).where(F.col("error").isNull()).drop("error")
+    return finished.withColumn(REQUEST, F.unhex(REQUEST))
 
 
 def _waiting_groups(texts: DataFrame, service: Service) -> list[DataFrame]:
     """``texts`` in groups of about ``group_rows``, or in ``MOST_GROUPS`` larger ones.
 
-    They are written, as the log grows meanwhile, in files of at most ``group_rows``.
-    A group is a set of files, so that all groups together read every text once.
+    They are written, as the log grows meanwhile, in files of a part of ``group_rows``.
+    A group is a set of files, so that all groups together read every text once.  With
+    fewer files than cores its texts, few bytes for long calls, are dealt to all tasks.
     """
     spark = texts.sparkSession
     path = storage.fresh_path(spark, "waiting_calls")
-    texts.write.option("maxRecordsPerFile", service.group_rows).parquet(path)
+    texts.write.option("maxRecordsPerFile", max(1, service.group_rows // FILES_PER_GROUP)).parquet(path)
     count = spark.read.schema(texts.schema).parquet(path).count()
     files = [f"{path}/{name}" for name in storage.list_children(spark, path) if name.endswith(".parquet")]
     groups = min(-(-count // service.group_rows), MOST_GROUPS, len(files))
-    return [spark.read.schema(texts.schema).parquet(*files[group::groups]) for group in range(groups)]
+    tasks = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    dealt = [(files[group::groups], spark.read.schema(texts.schema).parquet(*files[group::groups])) for group in range(groups)]
+    return [part if len(own) >= spark.sparkContext.defaultParallelism else part.repartition(tasks) for own, part in dealt]
 
 
 def ask_once(
@@ -65,10 +70,11 @@ def ask_once(
     returned with null answers and the ``error`` instead.
     """
     spark = rows.sparkSession
-    keyed = rows.withColumn(REQUEST, F.sha2(F.coalesce(text_col, F.lit("")), 256))
+    # Moved as 32 bytes; the log has them as 64 hexadecimal digits.
+    keyed = rows.withColumn(REQUEST, F.unhex(F.sha2(F.coalesce(text_col, F.lit("")), 256)))
     texts = keyed.groupBy(REQUEST).agg(F.min(text_col).alias("text"))
     folder = storage.stage_path(spark, "model_calls", service.name)
-    tasks, failed = int(spark.conf.get("spark.sql.shuffle.partitions")), None
+    failed = None
     for _ in range(attempts):
         groups, written = _waiting_groups(texts.join(_finished(spark, service).select(REQUEST), REQUEST, "left_anti"), service), []
         if not groups:
@@ -76,9 +82,9 @@ def ask_once(
             break
         for part in groups:
             written.append(f"{folder}/attempt-{uuid.uuid4().hex[:12]}")
-            # Texts are few bytes for long calls, so they are dealt to all tasks.
-            answers(part.repartition(tasks), [REQUEST], "text", service).write.parquet(written[-1])
-        failed = spark.read.parquet(*written).where(F.col("error").isNotNull()).select(REQUEST, "error")
+            asked = part.withColumn(REQUEST, F.lower(F.hex(REQUEST)))
+            answers(asked, [REQUEST], "text", service).write.parquet(written[-1])
+        failed = spark.read.parquet(*written).where(F.col("error").isNotNull()).select(F.unhex(REQUEST).alias(REQUEST), "error")
         first = failed.head()
         if first is None:
             failed = None
@@ -87,6 +93,6 @@ def ask_once(
         raise RuntimeError(f"{service.kind} calls failed {attempts} times: {first.error}")
     answered = keyed.join(_finished(spark, service).dropDuplicates([REQUEST]), REQUEST, "left")
     if skip_failed:
-        errors = failed if failed is not None else spark.createDataFrame([], "request string, error string")
+        errors = failed if failed is not None else spark.createDataFrame([], "request binary, error string")
         answered = answered.join(errors, REQUEST, "left")
     return answered.drop(REQUEST)

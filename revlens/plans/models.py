@@ -69,7 +69,8 @@ def topic_batches(
     service = chat_service(factory, TOPICS_SYSTEM_PROMPT)
     path = storage.stage_path(spark, "batch_topics", _fp(spark, data_dir, service.name, batch_size))
     if storage.finished_attempt(spark, path) is None:
-        batches = review_batches(clean_reviews(spark, data_dir), batch_size)
+        # Written, as they are read for the calls and for the answers.
+        batches = storage.write_fresh(review_batches(clean_reviews(spark, data_dir), batch_size), "review_batches")
         answered = storage.write_fresh(topic_answers(ask_once(batches, "text", service, skip_failed=True)), "batch_topics_tried")
         if not answered.where(F.col("error").isNotNull()).isEmpty():
             return answered

@@ -3,9 +3,14 @@ combine on the map side, and top-n selections are limited before shuffles."""
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import functions as F
 
 from revlens.evaluation.cluster_quality import first_per_label
+from revlens.models.backends import HashingEmbedder
+from revlens.models.calls import _waiting_groups
+from revlens.models.services import embedding_service
 from revlens.operators.dedup import dedup_reviews
 from revlens.plans import enrich, prepare, ranking, texts
 
@@ -55,3 +60,10 @@ def test_whole_reviews_are_never_sorted(spark, small_dir):
 def test_ranking_reads_no_texts(spark, small_dir):
     assert not {"text", "title", "name_title_text"} & set(enrich.refined_reviews(spark, small_dir).columns)
     assert ranking.digests(spark, small_dir).where("summary_reviews_string like 'Name: %'").count() > 0
+
+
+def test_many_waiting_texts_are_not_moved_again(spark):
+    service = replace(embedding_service(HashingEmbedder), group_rows=100)
+    waiting = _waiting_groups(spark.range(6400).selectExpr("binary(string(id)) as request", "string(id) as text"), service)
+    assert len(waiting) == 32 and sum(group.count() for group in waiting) == 6400
+    assert not [group for group in waiting if "Exchange" in group._jdf.queryExecution().executedPlan().toString()]
