@@ -12,6 +12,7 @@ from revlens.models.backends import HashingEmbedder
 from revlens.models.calls import _waiting_groups
 from revlens.models.services import embedding_service
 from revlens.operators.dedup import dedup_reviews
+from revlens.operators.groups import group_keywords
 from revlens.plans import enrich, prepare, ranking, texts
 
 
@@ -62,6 +63,12 @@ def test_ranking_reads_no_texts(spark, small_dir):
     assert ranking.digests(spark, small_dir).where("summary_reviews_string like 'Name: %'").count() > 0
 
 
+def test_words_are_counted_without_sorting_them(spark, small_dir):
+    assert "SortAggregate" not in _plan(texts.cluster_keywords_job(spark, small_dir))
+    rows = spark.createDataFrame([("g", 1, "beta gamma"), ("g", None, "zeta alpha"), ("g", -5, "delta beta")], "grp string, at long, t string")
+    assert group_keywords(rows, "grp", "t", "at", 4).first().cluster_label == "beta, zeta, alpha, delta"
+
+
 def test_many_waiting_texts_are_not_moved_again(spark):
     service = replace(embedding_service(HashingEmbedder), group_rows=100)
     waiting = _waiting_groups(spark.range(6400).selectExpr("binary(string(id)) as request", "string(id) as text"), service)
