@@ -127,17 +127,18 @@ def remove_passages(documents: DataFrame, key: str = "doc_id", text: str = "text
     affected = documents.sparkSession.sparkContext.broadcast(bit_filter(found, "_found_text"))
 
     def text_keys(column: pa.Array) -> list[pa.Array]:
-        keys = _keys(words(column))
-        return [pa.array(keys), pa.array(holds(affected.value, keys))]
+        w = words(column)
+        keys = _keys(w)
+        return [pa.array(keys), pa.array(holds(affected.value, keys)), pa.array(w.counts.astype(np.int64))]
 
     names = [c for c in documents.columns if c not in REMOVED.fieldNames()]
-    added = T.StructType([T.StructField("_text", T.LongType()), T.StructField("_affected", T.BooleanType())])
+    added = T.StructType([T.StructField("_text", T.LongType()), T.StructField("_affected", T.BooleanType()), REMOVED["n_words"]])
     keyed = add_columns(documents.select(*names), text, added, text_keys)
-    # Only texts that may lose words are shuffled to their windows.
+    # Only texts that may lose words are shuffled to their windows and cut.
     same = F.col(key).cast("long").eqNullSafe(F.col("_id")) & (F.col("_text") == F.col("_found_text"))
     changed = keyed.where("_affected").join(found, same, "left").select(*names, "_found")
-    joined = changed.union(keyed.where("not _affected").select(*names, F.lit(None).cast("array<int>")))
-    text_at, found_at = joined.columns.index(text), joined.columns.index("_found")
+    whole = keyed.where("not _affected").select(*names, F.col(text).alias("kept_text"), "n_words", F.lit(0).cast("long").alias("n_removed"))
+    text_at, found_at = changed.columns.index(text), changed.columns.index("_found")
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -156,5 +157,5 @@ def remove_passages(documents: DataFrame, key: str = "doc_id", text: str = "text
                 kept = [c for n, c in enumerate(part.columns) if n != found_at]
                 yield pa.RecordBatch.from_arrays([*kept, pa.array(texts, pa.string()), pa.array(w.counts.astype(np.int64)), pa.array(removed)], names=[*names, *REMOVED.fieldNames()])
 
-    return joined.mapInArrow(cut, T.StructType([*(documents.schema[n] for n in names), *REMOVED.fields]))
+    return changed.mapInArrow(cut, T.StructType([*(documents.schema[n] for n in names), *REMOVED.fields])).union(whole)
 

@@ -22,7 +22,8 @@ SPACE = np.zeros(256, dtype=bool)
 SPACE[[9, 10, 11, 12, 13, 32]] = True
 NEWLINE = 10
 # Texts are handled in runs of about this many bytes; a longer text is a run of its own.
-RUN_BYTES = 1 << 20
+# The arrays of a run take up to a hundred times as much memory in every Python worker.
+RUN_BYTES = 1 << 18
 
 
 def mix(x: np.ndarray) -> np.ndarray:

@@ -26,7 +26,7 @@ from revlens.llm.texts import runs, words
 
 KEPT_WORDS = 500_000  # frequent words come early, so a full cache keeps what it has
 KEPT_PARTS = 100_000  # what words have in common; a full cache starts afresh
-RUN_BYTES = 2 << 20  # longer runs repeat more of their words
+RUN_BYTES = 1 << 19  # longer runs repeat more of their words
 PIECES = [
     T.StructField("start", T.LongType()),
     T.StructField("length", T.LongType()),

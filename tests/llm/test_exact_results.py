@@ -9,11 +9,12 @@ import zlib
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 import corpus_pipeline
-from revlens.llm import chosen_path, filters, queries, warc
+from revlens.llm import chosen_path, filters, queries, texts, warc
 from revlens.llm.chosen_path import near_duplicates
 from revlens.llm.components import components
 from revlens.llm.line_frequency import judge_quality
@@ -102,6 +103,22 @@ def test_passages_against_brute_force(spark, odd_documents, prose):
         assert split(r.kept_text) == [w for i, w in enumerate(words) if i not in gone]
 
 
+def test_texts_without_repeats_are_not_cut(spark, prose):
+    documents = spark.createDataFrame([(i, prose(i, 60)) for i in range(4)], "doc_id long, text string")
+    plan = remove_passages(documents)._jdf.queryExecution().executedPlan().toString()
+    assert plan.index("Union") < plan.index("MapInArrow")
+
+
+def test_long_columns_take_little_memory(prose):
+    column = pa.array([prose(i, 300) for i in range(2000)])
+    tracemalloc.start()
+    for lo, hi in texts.runs(column):
+        texts.words(column.slice(lo, hi - lo)).windows(50)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 30 << 20
+
+
 def test_near_duplicates_against_brute_force(spark, prose):
     texts = []
     for group in range(30):
