@@ -52,9 +52,9 @@ def first_rows(df: DataFrame, n: int = 5, order: str = "src_pos") -> DataFrame:
 
 def category_codes(df: DataFrame, col: str = "category", code_col: str = "code") -> DataFrame:
     """Zero-based codes of the distinct non-null values in code-point order;
-    null gets -1.  The code table has one row per distinct value and is
-    joined back by key."""
+    null gets -1.  The code table has one row per distinct value and is sent
+    to the rows, so that no task gets all rows of a frequent value."""
     distinct = df.select(col).filter(F.col(col).isNotNull()).distinct()
     codes = distinct.select(col, (F.dense_rank().over(Window.orderBy(col)) - 1).cast("int").alias(code_col))
-    out = df.join(codes, col, "left")
+    out = df.join(F.broadcast(codes), col, "left")
     return out.withColumn(code_col, F.coalesce(F.col(code_col), F.lit(-1)).cast("int"))

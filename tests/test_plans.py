@@ -13,6 +13,7 @@ from revlens.models.calls import _waiting_groups
 from revlens.models.services import embedding_service
 from revlens.operators.dedup import dedup_reviews
 from revlens.operators.groups import group_keywords
+from revlens.operators.profiling import category_codes
 from revlens.plans import enrich, prepare, ranking, texts
 
 
@@ -74,3 +75,13 @@ def test_many_waiting_texts_are_not_moved_again(spark):
     waiting = _waiting_groups(spark.range(6400).selectExpr("binary(string(id)) as request", "string(id) as text"), service)
     assert len(waiting) == 32 and sum(group.count() for group in waiting) == 6400
     assert not [group for group in waiting if "Exchange" in group._jdf.queryExecution().executedPlan().toString()]
+
+
+def test_rows_of_a_frequent_category_stay_in_many_tasks(spark):
+    rows = spark.range(1000).selectExpr("id", "if(id % 10 = 0, null, 'common') as category")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)  # as for a large table
+    try:
+        plan = _plan(category_codes(rows))
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
