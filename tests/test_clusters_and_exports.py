@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import random
 
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.functions import array_to_vector
+
 from revlens.evaluation.kmeans import kmeans_elbow
 from revlens.plans import enrich, exchange, models
 
@@ -18,6 +21,17 @@ def test_elbow_drops_until_every_cluster_is_found(spark):
     assert costs[2] > 100 * costs[3] and costs[4] <= costs[3]
 
 
+def test_elbow_handles_vectors_in_blocks(spark, monkeypatch):
+    solvers, fit = [], KMeans.fit
+    monkeypatch.setattr(KMeans, "fit", lambda self, points: solvers.append(self.getSolver()) or fit(self, points))
+    points = spark.createDataFrame([([float(i % 7), float(i % 5)],) for i in range(70)], "vector array<double>")
+    costs = [r["wcss"] for r in kmeans_elbow(spark, points, "vector", range(2, 4)).collect()]
+    assert solvers == ["block", "block"]
+    features = points.select(array_to_vector("vector").alias("features"))
+    one_by_one = [fit(KMeans(k=k, seed=42, maxIter=20, tol=1e-4, solver="row"), features).summary.trainingCost for k in (2, 3)]
+    assert all(abs(a - b) < 1e-6 * b for a, b in zip(costs, one_by_one, strict=True))
+
+
 def test_every_product_text_has_a_labelled_cluster(spark, small_dir):
     rows = models.cluster_products_job(spark, small_dir).collect()
     assert len({r.product_text for r in rows}) == len(rows) > 0
