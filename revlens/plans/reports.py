@@ -9,8 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from revlens import storage
+from revlens.functions.text import name_title_text
 from revlens.models.backends import ExtractiveSummarizer, HashingEmbedder, KeywordTopics, LexiconSentiment, TopicVotes
-from revlens.operators.predictions import reviews_to_rank
+from revlens.operators.predictions import RANKED_COLUMNS, reviews_to_rank
 from revlens.operators.ranking import CAT
 from revlens.plans.enrich import ENRICH_TABLES, saved_predictions
 from revlens.plans.models import categorized, report_of, sentiment_side_table
@@ -61,16 +62,22 @@ def site_report(
 
 def ranking_before(spark: SparkSession, data_dir: str, arrived_before: datetime) -> Ranking:
     """The ranking as it was when only the records that arrived earlier were known.
-    Saved scores and vectors are used whatever their date."""
+    Saved scores and vectors are used whatever their date.
+
+    The earlier reviews are cleaned without their texts; those of the few picked ones
+    are looked up in the records."""
     key = tables_fingerprint(spark, data_dir, ENRICH_TABLES, str(arrived_before))
+    records = landing_reviews(spark, data_dir)
 
     def earlier() -> DataFrame:
-        return prepare_reviews(landing_reviews(spark, data_dir).where(F.col("arrived_at") < F.lit(arrived_before).cast("timestamp_ntz")))
+        known = records.where(F.col("arrived_at") < F.lit(arrived_before).cast("timestamp_ntz"))
+        return prepare_reviews(known).select(*RANKED_COLUMNS)
 
     clean = storage.read_or_build(spark, storage.stage_path(spark, "earlier_reviews", key), earlier)
     path = storage.stage_path(spark, "refined_before", key)
     reviews = storage.read_or_build(spark, path, lambda: reviews_to_rank(clean, *saved_predictions(spark, data_dir)))
-    return Ranking(reviews, clean, key)
+    texts = records.select("src_pos", name_title_text("name", "title", "text").alias("name_title_text"))
+    return Ranking(reviews, texts, key)
 
 
 def refreshed_report(

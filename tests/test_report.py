@@ -7,7 +7,7 @@ import json
 from pyspark.sql import functions as F
 
 from revlens import storage
-from revlens.plans import models, ranking
+from revlens.plans import models, ranking, reports
 
 
 def test_summary_prompt_holds_name_category_and_digest_start(spark, small_dir):
@@ -34,3 +34,11 @@ def test_report_is_written_as_two_json_arrays(spark, small_dir):
         assert len(records) == rows.filter(F.col("side") == side).count()
         assert all(set(r) == {"predicted_product_category", "id", "name", "imageURLs",
                               "summary_reviews_string", "llm_summary"} for r in records)
+
+
+def test_earlier_reviews_are_kept_without_their_texts(spark, small_dir):
+    before = reports.ranking_before(spark, small_dir, reports.datetime(2018, 6, 1))
+    saved = storage.finished_attempt(spark, storage.stage_path(spark, "earlier_reviews", before.key))
+    assert not {"title", "text", "keys", "name_title_text"} & set(spark.read.parquet(saved).columns)
+    texts = [r["name_title_text"] for r in before.picked_texts().collect()]
+    assert texts and all(t.startswith("Name: ") for t in texts)
